@@ -1,0 +1,59 @@
+"""Number recognition and exact numeric conversion for text fields.
+
+Raw amounts arrive as text. The rules decide validity and sign from the text
+itself, so that a value such as ``1e-400`` or ``-0`` is judged exactly and no
+floating-point conversion can change the verdict. Money used in reports is
+converted to decimals so that sums are exact.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
+
+# A finite decimal number: optional sign, digits with an optional fraction
+# (".5" and "5." included) and an optional exponent. NaN and infinity fail.
+FINITE_NUMBER_PATTERN = r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+
+# The pipeline's stricter shapes: digits only, and digits with an optional
+# '.' followed by digits.
+DIGITS_PATTERN = r"\A[0-9]+\z"
+PLAIN_DECIMAL_PATTERN = r"\A[0-9]+(\.[0-9]+)?\z"
+
+# Exact money for report sums: up to 18 digits before the point, 10 after.
+WIDE_MONEY = DecimalType(28, 10)
+# Money of the typed view: two decimals, eight digits before the point.
+VIEW_MONEY = DecimalType(10, 2)
+# Transaction totals of the typed view.
+TOTAL_MONEY = DecimalType(20, 2)
+
+
+def is_finite_number(trimmed: Column) -> Column:
+    """True when the trimmed text is a finite decimal number; false for null."""
+    return F.coalesce(trimmed.rlike(FINITE_NUMBER_PATTERN), F.lit(False))
+
+
+def _mantissa_is_zero(trimmed: Column) -> Column:
+    # A non-zero digit before any exponent marks a non-zero value.
+    return ~trimmed.rlike(r"\A[+-]?[0-9.]*[1-9]")
+
+
+def number_is_negative(trimmed: Column) -> Column:
+    """For text that is a finite number: true when its value is below zero."""
+    return trimmed.startswith("-") & ~_mantissa_is_zero(trimmed)
+
+
+def number_is_positive(trimmed: Column) -> Column:
+    """For text that is a finite number: true when its value is above zero."""
+    return ~trimmed.startswith("-") & ~_mantissa_is_zero(trimmed)
+
+
+def exact_decimal(trimmed: Column, dtype: DecimalType = WIDE_MONEY) -> Column:
+    """The number as a decimal, rounded half up to the type's scale; null when unreadable."""
+    return trimmed.try_cast(dtype)
+
+
+def whole_part(trimmed: Column, dtype: str = "int") -> Column:
+    """Whole-number part of a numeric text (1.5 gives 1), null outside the type's range."""
+    return trimmed.try_cast(DecimalType(38, 10)).try_cast(dtype)
