@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillsight.functions.rounding import half_up, half_up_mean
+from tillsight.functions.rounding import half_up, half_up_mean, half_up_ratio_decimal
 
 
 def _line_measures() -> list[Column]:
@@ -42,7 +42,7 @@ def promotion_share_in_category(typed: DataFrame) -> DataFrame:
     agg = agg.withColumn("_rounded", F.round(F.col("_revenue"), 2))
     within = Window.partitionBy("category")
     category_total = F.sum("_rounded").over(within)
-    share = F.round(F.try_divide(F.col("_rounded") * 100, F.when(category_total != 0, category_total)), 2)
+    share = half_up_ratio_decimal(F.col("_rounded") * 10000, category_total * 100)
     out = agg.select(
         "category",
         "promotion_flag",
@@ -91,9 +91,10 @@ def _category_totals(typed: DataFrame) -> DataFrame:
 def _with_share(totals: DataFrame) -> DataFrame:
     # The grand total is one row, so its broadcast has a proven size.
     grand = totals.agg(F.sum("_rounded").alias("_grand"))
-    return totals.crossJoin(F.broadcast(grand)).withColumn(
+    joined = totals.crossJoin(F.broadcast(grand))
+    return joined.withColumn(
         "_share", F.try_divide(F.col("_rounded") * 100, F.when(F.col("_grand") != 0, F.col("_grand")))
-    )
+    ).withColumn("_rounded_share", half_up_ratio_decimal(F.col("_rounded") * 10000, F.col("_grand") * 100))
 
 
 def _contribution_rows(typed: DataFrame) -> DataFrame:
@@ -104,7 +105,7 @@ def _contribution_rows(typed: DataFrame) -> DataFrame:
         "total_quantity",
         F.col("_rounded").cast("double").alias("total_revenue"),
         half_up_mean(F.col("_revenue"), F.col("_priced")).alias("average_event_value"),
-        F.round(F.col("_share"), 2).cast("double").alias("revenue_contribution_percent"),
+        F.col("_rounded_share").cast("double").alias("revenue_contribution_percent"),
         "_rounded",
     )
     return out

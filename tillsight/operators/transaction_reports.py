@@ -217,8 +217,9 @@ def store_revenue_deviation(txn: DataFrame) -> DataFrame:
     ).select(half_up_ratio_decimal(F.col("_sum"), F.col("_n")).alias("_avg"))
     # One row, so the broadcast has a proven size.
     joined = totals.crossJoin(F.broadcast(overall))
-    deviation = F.round(F.col("_rounded_revenue") - F.col("_avg"), 2)
-    percent = F.round(F.try_divide(deviation * 100, F.when(F.col("_avg") != 0, F.col("_avg"))), 2)
+    deviation = F.col("_rounded_revenue") - F.col("_avg")
+    # deviation * 100 / average, from whole cents so that the rounding is exact.
+    percent = half_up_ratio_decimal(deviation * 10000, F.col("_avg") * 100)
     status = (
         F.when(F.col("_rounded_revenue") > F.col("_avg"), F.lit("Above Average"))
         .when(F.col("_rounded_revenue") < F.col("_avg"), F.lit("Below Average"))
