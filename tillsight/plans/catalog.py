@@ -32,6 +32,7 @@ from tillsight.plans.workspace import new_run_dir
 from tillsight.sources import lines as line_sources
 from tillsight.sources.delimited import write_header_csv
 from tillsight.sources.lines import read_header_csv
+from tillsight.streaming import keyed_stream
 from tillsight.sources.tables import read_feed, read_reference_lists, read_retail_events, read_table
 
 
@@ -238,6 +239,30 @@ def product_lookup(spark: SparkSession, data_dir: str, product_id: str | None =
     return keyed.product_lookup(table, pid, n)
 
 
+def _landed_events_glob(data_dir: str) -> str:
+    # The feed may be one landed file; a glob lets the file source watch it.
+    return f"{data_dir.rstrip('/')}/retail_events.parque[t]"
+
+
+def keyed_load_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the feed into the keyed table until all landed data is consumed."""
+    stores, products, _ = _lists(spark, data_dir)
+    root = new_run_dir(spark, "keyed_stream")
+    events = keyed_stream.event_stream(spark, _landed_events_glob(data_dir), files_per_batch=1)
+    for query in keyed_stream.start_keyed_load(events, stores, products, root):
+        query.awaitTermination()
+    return keyed_stream.keyed_table(spark, root)
+
+
+def revenue_by_store_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the feed through the live store report and return it once caught up."""
+    stores, products, _ = _lists(spark, data_dir)
+    root = new_run_dir(spark, "store_report_stream")
+    events = keyed_stream.event_stream(spark, _landed_events_glob(data_dir), files_per_batch=1)
+    keyed_stream.start_store_report(events, stores, products, root).awaitTermination()
+    return keyed_stream.store_report(spark, root)
+
+
 # Profiling and quality ----------------------------------------------------
 
 
