@@ -14,30 +14,46 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Characters that Python's str.strip() removes: the ASCII controls \t to \r and
-# \x1c to \x1f, space, NEL, no-break space and the Unicode space separators.
-# Written in a syntax that both Java regular expressions and RE2 accept.
-UNICODE_SPACE_CLASS = (
-    r"[\t\n\x0b\x0c\r\x1c-\x1f \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}"
-    r"\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
-)
+# Code points that Python's str.strip() removes, as inclusive ranges: the ASCII
+# controls \t to \r and \x1c to \x1f, space, NEL, no-break space and the
+# Unicode space separators and line/paragraph separators.
+UNICODE_SPACE_RANGES = [
+    (0x09, 0x0D),
+    (0x1C, 0x20),
+    (0x85, 0x85),
+    (0xA0, 0xA0),
+    (0x1680, 0x1680),
+    (0x2000, 0x200A),
+    (0x2028, 0x2029),
+    (0x202F, 0x202F),
+    (0x205F, 0x205F),
+    (0x3000, 0x3000),
+]
+
+UNICODE_SPACE_CHARS = "".join(chr(c) for lo, hi in UNICODE_SPACE_RANGES for c in range(lo, hi + 1))
+
+# The same set as a regular-expression class that Java and RE2 both accept.
+UNICODE_SPACE_CLASS = "[" + "".join(
+    f"\\x{{{lo:x}}}" if lo == hi else f"\\x{{{lo:x}}}-\\x{{{hi:x}}}" for lo, hi in UNICODE_SPACE_RANGES
+) + "]"
 
 # Characters from U+0000 to U+0020, the set that the pipeline's trim removes.
+CONTROL_OR_SPACE_CHARS = "".join(chr(c) for c in range(0x00, 0x21))
 CONTROL_OR_SPACE_CLASS = r"[\x00-\x20]"
 
 
-def _strip(col: Column, char_class: str) -> Column:
-    return F.regexp_replace(col, rf"\A{char_class}+|{char_class}+\z", "")
+def _col(col: Column | str) -> Column:
+    return F.col(col) if isinstance(col, str) else col
 
 
 def unicode_trim(col: Column | str) -> Column:
     """Remove Unicode white space at both ends; null stays null."""
-    return _strip(F.col(col) if isinstance(col, str) else col, UNICODE_SPACE_CLASS)
+    return F.btrim(_col(col), F.lit(UNICODE_SPACE_CHARS))
 
 
 def pipeline_trim(col: Column | str) -> Column:
     """Remove characters up to U+0020 at both ends; null stays null."""
-    return _strip(F.col(col) if isinstance(col, str) else col, CONTROL_OR_SPACE_CLASS)
+    return F.btrim(_col(col), F.lit(CONTROL_OR_SPACE_CHARS))
 
 
 def is_blank(trimmed: Column) -> Column:

@@ -2,9 +2,8 @@
 
 Event times are written ``yyyy-M-d H:m:s`` with optional leading zeros. A text
 is a real date-time only when its fields form an existing calendar moment, so
-30 February and month 13 are rejected. Parsing goes through the date-time
-fields rather than a pattern parser, which keeps the session time zone out of
-the result and makes the rules identical in every engine.
+30 February and month 13 are rejected. Times stay zone-free
+(TIMESTAMP_NTZ), so the session time zone never shifts them.
 """
 
 from __future__ import annotations
@@ -23,12 +22,13 @@ _MILLIS_PER_DAY = 86_400_000
 
 
 def parse_event_time(text: Column, allow_t: bool = False) -> Column:
-    """TIMESTAMP_NTZ for a real date-time, else null."""
+    """TIMESTAMP_NTZ for a real date-time, else null.
+
+    The pattern fixes the accepted shape; Spark's zone-free string cast then
+    checks the calendar (30 February, hour 24 and second 60 are refused).
+    """
     pattern = SPACE_OR_T_SEPARATED if allow_t else SPACE_SEPARATED
-    part = [F.regexp_extract(text, pattern, i).try_cast("int") for i in range(1, 7)]
-    # make_timestamp would roll a 60th second into the next minute; refuse it.
-    built = F.try_make_timestamp_ntz(part[0], part[1], part[2], part[3], part[4], part[5])
-    return F.when(text.rlike(pattern) & (part[5] < 60), built)
+    return F.when(text.rlike(pattern), text.try_cast("timestamp_ntz"))
 
 
 def epoch_millis(ts_ntz: Column) -> Column:

@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 
 from tillsight.functions.text import is_blank, unicode_trim
 from tillsight.operators.keyed import VALUE_COLUMNS, keyed_values, row_key
-from tillsight.operators.validation import t, validate_for_ingest
+from tillsight.operators.validation import t, validate_for_ingest, with_ingest_reasons
 from tillsight.schemas import KEYED_COLUMNS
 
 
 def judge_changes(changes: DataFrame, stores: DataFrame, products: DataFrame) -> DataFrame:
     """Every change with ``op_norm``, ``row_key``, its stored values and ``ignore_reason``."""
-    validated = validate_for_ingest(changes, stores, products)
+    validated = with_ingest_reasons(validate_for_ingest(changes, stores, products))
     op = F.upper(unicode_trim(F.col("op")))
     blank_part = is_blank(t("store_id")) | is_blank(t("event_timestamp")) | is_blank(t("event_id"))
     reason = (

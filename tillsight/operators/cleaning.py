@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.functions.numbers import DIGITS_PATTERN, PLAIN_DECIMAL_PATTERN
+from tillsight.functions.numeric import DIGITS_PATTERN, PLAIN_DECIMAL_PATTERN
 from tillsight.functions.text import pipeline_trim
 from tillsight.functions.timestamps import PADDED_SHAPE, english_day_name, parse_event_time
 from tillsight.schemas import EVENT_FIELDS

@@ -19,7 +19,7 @@ from pyspark.sql.types import DecimalType
 
 from tillsight.functions.text import empty_as_blank
 from tillsight.functions.timestamps import epoch_millis
-from tillsight.operators.validation import t, validate_for_ingest
+from tillsight.operators.validation import t, validate_for_ingest, with_ingest_reasons
 from tillsight.schemas import KEYED_COLUMNS
 
 # Largest signed 64-bit value; the key holds it minus the event's epoch milliseconds.
@@ -74,7 +74,7 @@ def load_summary(validated: DataFrame) -> DataFrame:
 
 def reject_log(validated: DataFrame) -> DataFrame:
     """Rejected lines with their landing position, event ID and reasons."""
-    return validated.where(~F.col("accepted")).select(
+    return with_ingest_reasons(validated.where(~F.col("accepted"))).select(
         "source_file", "line_number", "event_id", F.col("reasons").alias("rejection_reason")
     )
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.functions.membership import flag_known
-from tillsight.functions.numbers import is_finite_number, number_is_negative, number_is_positive
+from tillsight.functions.numeric import is_finite_number, number_is_negative, number_is_positive
 from tillsight.functions.text import is_blank, unicode_trim
 from tillsight.functions.timestamps import parse_event_time
 

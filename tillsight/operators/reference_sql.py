@@ -9,7 +9,7 @@ statements are exact at any size. ``QUERY_SQL`` maps query names to them.
 
 from __future__ import annotations
 
-from tillsight.functions.numbers import DIGITS_PATTERN, FINITE_NUMBER_PATTERN, PLAIN_DECIMAL_PATTERN
+from tillsight.functions.numeric import DIGITS_PATTERN, FINITE_NUMBER_PATTERN, PLAIN_DECIMAL_PATTERN
 from tillsight.functions.text import UNICODE_SPACE_CLASS
 from tillsight.functions.timestamps import PADDED_SHAPE, SPACE_OR_T_SEPARATED, SPACE_SEPARATED
 from tillsight.schemas import EVENT_FIELDS, KEYED_COLUMNS

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsight.functions.numbers import is_finite_number
+from tillsight.functions.numeric import is_finite_number
 from tillsight.functions.text import unicode_trim
 from tillsight.schemas import EXTRACT_COLUMNS
 

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.functions.membership import flag_known
-from tillsight.functions.numbers import is_finite_number, number_is_negative, number_is_positive
+from tillsight.functions.numeric import is_finite_number, number_is_negative, number_is_positive
 from tillsight.functions.text import is_blank, unicode_trim
 from tillsight.functions.timestamps import parse_event_time
 from tillsight.schemas import EVENT_FIELDS
@@ -94,13 +94,33 @@ def with_reference_flags(df: DataFrame, stores: DataFrame, products: DataFrame)
     return flag_known(df, t("product_id"), products, "product_id", "product_known")
 
 
+def ingest_accepted(time_col: Column) -> Column:
+    """True when a line passes every ingest rule: the cheap test used by the load.
+
+    Equivalent to ``ingest_reasons(...) == ''`` but without building the text.
+    """
+    ok = F.lit(True)
+    for name in REQUIRED_IDS:
+        ok = ok & ~is_blank(t(name))
+    q = t("quantity")
+    ok = ok & time_col.isNotNull() & is_finite_number(q) & number_is_positive(q)
+    for name, _, _ in AMOUNT_RULES:
+        v = t(name)
+        ok = ok & is_finite_number(v) & ~number_is_negative(v)
+    ok = ok & F.col("store_known") & F.col("product_known")
+    return F.coalesce(ok, F.lit(False))
+
+
 def validate_for_ingest(events: DataFrame, stores: DataFrame, products: DataFrame) -> DataFrame:
-    """Every input row plus trimmed fields, ``event_time``, ``reasons`` and ``accepted``."""
+    """Every input row plus trimmed fields, ``event_time`` and ``accepted``."""
     df = with_reference_flags(with_trimmed_fields(events), stores, products)
-    time_col = parse_event_time(t("event_timestamp"))
-    df = df.withColumn("event_time", time_col)
-    df = df.withColumn("reasons", ingest_reasons(F.col("event_time")))
-    return df.withColumn("accepted", F.col("reasons") == F.lit(""))
+    df = df.withColumn("event_time", parse_event_time(t("event_timestamp")))
+    return df.withColumn("accepted", ingest_accepted(F.col("event_time")))
+
+
+def with_ingest_reasons(validated: DataFrame) -> DataFrame:
+    """Add ``reasons``: every failed ingest rule, in rule order, joined by '; '."""
+    return validated.withColumn("reasons", ingest_reasons(F.col("event_time")))
 
 
 def rejected_records(events: DataFrame, stores: DataFrame, products: DataFrame) -> DataFrame:

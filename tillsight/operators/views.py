@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.functions.numbers import TOTAL_MONEY, VIEW_MONEY, whole_part
+from tillsight.functions.numeric import TOTAL_MONEY, VIEW_MONEY, whole_part
 from tillsight.functions.timestamps import parse_event_time
 from tillsight.schemas import TRANSACTION_KEYS, TYPED_COLUMNS
 

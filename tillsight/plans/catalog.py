@@ -27,7 +27,7 @@ from tillsight.operators import (
     views,
 )
 from tillsight.operators.cleaning import clean_events as _clean, transform_events as _transform
-from tillsight.plans import etl
+from tillsight.plans import etl, reporting
 from tillsight.plans.workspace import new_run_dir
 from tillsight.sources import lines as line_sources
 from tillsight.sources.delimited import write_header_csv
@@ -188,6 +188,13 @@ def apply_event_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{run}/table")
 
 
+def report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the keyed table, register the views and run every report; one row per report."""
+    stores, products, _ = _lists(spark, data_dir)
+    _, counts = reporting.report_refresh(_raw(spark, data_dir), stores, products, new_run_dir(spark, "report_refresh"))
+    return counts
+
+
 def typed_events(spark: SparkSession, data_dir: str) -> DataFrame:
     typed = _typed(spark, data_dir)
     typed.createOrReplaceTempView(views.TYPED_VIEW)
