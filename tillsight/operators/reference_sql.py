@@ -159,6 +159,36 @@ TOP_PRODUCTS_BY_QUANTITY_SQL = (
 )
 
 LOAD_KEYED_EVENTS_SQL = KEYED_CTES + "SELECT * FROM keyed"
+
+_CHANGE_TRIMMED = ",\n    ".join(f"{_utrim(f)} AS t_{f}" for f in EVENT_FIELDS)
+
+APPLY_EVENT_CHANGES_SQL = KEYED_CTES + f"""
+, _changes AS (
+  SELECT change_id, change_time, upper({_utrim('op')}) AS op_norm,
+    {_CHANGE_TRIMMED}
+  FROM event_changes
+), _change_times AS (
+  SELECT *, {_time('t_event_timestamp')} AS event_time FROM _changes
+), _usable AS (
+  SELECT *,
+    t_store_id || '#' || CAST(CAST(9223372036854775807 AS HUGEINT) - epoch_ms(event_time) AS VARCHAR)
+      || '#' || t_event_id AS row_key
+  FROM _change_times
+  WHERE op_norm IN ('UPSERT', 'DELETE')
+    AND NOT {_blank('t_store_id')} AND NOT {_blank('t_event_timestamp')} AND NOT {_blank('t_event_id')}
+    AND event_time IS NOT NULL
+    AND (op_norm = 'DELETE' OR coalesce({_ACCEPTED}, false))
+), _latest AS (
+  SELECT * FROM _usable
+  QUALIFY row_number() OVER (PARTITION BY row_key ORDER BY change_time DESC, change_id DESC) = 1
+)
+SELECT * FROM keyed WHERE row_key NOT IN (SELECT row_key FROM _latest)
+UNION ALL
+SELECT row_key,
+    {_VALUES}
+FROM _latest WHERE op_norm = 'UPSERT'
+"""
+
 KEYED_COUNT_SQL = KEYED_CTES + "SELECT count(*) AS key_count FROM keyed"
 KEYED_SCAN_SQL = KEYED_CTES + "SELECT * FROM keyed ORDER BY row_key LIMIT 3"
 DATASET_COUNTS_SQL = KEYED_CTES + (
@@ -686,6 +716,7 @@ QUERY_SQL: dict[str, str] = {
     "highest_discounts": HIGHEST_DISCOUNTS_SQL,
     "read_event_lines": READ_EVENT_LINES_SQL,
     "load_keyed_events": LOAD_KEYED_EVENTS_SQL,
+    "apply_event_changes": APPLY_EVENT_CHANGES_SQL,
     "load_summary": LOAD_SUMMARY_SQL,
     "typed_events": TYPED_EVENTS_SQL,
     "keyed_count": KEYED_COUNT_SQL,

@@ -181,9 +181,11 @@ def approx_value_quantiles(extract: DataFrame, rank_error: float = 0.01, column:
 
 def _edge_label(edge: Column) -> Column:
     # Rounded to three decimals, trailing zeros removed but one digit kept after the point.
-    text = F.round(edge, 3).cast("decimal(38,3)").cast("string")
-    text = F.regexp_replace(text, r"0+\z", "")
-    return F.regexp_replace(text, r"\.\z", ".0")
+    rounded = F.round(edge, 3)
+    text = rounded.cast("decimal(38,3)").cast("string")
+    text = F.regexp_replace(F.regexp_replace(text, r"0+\z", ""), r"\.\z", ".0")
+    # A small negative edge keeps its sign, as the printed float would: "-0.0".
+    return F.when((edge < 0) & (rounded == 0), F.concat(F.lit("-"), text)).otherwise(text)
 
 
 def value_histogram(extract: DataFrame, bins: int = 15, column: str = "transaction_value") -> DataFrame:
