@@ -49,16 +49,27 @@ def accepted_rows(validated: DataFrame) -> DataFrame:
     )
 
 
-def latest_per_key(rows: DataFrame, order_cols: list[str]) -> DataFrame:
-    """One row per ``row_key``: the one greatest in ``order_cols``."""
-    winner = F.max_by(F.struct(*VALUE_COLUMNS), F.struct(*order_cols)).alias("w")
-    return rows.groupBy("row_key").agg(winner).select("row_key", *[F.col(f"w.{c}").alias(c) for c in VALUE_COLUMNS])
+def latest_per_key(rows: DataFrame, order_cols: list[str], columns: list[str] | None = None) -> DataFrame:
+    """One row per ``row_key``: the one greatest in ``order_cols``.
+
+    ``columns`` limits the carried value columns. Catalyst cannot prune fields
+    out of the aggregated struct, so a caller that needs a few columns names
+    them here and the shuffle carries only those.
+    """
+    values = [c for c in VALUE_COLUMNS if columns is None or c in columns]
+    winner = F.max_by(F.struct(*values), F.struct(*order_cols)).alias("w")
+    return rows.groupBy("row_key").agg(winner).select("row_key", *[F.col(f"w.{c}").alias(c) for c in values])
 
 
-def build_keyed(events: DataFrame, stores: DataFrame, products: DataFrame) -> DataFrame:
-    """The keyed table as a DataFrame: validate, key, keep the last arrival per key."""
+def build_keyed(
+    events: DataFrame, stores: DataFrame, products: DataFrame, columns: list[str] | None = None
+) -> DataFrame:
+    """The keyed table as a DataFrame: validate, key, keep the last arrival per key.
+
+    With ``columns``, only those value columns (plus ``row_key``) are kept.
+    """
     validated = validate_for_ingest(events, stores, products)
-    return latest_per_key(accepted_rows(validated), ["source_file", "line_number"])
+    return latest_per_key(accepted_rows(validated), ["source_file", "line_number"], columns)
 
 
 def load_summary(validated: DataFrame) -> DataFrame:

@@ -21,9 +21,12 @@ TRANSACTION_VIEW = "transaction_summary"
 
 
 def typed_events(keyed: DataFrame) -> DataFrame:
-    """Keyed rows without promotion_id, with time, quantity and money typed."""
+    """Keyed rows without promotion_id, with time, quantity and money typed.
+
+    Columns absent from ``keyed`` are left out, so a caller may pass a pruned table.
+    """
     cols = []
-    for name in TYPED_COLUMNS:
+    for name in [c for c in TYPED_COLUMNS if c in keyed.columns]:
         c = F.col(name)
         if name == "event_timestamp":
             c = parse_event_time(c)

@@ -51,17 +51,27 @@ def _transformed(spark: SparkSession, data_dir: str) -> DataFrame:
     return _transform(_clean(_raw(spark, data_dir)))
 
 
-def _keyed(spark: SparkSession, data_dir: str) -> DataFrame:
+# Value columns each family of reports reads from the keyed table.
+_STORE_REPORT = ["store_id", "store_city", "store_region", "quantity", "final_price"]
+_COUNT_REPORT = ["transaction_id", "store_id", "product_id"]
+_CATEGORY_REPORT = ["category", "promotion_flag", "quantity", "discount_amount", "final_price"]
+_TRANSACTION_REPORT = [
+    "transaction_id", "store_id", "store_city", "province", "store_region", "payment_type", "loyalty_flag",
+    "event_timestamp", "product_id", "quantity", "final_price",
+]
+
+
+def _keyed(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
     stores, products, _ = _lists(spark, data_dir)
-    return keyed.build_keyed(_raw(spark, data_dir), stores, products)
+    return keyed.build_keyed(_raw(spark, data_dir), stores, products, columns)
 
 
-def _typed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return views.typed_events(_keyed(spark, data_dir))
+def _typed(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
+    return views.typed_events(_keyed(spark, data_dir, columns))
 
 
 def _txn(spark: SparkSession, data_dir: str) -> DataFrame:
-    return views.transaction_summary(_typed(spark, data_dir))
+    return views.transaction_summary(_typed(spark, data_dir, _TRANSACTION_REPORT))
 
 
 def _extract(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -202,7 +212,7 @@ def typed_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keyed_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    return keyed.keyed_count(_keyed(spark, data_dir))
+    return keyed.keyed_count(_keyed(spark, data_dir, []))
 
 
 def keyed_scan(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
@@ -309,39 +319,39 @@ def duplicate_event_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dataset_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return keyed_reports.dataset_counts(_keyed(spark, data_dir))
+    return keyed_reports.dataset_counts(_keyed(spark, data_dir, _COUNT_REPORT))
 
 
 def approx_dataset_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return keyed_reports.approx_dataset_counts(_keyed(spark, data_dir))
+    return keyed_reports.approx_dataset_counts(_keyed(spark, data_dir, _COUNT_REPORT))
 
 
 def revenue_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    return keyed_reports.revenue_by_store(_keyed(spark, data_dir))
+    return keyed_reports.revenue_by_store(_keyed(spark, data_dir, _STORE_REPORT))
 
 
 def revenue_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    return keyed_reports.revenue_by_category(_keyed(spark, data_dir))
+    return keyed_reports.revenue_by_category(_keyed(spark, data_dir, ["category", "quantity", "final_price"]))
 
 
 def revenue_by_payment_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    return keyed_reports.revenue_by_payment_type(_keyed(spark, data_dir))
+    return keyed_reports.revenue_by_payment_type(_keyed(spark, data_dir, ["payment_type", "transaction_id", "quantity", "final_price"]))
 
 
 def revenue_by_loyalty(spark: SparkSession, data_dir: str) -> DataFrame:
-    return keyed_reports.revenue_by_loyalty(_keyed(spark, data_dir))
+    return keyed_reports.revenue_by_loyalty(_keyed(spark, data_dir, ["loyalty_flag", "transaction_id", "quantity", "final_price"]))
 
 
 def promotion_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    return keyed_reports.promotion_impact(_keyed(spark, data_dir))
+    return keyed_reports.promotion_impact(_keyed(spark, data_dir, ["promotion_flag", "transaction_id", "quantity", "discount_amount", "final_price"]))
 
 
 def top_products_by_revenue(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    return keyed_reports.top_products_by_revenue(_keyed(spark, data_dir), k)
+    return keyed_reports.top_products_by_revenue(_keyed(spark, data_dir, ["product_id", "product_name", "category", "quantity", "final_price"]), k)
 
 
 def top_products_by_quantity(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    return keyed_reports.top_products_by_quantity(_keyed(spark, data_dir), k)
+    return keyed_reports.top_products_by_quantity(_keyed(spark, data_dir, ["product_id", "product_name", "category", "quantity", "final_price"]), k)
 
 
 # Reports over the typed view and the transaction roll-up ------------------
@@ -394,7 +404,7 @@ def sales_per_store_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def view_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
-    typed = _typed(spark, data_dir)
+    typed = _typed(spark, data_dir, _TRANSACTION_REPORT + ["category"])
     return transaction_reports.view_consistency(typed, views.transaction_summary(typed))
 
 
@@ -415,31 +425,31 @@ def store_rank_in_region(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def promotion_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    return category_reports.promotion_by_category(_typed(spark, data_dir))
+    return category_reports.promotion_by_category(_typed(spark, data_dir, _CATEGORY_REPORT))
 
 
 def promotion_value_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    return category_reports.promotion_value_comparison(_typed(spark, data_dir))
+    return category_reports.promotion_value_comparison(_typed(spark, data_dir, _CATEGORY_REPORT))
 
 
 def category_contribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    return category_reports.category_contribution(_typed(spark, data_dir))
+    return category_reports.category_contribution(_typed(spark, data_dir, _CATEGORY_REPORT))
 
 
 def category_revenue_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    return category_reports.category_revenue_rank(_typed(spark, data_dir))
+    return category_reports.category_revenue_rank(_typed(spark, data_dir, _CATEGORY_REPORT))
 
 
 def contribution_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    return category_reports.contribution_check(_typed(spark, data_dir))
+    return category_reports.contribution_check(_typed(spark, data_dir, _CATEGORY_REPORT))
 
 
 def promotion_share_in_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    return category_reports.promotion_share_in_category(_typed(spark, data_dir))
+    return category_reports.promotion_share_in_category(_typed(spark, data_dir, _CATEGORY_REPORT))
 
 
 def promoted_category_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    return category_reports.promoted_category_rank(_typed(spark, data_dir))
+    return category_reports.promoted_category_rank(_typed(spark, data_dir, _CATEGORY_REPORT))
 
 
 # Statistics ---------------------------------------------------------------
