@@ -127,3 +127,22 @@ def test_raw_csv_files_split_positionally(spark, scratch_dir):
     assert sorted(rows) == ["E1", "E2"]
     assert rows["E1"]["product_name"] == "Nuts" and rows["E1"]["category"] == " salted"
     assert rows["E2"]["promotion_id"] is None and rows["E2"]["loyalty_flag"] is None
+
+
+def test_reference_csvs_drop_headers_and_type_numbers(spark, scratch_dir):
+    from tillsight.sources.lines import read_reference_csvs
+
+    # Made-up reference lists.
+    files = {
+        "stores.csv": "store_id,store_city,province,store_region\nST-A-001,Ayton,North,Central\n",
+        "products.csv": "product_id,product_name,category,base_unit_price\nP1,Milk,Dairy,4.5\nP2,Tea,Drinks,n/a\n",
+        "promotions.csv": "promotion_id,product_id,promotion_name,start_date,end_date,discount_rate\n"
+        "PR1,P1,Milk days,2026-01-01,2026-01-31,0.1\n",
+    }
+    for name, text in files.items():
+        with open(os.path.join(scratch_dir, name), "w", encoding="utf-8") as fh:
+            fh.write(text)
+    stores, products, promotions = read_reference_csvs(spark, scratch_dir)
+    assert [tuple(r) for r in stores.collect()] == [("ST-A-001", "Ayton", "North", "Central")]
+    assert sorted(tuple(r) for r in products.collect()) == [("P1", "Milk", "Dairy", 4.5), ("P2", "Tea", "Drinks", None)]
+    assert promotions.first()["discount_rate"] == 0.1

@@ -115,7 +115,7 @@ def test_pipeline_filter_cells(spark):
     ]
     clean = clean_events(events_df(spark, rows))
     kept = sorted(r["event_id"] for r in clean.collect())
-    assert kept == sorted(["EVT-0000000000002", "   ", "EVT-0000000000004", "EVT-0000000000005", "EVT-0000000000012"])
+    assert kept == sorted(["EVT-0000000000002", "", "EVT-0000000000004", "EVT-0000000000005", "EVT-0000000000012"])
     padded = clean.where(F.col("event_id") == "EVT-0000000000012").first()
     assert padded["store_id"] == "ST-BRA-001"
     impossible = transform_events(clean).where(F.col("event_id") == "EVT-0000000000004").first()

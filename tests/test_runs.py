@@ -153,3 +153,45 @@ def test_ingest_summary_counts_rejects(spark):
     df = events_df(spark, [event(2), event(3, quantity="0"), event(4, store_id=None)])
     s = keyed.load_summary(validate_for_ingest(df, stores, products)).first()
     assert (s["processed"], s["inserted"], s["rejected"], s["errors"]) == (3, 1, 2, 0)
+
+
+def test_families_round_trip(spark, sf0001):
+    table = keyed.build_keyed(read_retail_events(spark, sf0001), *read_reference_lists(spark, sf0001)[:2])
+    families = keyed.to_families(table)
+    assert families.columns == ["row_key", "transaction", "product", "store", "sales"]
+    assert "city" in families.schema["store"].dataType.fieldNames()
+    back = keyed.flatten_families(families)
+    assert back.columns == table.columns
+    assert_same_rows(back.collect(), table.collect())
+
+
+def test_typed_csv_keeps_rows_with_bad_numbers(spark, scratch_dir):
+    from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
+
+    from tillsight.sources.lines import read_typed_csv
+
+    # Made-up file: header, a good row, a row with unreadable numbers, a repeated header.
+    path = os.path.join(scratch_dir, "typed.csv")
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write("event_id,quantity,unit_price\nE1,2,4.50\nE2,two,x\nevent_id,quantity,unit_price\n")
+    schema = StructType(
+        [StructField("event_id", StringType()), StructField("quantity", IntegerType()), StructField("unit_price", DoubleType())]
+    )
+    rows = sorted(tuple(r) for r in read_typed_csv(spark, path, schema).collect())
+    assert rows == [("E1", 2, 4.5), ("E2", None, None)]
+
+
+def test_report_refresh_registers_views_and_runs_every_report(spark, sf0001, scratch_dir):
+    from tillsight.plans import reporting
+
+    raw = read_retail_events(spark, sf0001)
+    stores, products, _ = read_reference_lists(spark, sf0001)
+    reports, counts = reporting.report_refresh(raw, stores, products, os.path.join(scratch_dir, "refresh"))
+    got = {r["report"]: r["row_count"] for r in counts.collect()}
+    assert got["keyed_count"] == 1 and got["value_histogram"] == 15 and "load_summary" in got
+    keys = spark.sql("SELECT count(*) FROM retail_events_flat").first()[0]
+    assert reports["keyed_count"].first()["key_count"] == keys
+    assert spark.sql("SELECT count(*) FROM retail_events_analytics").first()[0] == keys
+    assert spark.sql("SELECT count(*) FROM transaction_summary").first()[0] == reports[
+        "transaction_overview"
+    ].first()["total_transactions"]

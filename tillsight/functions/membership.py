@@ -14,13 +14,21 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 2_000_000
 
 
+# Verdicts already measured, by (plan hash, input files, limit). Landed Parquet
+# files are immutable, so the same plan over the same files has the same size.
+_MEASURED: dict[tuple, bool] = {}
+
+
 def is_small(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> bool:
     """True when ``df`` has at most ``row_limit`` rows.
 
-    Runs a small job that stops counting past the limit; meant for reference
-    lists, never for event data.
+    Runs a small job that stops counting past the limit, once per plan and set
+    of input files; meant for reference lists, never for event data.
     """
-    return df.limit(row_limit + 1).count() <= row_limit
+    key = (df.semanticHash(), tuple(sorted(df.inputFiles())), row_limit)
+    if key not in _MEASURED:
+        _MEASURED[key] = df.limit(row_limit + 1).count() <= row_limit
+    return _MEASURED[key]
 
 
 def broadcast_if_small(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
@@ -42,5 +50,6 @@ def flag_known(df: DataFrame, key: Column, reference: DataFrame, ref_key: str, f
     if small:
         keys = F.broadcast(keys)
     probe = f"__{flag}_probe"
-    joined = df.withColumn(probe, key).join(keys, F.col(probe) == F.col(marker), "left")
-    return joined.drop(probe, marker).withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
+    joined = df.select("*", key.alias(probe)).join(keys, F.col(probe) == F.col(marker), "left")
+    kept = [F.col(f"`{c}`") for c in df.columns]
+    return joined.select(*kept, F.coalesce(F.col(flag), F.lit(False)).alias(flag))

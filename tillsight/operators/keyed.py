@@ -19,8 +19,9 @@ from pyspark.sql.types import DecimalType
 
 from tillsight.functions.text import empty_as_blank
 from tillsight.functions.timestamps import epoch_millis
-from tillsight.operators.validation import t, validate_for_ingest, with_ingest_reasons
+from tillsight.operators.validation import ingest_reasons, t, validate_for_ingest, with_ingest_reasons
 from tillsight.schemas import KEYED_COLUMNS
+from tillsight.sources.workspace import shared_dir
 
 # Largest signed 64-bit value; the key holds it minus the event's epoch milliseconds.
 LONG_MAX = 9223372036854775807
@@ -107,16 +108,36 @@ def load_keyed_events(
 ) -> tuple[DataFrame, DataFrame]:
     """Validate, key and write the table (and the reject log); return (table, summary).
 
-    The validated lines are checkpointed once so that the table, the reject
-    log and the summary do not each re-read and re-validate the feed.
+    The feed is validated once: a narrow verdict per line (arrival, key and
+    stored cells for accepted lines, reasons for rejected ones) is
+    checkpointed in the shared folder, and the table, the reject log and the
+    summary all read that instead of re-validating the feed.
     """
-    validated = validate_for_ingest(events, stores, products).checkpoint(eager=True)
-    table = latest_per_key(accepted_rows(validated), ["source_file", "line_number"])
+    shared_dir(events.sparkSession)
+    validated = validate_for_ingest(events, stores, products)
+    accepted = F.col("accepted")
+    verdict = validated.select(
+        "accepted",
+        "source_file",
+        "line_number",
+        "event_id",
+        F.when(accepted, row_key(t("store_id"), F.col("event_time"), t("event_id"))).alias("row_key"),
+        *[F.when(accepted, c).alias(name) for c, name in zip(keyed_values(), VALUE_COLUMNS)],
+        F.when(~accepted, ingest_reasons(F.col("event_time"))).alias("rejection_reason"),
+    ).checkpoint(eager=True)
+    table = latest_per_key(verdict.where(accepted), ["source_file", "line_number"])
     write_keyed(table, table_path)
     if reject_path is not None:
-        reject_log(validated).write.mode("errorifexists").parquet(reject_path)
+        rejects = verdict.where(~accepted).select("source_file", "line_number", "event_id", "rejection_reason")
+        rejects.write.mode("errorifexists").parquet(reject_path)
+    summary = verdict.agg(
+        F.count(F.lit(1)).alias("processed"),
+        F.count_if(accepted).alias("inserted"),
+        F.count_if(~accepted).alias("rejected"),
+        F.count_if(accepted & F.col("row_key").isNull()).alias("errors"),
+    )
     spark = events.sparkSession
-    return spark.read.parquet(table_path), load_summary(validated)
+    return spark.read.parquet(table_path), summary
 
 
 # Lookups. Keys compare by UTF-8 bytes, Spark's default string ordering.
@@ -154,3 +175,34 @@ def product_lookup(keyed: DataFrame, product_id: str, n: int = 5) -> DataFrame:
     return rows.orderBy("row_key").limit(n).select(
         "row_key", "product_id", "product_name", "store_id", "event_timestamp", "quantity", "final_price"
     )
+
+
+# Column families: the keyed table's cells grouped the way lookups read them.
+FAMILIES = {
+    "transaction": ["transaction_id", "event_timestamp", "payment_type", "loyalty_flag"],
+    "product": ["product_id", "product_name", "category"],
+    "store": ["store_id", "city", "province", "region"],
+    "sales": ["quantity", "unit_price", "discount_amount", "final_price", "promotion_flag", "promotion_id"],
+}
+
+# Cell names inside the store family that differ from the flat column names.
+_FAMILY_NAMES = {"city": "store_city", "region": "store_region"}
+
+
+def to_families(keyed_table: DataFrame) -> DataFrame:
+    """``row_key`` plus one struct per family; store_city and store_region become city and region."""
+    return keyed_table.select(
+        "row_key",
+        *[
+            F.struct(*[F.col(_FAMILY_NAMES.get(cell, cell)).alias(cell) for cell in cells]).alias(family)
+            for family, cells in FAMILIES.items()
+        ],
+    )
+
+
+def flatten_families(families: DataFrame) -> DataFrame:
+    """The 18 flat string columns again, with the original names and order."""
+    where = {
+        _FAMILY_NAMES.get(cell, cell): f"{family}.{cell}" for family, cells in FAMILIES.items() for cell in cells
+    }
+    return families.select("row_key", *[F.col(where[c]).alias(c) for c in VALUE_COLUMNS])

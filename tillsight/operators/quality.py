@@ -136,3 +136,27 @@ def duplicate_event_ids(events: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("line_count"), F.count_distinct("source_file").alias("file_count"))
         .where(F.col("line_count") >= 2)
     )
+
+
+def rejection_reason_counts(events: DataFrame, stores: DataFrame, products: DataFrame) -> DataFrame:
+    """Per ingest rejection reason: lines failing it and their share of all lines.
+
+    A line failing several rules counts once under each. Shows which exporter
+    faults dominate the rejects; the reasons are those of the keyed load.
+    """
+    from tillsight.operators.validation import validate_for_ingest, with_ingest_reasons
+
+    validated = validate_for_ingest(events, stores, products)
+    reasons = with_ingest_reasons(validated.where(~F.col("accepted")))
+    counts = (
+        reasons.select(F.explode(F.split(F.col("reasons"), "; ")).alias("reason"))
+        .groupBy("reason")
+        .agg(F.count(F.lit(1)).alias("line_count"))
+    )
+    total = validated.agg(F.count(F.lit(1)).alias("_lines"))
+    # The total is one row, so its broadcast has a proven size.
+    return counts.crossJoin(F.broadcast(total)).select(
+        "reason",
+        "line_count",
+        F.round(F.col("line_count") * 100.0 / F.col("_lines"), 2).alias("share_percent"),
+    )

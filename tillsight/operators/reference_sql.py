@@ -522,11 +522,12 @@ _CLEAN_WHERE = " AND ".join(
     + [f"coalesce(regexp_matches({a}, '{PLAIN_DECIMAL_PATTERN}'), false)" for a in _AMOUNTS]
 )
 
-CLEAN_CTES = f"""
+def _clean_ctes(source: str) -> str:
+    return f"""
 WITH clean AS (
   SELECT * FROM (
     SELECT {_CLEAN_SELECT}
-    FROM retail_events
+    FROM {source}
     WHERE {_CLEAN_WHERE}
   ) WHERE coalesce(quantity > 0 AND unit_price >= 0 AND discount_amount >= 0 AND final_price >= 0, false)
 ), transformed AS (
@@ -542,6 +543,9 @@ WITH clean AS (
 )
 """
 
+
+CLEAN_CTES = _clean_ctes("retail_events")
+
 CLEAN_EVENTS_SQL = CLEAN_CTES + "SELECT * FROM clean"
 TRANSFORM_EVENTS_SQL = CLEAN_CTES + "SELECT * EXCLUDE (ts) FROM transformed"
 
@@ -704,6 +708,131 @@ READ_EVENT_LINES_SQL = (
     + " WHERE parts[1] IS NOT NULL AND parts[1] <> '' AND regexp_replace(parts[1], '\\A\ufeff', '') <> 'event_id'"
 )
 
+# --- Rankings, runs, lookups and profiles -----------------------------------
+
+
+def _wrap(sql: str, tail: str) -> str:
+    return f"SELECT * FROM ({sql}) {tail}"
+
+
+TOP_STORES_SQL = _wrap(STORE_SALES_SQL, "ORDER BY total_sales DESC, store_id NULLS FIRST, store_city NULLS FIRST LIMIT 10")
+TOP_PRODUCTS_SQL = _wrap(
+    PRODUCT_SALES_SQL,
+    "ORDER BY total_revenue DESC, product_id NULLS FIRST, product_name NULLS FIRST, category NULLS FIRST LIMIT 10",
+)
+BOTTOM_PRODUCTS_SQL = _wrap(
+    PRODUCT_SALES_SQL,
+    "ORDER BY total_revenue ASC, product_id NULLS FIRST, product_name NULLS FIRST, category NULLS FIRST LIMIT 10",
+)
+TOP_CATEGORIES_SQL = _wrap(CATEGORY_SALES_SQL, "ORDER BY total_sales DESC, category NULLS FIRST LIMIT 10")
+
+_STAGE_SQL = {
+    "clean_events": CLEAN_EVENTS_SQL,
+    "transform_events": TRANSFORM_EVENTS_SQL,
+    "store_sales": STORE_SALES_SQL,
+    "product_sales": PRODUCT_SALES_SQL,
+    "category_sales": CATEGORY_SALES_SQL,
+    "promotion_analysis": PROMOTION_ANALYSIS_SQL,
+    "top_stores": TOP_STORES_SQL,
+    "top_products": TOP_PRODUCTS_SQL,
+    "bottom_products": BOTTOM_PRODUCTS_SQL,
+    "highest_discounts": HIGHEST_DISCOUNTS_SQL,
+    "top_categories": TOP_CATEGORIES_SQL,
+    "promotion_coverage": PROMOTION_COVERAGE_SQL,
+    "enrich_events": ENRICH_EVENTS_SQL,
+}
+
+ETL_RUN_SQL = "SELECT 'raw' AS stage, count(*) AS row_count FROM retail_events\n" + "".join(
+    f"UNION ALL SELECT '{stage}', count(*) FROM ({sql})\n" for stage, sql in _STAGE_SQL.items()
+)
+
+_EXPORTS = {
+    "clean": CLEAN_EVENTS_SQL,
+    "transformed": TRANSFORM_EVENTS_SQL,
+    "store": "SELECT * FROM stores",
+    "product": "SELECT * FROM products",
+    "promotion": "SELECT * FROM promotions",
+    "joined": ENRICH_EVENTS_SQL,
+}
+
+EXPORT_DATASETS_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS dataset, count(*) AS processed, count(*) AS exported, true AS matches FROM ({sql})"
+    for name, sql in _EXPORTS.items()
+)
+
+_PICKED = "(SELECT * FROM keyed WHERE row_key = (SELECT max(row_key) FROM keyed))"
+
+KEYED_GET_SQL = KEYED_CTES + f"SELECT * FROM {_PICKED}"
+STORE_PREFIX_SCAN_SQL = KEYED_CTES + f"""
+SELECT row_key, event_timestamp, transaction_id, product_name, final_price FROM keyed
+WHERE starts_with(row_key, (SELECT store_id FROM {_PICKED}) || '#') ORDER BY row_key LIMIT 5
+"""
+TRANSACTION_LOOKUP_SQL = KEYED_CTES + f"""
+SELECT row_key, transaction_id, event_timestamp, product_name, quantity, final_price FROM keyed
+WHERE transaction_id = (SELECT transaction_id FROM {_PICKED}) ORDER BY row_key
+"""
+PRODUCT_LOOKUP_SQL = KEYED_CTES + f"""
+SELECT row_key, product_id, product_name, store_id, event_timestamp, quantity, final_price FROM keyed
+WHERE product_id = (SELECT product_id FROM {_PICKED}) ORDER BY row_key LIMIT 5
+"""
+
+CLEAN_EVENT_LINES_SQL = _clean_ctes(f"({READ_EVENT_LINES_SQL})") + "SELECT * FROM clean"
+
+COERCE_NUMERIC_SQL = _EXTRACT + " UNION ALL ".join(
+    f"SELECT '{c}' AS \"column\", count({c}) AS non_null, count(*) - count({c}) AS missing FROM extract"
+    for c in ("transaction_value", "total_quantity", "distinct_products")
+)
+
+_RAW_COLUMNS = [(f, "string") for f in EVENT_FIELDS] + [("source_file", "string"), ("line_number", "bigint")]
+COLUMN_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS \"column\", '{t}' AS data_type, count({c}) AS non_null, count(*) - count({c}) AS missing "
+    "FROM retail_events"
+    for c, t in _RAW_COLUMNS
+)
+
+
+LATE_ARRIVALS_SQL = f"""
+SELECT store_id, delivery_date, count(*) AS total_lines, count(*) FILTER (WHERE lag_days >= 2) AS late_lines,
+  CAST(max(lag_days) AS INTEGER) AS max_lag_days
+FROM (
+  SELECT store_id, delivery_date, date_diff('day', sale_date, delivery_date) AS lag_days FROM (
+    SELECT {_utrim('store_id')} AS store_id,
+      TRY_CAST(regexp_extract('/' || source_file, '/([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})/', 1) AS DATE) AS delivery_date,
+      CAST({_time(_utrim('event_timestamp'))} AS DATE) AS sale_date
+    FROM retail_events
+  ) WHERE delivery_date IS NOT NULL AND sale_date IS NOT NULL
+)
+GROUP BY store_id, delivery_date
+"""
+
+
+def _edge_label(expr: str) -> str:
+    text = f"regexp_replace(regexp_replace(printf('%.3f', round({expr}, 3)), '0+$', ''), '[.]$', '.0')"
+    return f"CASE WHEN {expr} < 0 AND round({expr}, 3) = 0 THEN '-0.0' ELSE {text} END"
+
+
+VALUE_HISTOGRAM_SQL = _EXTRACT + f"""
+, bounds AS (
+  SELECT min(transaction_value) AS lo, max(transaction_value) AS hi FROM extract
+), padded AS (
+  SELECT lo, hi, CASE WHEN lo = 0 THEN 0.001 ELSE abs(lo) * 0.001 END AS pad FROM bounds WHERE lo IS NOT NULL
+), frame AS (
+  SELECT CASE WHEN hi = lo THEN lo - pad ELSE lo END AS base,
+    CASE WHEN hi = lo THEN lo + pad ELSE hi END AS top,
+    CASE WHEN hi = lo THEN lo - pad ELSE lo - (hi - lo) * 0.001 END AS first_edge
+  FROM padded
+), edges AS (
+  SELECT i, CASE WHEN i = 0 THEN first_edge WHEN i = 15 THEN top ELSE base + i * ((top - base) / 15) END AS edge
+  FROM frame, range(0, 16) AS r(i)
+), bins AS (
+  SELECT a.i + 1 AS bin, a.edge AS low, b.edge AS high FROM edges a JOIN edges b ON b.i = a.i + 1
+)
+SELECT '(' || {_edge_label('low')} || ', ' || {_edge_label('high')} || ']' AS transaction_value_range,
+  (SELECT count(*) FROM extract x WHERE x.transaction_value > low AND x.transaction_value <= high) AS frequency
+FROM bins ORDER BY bin
+"""
+
+
 QUERY_SQL: dict[str, str] = {
     "clean_events": CLEAN_EVENTS_SQL,
     "transform_events": TRANSFORM_EVENTS_SQL,
@@ -764,4 +893,21 @@ QUERY_SQL: dict[str, str] = {
     "iqr_outliers": IQR_OUTLIERS_SQL,
     "iqr_summary": IQR_SUMMARY_SQL,
     "top_outliers": TOP_OUTLIERS_SQL,
+    "top_stores": TOP_STORES_SQL,
+    "top_products": TOP_PRODUCTS_SQL,
+    "bottom_products": BOTTOM_PRODUCTS_SQL,
+    "top_categories": TOP_CATEGORIES_SQL,
+    "etl_run": ETL_RUN_SQL,
+    "export_datasets": EXPORT_DATASETS_SQL,
+    "keyed_get": KEYED_GET_SQL,
+    "store_prefix_scan": STORE_PREFIX_SCAN_SQL,
+    "transaction_lookup": TRANSACTION_LOOKUP_SQL,
+    "product_lookup": PRODUCT_LOOKUP_SQL,
+    "clean_event_lines": CLEAN_EVENT_LINES_SQL,
+    "coerce_numeric": COERCE_NUMERIC_SQL,
+    "column_profile": COLUMN_PROFILE_SQL,
+    "keyed_load_stream": LOAD_KEYED_EVENTS_SQL,
+    "revenue_by_store_stream": REVENUE_BY_STORE_SQL,
+    "late_arrivals": LATE_ARRIVALS_SQL,
+    "value_histogram": VALUE_HISTOGRAM_SQL,
 }

@@ -114,8 +114,8 @@ def ingest_accepted(time_col: Column) -> Column:
 def validate_for_ingest(events: DataFrame, stores: DataFrame, products: DataFrame) -> DataFrame:
     """Every input row plus trimmed fields, ``event_time`` and ``accepted``."""
     df = with_reference_flags(with_trimmed_fields(events), stores, products)
-    df = df.withColumn("event_time", parse_event_time(t("event_timestamp")))
-    return df.withColumn("accepted", ingest_accepted(F.col("event_time")))
+    df = df.select("*", parse_event_time(t("event_timestamp")).alias("event_time"))
+    return df.select("*", ingest_accepted(F.col("event_time")).alias("accepted"))
 
 
 def with_ingest_reasons(validated: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from tillsight.functions.numeric import TOTAL_MONEY, VIEW_MONEY, whole_part
 from tillsight.functions.timestamps import parse_event_time
 from tillsight.schemas import TRANSACTION_KEYS, TYPED_COLUMNS
 
-FLAT_VIEW = "retail_events_hive"
+FLAT_VIEW = "retail_events_flat"
 TYPED_VIEW = "retail_events_analytics"
 TRANSACTION_VIEW = "transaction_summary"
 

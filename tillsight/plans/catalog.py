@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.operators import (
+    arrivals,
     category_reports,
     changes,
     enrich,
@@ -28,7 +29,7 @@ from tillsight.operators import (
 )
 from tillsight.operators.cleaning import clean_events as _clean, transform_events as _transform
 from tillsight.plans import etl, reporting
-from tillsight.plans.workspace import new_run_dir
+from tillsight.sources.workspace import new_run_dir
 from tillsight.sources import lines as line_sources
 from tillsight.sources.delimited import write_header_csv
 from tillsight.sources.lines import read_header_csv
@@ -234,24 +235,31 @@ def _sample_key(table: DataFrame, column: str) -> str | None:
     return None if hit is None else hit[0]
 
 
+def _stored_keyed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keyed table loaded once into a fresh folder, as lookups read it."""
+    stores, products, _ = _lists(spark, data_dir)
+    table, _ = keyed.load_keyed_events(_raw(spark, data_dir), stores, products, f"{new_run_dir(spark, 'keyed')}/table")
+    return table
+
+
 def keyed_get(spark: SparkSession, data_dir: str, key: str | None = None) -> DataFrame:
-    table = _keyed(spark, data_dir)
+    table = _stored_keyed(spark, data_dir)
     return keyed.keyed_get(table, key if key is not None else (_sample_key(table, "row_key") or ""))
 
 
 def store_prefix_scan(spark: SparkSession, data_dir: str, store: str | None = None, n: int = 5) -> DataFrame:
-    table = _keyed(spark, data_dir)
+    table = _stored_keyed(spark, data_dir)
     return keyed.store_prefix_scan(table, store if store is not None else (_sample_key(table, "store_id") or ""), n)
 
 
 def transaction_lookup(spark: SparkSession, data_dir: str, transaction_id: str | None = None) -> DataFrame:
-    table = _keyed(spark, data_dir)
+    table = _stored_keyed(spark, data_dir)
     tid = transaction_id if transaction_id is not None else (_sample_key(table, "transaction_id") or "")
     return keyed.transaction_lookup(table, tid)
 
 
 def product_lookup(spark: SparkSession, data_dir: str, product_id: str | None = None, n: int = 5) -> DataFrame:
-    table = _keyed(spark, data_dir)
+    table = _stored_keyed(spark, data_dir)
     pid = product_id if product_id is not None else (_sample_key(table, "product_id") or "")
     return keyed.product_lookup(table, pid, n)
 
@@ -268,7 +276,7 @@ def keyed_load_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     events = keyed_stream.event_stream(spark, _landed_events_glob(data_dir), files_per_batch=1)
     for query in keyed_stream.start_keyed_load(events, stores, products, root):
         query.awaitTermination()
-    return keyed_stream.keyed_table(spark, root)
+    return keyed_stream.compact_keyed(spark, root, f"{root}/table")
 
 
 def revenue_by_store_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -315,6 +323,15 @@ def duplicate_event_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.duplicate_event_ids(_raw(spark, data_dir))
 
 
+def rejection_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    stores, products, _ = _lists(spark, data_dir)
+    return quality.rejection_reason_counts(_raw(spark, data_dir), stores, products)
+
+
+def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return arrivals.late_arrivals(_raw(spark, data_dir))
+
+
 # Reports over the keyed events --------------------------------------------
 
 

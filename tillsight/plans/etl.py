@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillsight.operators import enrich, pipeline_aggregates as agg, rankings
 from tillsight.operators.cleaning import clean_events, transform_events
 from tillsight.sources.delimited import count_written_lines, write_delimited
+from tillsight.sources.workspace import shared_dir
 
 EXPORTED_DATASETS = ["clean", "transformed", "store", "product", "promotion", "joined"]
 
@@ -25,6 +26,7 @@ def pipeline_outputs(
     clean = clean_events(raw)
     transformed = transform_events(clean)
     if materialise:
+        shared_dir(raw.sparkSession)
         transformed = transformed.checkpoint(eager=True)
     store_totals = agg.store_sales(transformed)
     product_totals = agg.product_sales(transformed)

@@ -3,7 +3,7 @@
 The keyed table is written once (sorted by row key) and read back; the
 transaction roll-up, which feeds most reports, is materialised once in the
 shared folder. Every report is then a small plan over those two tables. SQL
-users get the views ``retail_events_hive`` (flat strings),
+users get the views ``retail_events_flat`` (flat strings),
 ``retail_events_analytics`` (typed) and ``transaction_summary``.
 """
 

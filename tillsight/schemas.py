@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 # The eighteen event fields, in export order.
 EVENT_FIELDS = [
@@ -107,3 +107,15 @@ EXTRACT_COLUMNS = [
     "distinct_products",
     "transaction_value",
 ]
+
+STORES_SCHEMA = StructType(
+    [StructField(n, StringType()) for n in ("store_id", "store_city", "province", "store_region")]
+)
+PRODUCTS_SCHEMA = StructType(
+    [StructField(n, StringType()) for n in ("product_id", "product_name", "category")]
+    + [StructField("base_unit_price", DoubleType())]
+)
+PROMOTIONS_SCHEMA = StructType(
+    [StructField(n, StringType()) for n in ("promotion_id", "product_id", "promotion_name", "start_date", "end_date")]
+    + [StructField("discount_rate", DoubleType())]
+)

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pyspark.sql.types import StringType, StructField, StructType
+
 from tillsight.schemas import EVENT_FIELDS, RAW_FIELDS_SCHEMA
 
 _FIELD_COUNT = len(EVENT_FIELDS)
@@ -82,3 +84,39 @@ def read_header_csv(spark: SparkSession, path: str, infer_types: bool = False) -
     if infer_types:
         reader = reader.option("inferSchema", "true")
     return reader.csv(path)
+
+
+def read_typed_csv(spark: SparkSession, path: str, schema: StructType, drop_header_rows: bool = True) -> DataFrame:
+    """Landed files split positionally and typed by ``schema``.
+
+    A value that does not convert becomes null and the row stays; with
+    ``drop_header_rows``, rows whose first field is null or repeats the first
+    column's name are dropped, which removes headers anywhere in a file.
+    """
+    names = [f.name for f in schema.fields]
+    raw = (
+        spark.read.schema(StructType([StructField(n, StringType()) for n in names]))
+        .option("quote", "")
+        .option("header", "false")
+        .csv(path)
+    )
+    if drop_header_rows:
+        first = F.regexp_replace(F.col(f"`{names[0]}`"), "\\A\ufeff", "")
+        raw = raw.where(F.col(f"`{names[0]}`").isNotNull() & (first != F.lit(names[0])))
+    return raw.select(*[F.col(f"`{f.name}`").try_cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+def read_reference_csvs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The store, product and promotion lists from ``stores.csv``, ``products.csv`` and ``promotions.csv``.
+
+    Split positionally with declared types; header rows (and rows with a null
+    key) are dropped by value, and prices and rates become doubles.
+    """
+    from tillsight.schemas import PRODUCTS_SCHEMA, PROMOTIONS_SCHEMA, STORES_SCHEMA
+
+    base = folder.rstrip("/")
+    return (
+        read_typed_csv(spark, f"{base}/stores.csv", STORES_SCHEMA),
+        read_typed_csv(spark, f"{base}/products.csv", PRODUCTS_SCHEMA),
+        read_typed_csv(spark, f"{base}/promotions.csv", PROMOTIONS_SCHEMA),
+    )

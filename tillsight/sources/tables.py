@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillsight.schemas import RAW_EVENTS_SCHEMA
+from tillsight.schemas import PRODUCTS_SCHEMA, PROMOTIONS_SCHEMA, RAW_EVENTS_SCHEMA, STORES_SCHEMA
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -12,15 +12,16 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def spread_narrow_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer splits than the session has cores.
+    """Spread a scan of fewer files than the session has cores.
 
-    A feed landed as a few large files with a single row group each is read by
-    a few tasks only; the validation rules are CPU-bound, so such a scan is
-    redistributed round-robin. A scan of many files is left untouched, so on a
-    large landing zone this adds no shuffle.
+    A feed landed as a few files is read by a few tasks only (a file with one
+    row group cannot be split), and the validation rules are CPU-bound, so
+    such a scan is redistributed round-robin. A scan of many files is left
+    untouched, so on a large landing zone this adds no shuffle. Counting the
+    files only lists them; nothing is read.
     """
     target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    if len(df.inputFiles()) < target:
         return df.repartition(target)
     return df
 
@@ -41,9 +42,8 @@ def read_retail_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_reference_lists(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The store, product and promotion lists."""
-    return (
-        read_table(spark, data_dir, "stores"),
-        read_table(spark, data_dir, "products"),
-        read_table(spark, data_dir, "promotions"),
+    """The store, product and promotion lists, with their declared schemas."""
+    return tuple(
+        spark.read.schema(schema).parquet(table_path(data_dir, name))
+        for name, schema in (("stores", STORES_SCHEMA), ("products", PRODUCTS_SCHEMA), ("promotions", PROMOTIONS_SCHEMA))
     )
