@@ -1,10 +1,9 @@
 """Distribution statistics of transaction values, as distributed aggregates.
 
-Quartiles are exact: Spark's ``percentile`` interpolates linearly at position
-``q * (n - 1)`` and aggregates partially as value-to-count maps, so its memory
-grows with the number of distinct values (cents in a bounded range), not with
-rows. ``approx_value_quantiles`` is the bounded-memory alternative for inputs
-with very many distinct values. Fences and histogram edges are single-row
+Quartiles are exact, interpolated linearly at position ``q * (n - 1)``, and
+computed by ``exact_quantiles`` with bounded state per task rather than by
+gathering all distinct values in one place. ``approx_value_quantiles`` is the
+one-pass alternative with a stated rank error. Fences and histogram edges are single-row
 aggregates broadcast back to the rows; that broadcast has a proven size.
 """
 
@@ -15,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tillsight.functions.numeric import is_finite_number
 from tillsight.functions.text import unicode_trim
+from tillsight.operators.quantiles import exact_quantiles
 from tillsight.schemas import EXTRACT_COLUMNS
 
 MEASURES = ["transaction_value", "total_quantity", "distinct_products"]
@@ -55,62 +55,69 @@ def coerce_numeric(extract: DataFrame, columns: list[str] = MEASURES) -> DataFra
     return agg.select(F.inline(F.array(*entries)))
 
 
-def _stats(col: Column, prefix: str) -> list[Column]:
+def _moments(col: Column, prefix: str) -> list[Column]:
     return [
         F.count(col).alias(f"{prefix}count"),
         F.avg(col).alias(f"{prefix}mean"),
         F.stddev_samp(col).alias(f"{prefix}std"),
-        F.min(col).alias(f"{prefix}min"),
-        F.percentile(col, QUARTILES).alias(f"{prefix}q"),
-        F.max(col).alias(f"{prefix}max"),
+        F.min(col).cast("double").alias(f"{prefix}min"),
+        F.max(col).cast("double").alias(f"{prefix}max"),
     ]
 
 
+def _quartiles(df: DataFrame, column: str, prefix: str) -> DataFrame:
+    q = exact_quantiles(df, column, QUARTILES)
+    return q.select(F.col("q0").alias(f"{prefix}p25"), F.col("q1").alias(f"{prefix}p50"), F.col("q2").alias(f"{prefix}p75"))
+
+
 def describe_numeric(extract: DataFrame, columns: list[str] = MEASURES) -> DataFrame:
     """Per measure: count, mean, sample std, min, exact quartiles, max."""
     coerced = coerce_measures(extract, columns)
-    aggs = []
+    moments = []
     for i, c in enumerate(columns):
-        aggs += _stats(F.col(c), f"_{i}_")
-    agg = coerced.agg(*aggs)
+        moments += _moments(F.col(c), f"_{i}_")
+    row = coerced.agg(*moments)
+    # Every side is a single row.
+    for i, c in enumerate(columns):
+        row = row.crossJoin(_quartiles(coerced, c, f"_{i}_"))
     entries = [
         F.struct(
             F.lit(c).alias("column"),
             F.col(f"_{i}_count").alias("count"),
             F.col(f"_{i}_mean").alias("mean"),
             F.col(f"_{i}_std").alias("std"),
-            F.col(f"_{i}_min").cast("double").alias("min"),
-            F.col(f"_{i}_q").getItem(0).alias("p25"),
-            F.col(f"_{i}_q").getItem(1).alias("p50"),
-            F.col(f"_{i}_q").getItem(2).alias("p75"),
-            F.col(f"_{i}_max").cast("double").alias("max"),
+            F.col(f"_{i}_min").alias("min"),
+            F.col(f"_{i}_p25").alias("p25"),
+            F.col(f"_{i}_p50").alias("p50"),
+            F.col(f"_{i}_p75").alias("p75"),
+            F.col(f"_{i}_max").alias("max"),
         )
         for i, c in enumerate(columns)
     ]
-    return agg.select(F.inline(F.array(*entries)))
+    return row.select(F.inline(F.array(*entries)))
 
 
 def value_summary(extract: DataFrame, column: str = "transaction_value") -> DataFrame:
     """One row: count, mean, median, sample std, range, quartiles and IQR."""
     v = coerce_measures(extract, [column]).select(F.col(column).alias("v"))
-    agg = v.agg(*_stats(F.col("v"), "_"))
-    q = F.col("_q")
-    return agg.select(
+    # Both sides are single rows.
+    row = v.agg(*_moments(F.col("v"), "_")).crossJoin(_quartiles(v, "v", "_"))
+    return row.select(
         F.col("_count").alias("count"),
         F.col("_mean").alias("mean"),
-        q.getItem(1).alias("median"),
+        F.col("_p50").alias("median"),
         F.col("_std").alias("standard_deviation"),
         F.col("_min").alias("minimum"),
         F.col("_max").alias("maximum"),
-        q.getItem(0).alias("q1"),
-        q.getItem(2).alias("q3"),
-        (q.getItem(2) - q.getItem(0)).alias("iqr"),
+        F.col("_p25").alias("q1"),
+        F.col("_p75").alias("q3"),
+        (F.col("_p75") - F.col("_p25")).alias("iqr"),
     )
 
 
 def _fences(values: DataFrame, k: float) -> DataFrame:
-    q = values.agg(F.percentile("v", [0.25, 0.75]).alias("_q"))
-    q1, q3 = F.col("_q").getItem(0), F.col("_q").getItem(1)
+    q = exact_quantiles(values, "v", [0.25, 0.75])
+    q1, q3 = F.col("q0"), F.col("q1")
     return q.select(
         q1.alias("q1"),
         q3.alias("q3"),

@@ -34,7 +34,7 @@ from tillsight.sources import lines as line_sources
 from tillsight.sources.delimited import write_header_csv
 from tillsight.sources.lines import read_header_csv
 from tillsight.streaming import keyed_stream
-from tillsight.sources.tables import read_feed, read_reference_lists, read_retail_events, read_table
+from tillsight.sources.tables import read_feed, read_reference_lists, read_retail_events
 
 
 # Inputs -------------------------------------------------------------------
