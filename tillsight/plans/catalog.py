@@ -31,7 +31,7 @@ from tillsight.operators.cleaning import clean_events as _clean, transform_event
 from tillsight.plans import etl, reporting
 from tillsight.sources.workspace import new_run_dir
 from tillsight.sources import lines as line_sources
-from tillsight.sources.delimited import write_header_csv
+from tillsight.sources.delimited import write_delimited, write_header_csv
 from tillsight.sources.lines import read_header_csv
 from tillsight.streaming import keyed_stream
 from tillsight.sources.tables import read_feed, read_reference_lists, read_retail_events
@@ -85,6 +85,12 @@ def _extract_read_back(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_header_csv(spark, path)
 
 
+def _written(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
+    """Write ``df`` as headerless delimited text to a fresh run folder, then return it."""
+    write_delimited(df, new_run_dir(spark, name))
+    return df
+
+
 # Batch pipeline -----------------------------------------------------------
 
 
@@ -103,20 +109,20 @@ def read_quoted_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _clean(_raw(spark, data_dir))
+    return _written(spark, "clean_events", _clean(_raw(spark, data_dir)))
 
 
 def clean_event_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _clean(read_event_lines(spark, data_dir))
+    return _written(spark, "clean_event_lines", _clean(read_event_lines(spark, data_dir)))
 
 
 def transform_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _transformed(spark, data_dir)
+    return _written(spark, "transform_events", _transformed(spark, data_dir))
 
 
 def enrich_events(spark: SparkSession, data_dir: str) -> DataFrame:
     stores, products, promotions = _lists(spark, data_dir)
-    return enrich.enrich_events(_transformed(spark, data_dir), stores, products, promotions)
+    return _written(spark, "enrich_events", enrich.enrich_events(_transformed(spark, data_dir), stores, products, promotions))
 
 
 def promotion_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,39 +142,39 @@ def preview_events(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
 
 
 def store_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pipeline_aggregates.store_sales(_transformed(spark, data_dir))
+    return _written(spark, "store_sales", pipeline_aggregates.store_sales(_transformed(spark, data_dir)))
 
 
 def product_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pipeline_aggregates.product_sales(_transformed(spark, data_dir))
+    return _written(spark, "product_sales", pipeline_aggregates.product_sales(_transformed(spark, data_dir)))
 
 
 def category_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pipeline_aggregates.category_sales(_transformed(spark, data_dir))
+    return _written(spark, "category_sales", pipeline_aggregates.category_sales(_transformed(spark, data_dir)))
 
 
 def promotion_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pipeline_aggregates.promotion_analysis(_transformed(spark, data_dir))
+    return _written(spark, "promotion_analysis", pipeline_aggregates.promotion_analysis(_transformed(spark, data_dir)))
 
 
 def top_stores(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    return rankings.top_stores(store_sales(spark, data_dir), k)
+    return _written(spark, "top_stores", rankings.top_stores(pipeline_aggregates.store_sales(_transformed(spark, data_dir)), k))
 
 
 def top_products(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    return rankings.top_products(product_sales(spark, data_dir), k)
+    return _written(spark, "top_products", rankings.top_products(pipeline_aggregates.product_sales(_transformed(spark, data_dir)), k))
 
 
 def bottom_products(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    return rankings.bottom_products(product_sales(spark, data_dir), k)
+    return _written(spark, "bottom_products", rankings.bottom_products(pipeline_aggregates.product_sales(_transformed(spark, data_dir)), k))
 
 
 def highest_discounts(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    return rankings.highest_discounts(_transformed(spark, data_dir), k)
+    return _written(spark, "highest_discounts", rankings.highest_discounts(_transformed(spark, data_dir), k))
 
 
 def top_categories(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    return rankings.top_categories(category_sales(spark, data_dir), k)
+    return _written(spark, "top_categories", rankings.top_categories(pipeline_aggregates.category_sales(_transformed(spark, data_dir)), k))
 
 
 # Keyed table --------------------------------------------------------------
@@ -177,9 +183,10 @@ def top_categories(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame
 def load_keyed_events(spark: SparkSession, data_dir: str) -> DataFrame:
     stores, products, _ = _lists(spark, data_dir)
     run = new_run_dir(spark, "keyed_load")
-    table, _ = keyed.load_keyed_events(
+    table, summary = keyed.load_keyed_events(
         _raw(spark, data_dir), stores, products, f"{run}/table", f"{run}/rejects"
     )
+    summary.write.mode("errorifexists").parquet(f"{run}/summary")
     return table
 
 
@@ -310,8 +317,18 @@ def quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The audit; writes the rejected rows as CSV with a header and the processed and rejected totals."""
     stores, products, _ = _lists(spark, data_dir)
-    return validation.rejected_records(_raw(spark, data_dir), stores, products)
+    raw = _raw(spark, data_dir)
+    rejected = validation.rejected_records(raw, stores, products)
+    run = new_run_dir(spark, "rejected_records")
+    write_header_csv(rejected, f"{run}/rejected")
+    totals = spark.read.option("header", "true").option("escape", '"').csv(f"{run}/rejected").agg(
+        F.count(F.lit(1)).alias("rejected")
+    )
+    # Both sides are single rows.
+    raw.agg(F.count(F.lit(1)).alias("processed")).crossJoin(totals).write.mode("errorifexists").parquet(f"{run}/totals")
+    return rejected
 
 
 def unknown_references(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ users get the views ``retail_events_flat`` (flat strings),
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 
@@ -84,11 +85,14 @@ def report_tables(keyed_table: DataFrame, transactions: DataFrame) -> dict[str,
 
 
 def report_refresh(
-    events: DataFrame, stores: DataFrame, products: DataFrame, run_dir: str
+    events: DataFrame, stores: DataFrame, products: DataFrame, run_dir: str, concurrent_reports: int = 4
 ) -> tuple[dict[str, DataFrame], DataFrame]:
     """Load, register the views and run every report.
 
-    Returns (reports by name, a (report, row_count) table of the run).
+    The reports are small independent jobs over the two materialised tables,
+    so up to ``concurrent_reports`` of them are submitted at once and the
+    scheduler overlaps their stages. Returns (reports by name, a
+    (report, row_count) table of the run).
     """
     spark = events.sparkSession
     table, summary = keyed.load_keyed_events(events, stores, products, f"{run_dir}/keyed", f"{run_dir}/rejects")
@@ -98,5 +102,7 @@ def report_refresh(
     transactions.createOrReplaceTempView(views.TRANSACTION_VIEW)
     reports = report_tables(table, transactions)
     reports["load_summary"] = summary
-    counts = [(name, df.count()) for name, df in reports.items()]
+    with ThreadPoolExecutor(max_workers=max(1, concurrent_reports)) as pool:
+        sizes = pool.map(lambda item: (item[0], item[1].count()), reports.items())
+        counts = list(sizes)
     return reports, spark.createDataFrame(counts, "report string, row_count bigint")
