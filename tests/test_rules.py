@@ -41,7 +41,7 @@ def _reasons(spark, **changes):
         ({"discount_amount": "-1"}, False, "Discount amount cannot be negative"),
         ({"discount_amount": "x"}, False, "Invalid discount amount"),
         ({"final_price": "-0.01"}, False, "Final price cannot be negative"),
-        ({"store_id": "ST-XXX-999"}, False, "Unknown store"),
+        ({"store_id": "ST-QQQ-999"}, False, "Unknown store"),
         ({"store_id": " ST-BRA-001\t"}, True, ""),
         ({"store_id": "st-bra-001"}, False, "Unknown store"),
         ({"store_id": ""}, False, "Missing required field: store_id"),

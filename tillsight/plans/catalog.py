@@ -56,6 +56,7 @@ def _transformed(spark: SparkSession, data_dir: str) -> DataFrame:
 _STORE_REPORT = ["store_id", "store_city", "store_region", "quantity", "final_price"]
 _COUNT_REPORT = ["transaction_id", "store_id", "product_id"]
 _CATEGORY_REPORT = ["category", "promotion_flag", "quantity", "discount_amount", "final_price"]
+_PRODUCT_REPORT = ["product_id", "product_name", "category", "quantity", "final_price"]
 _TRANSACTION_REPORT = [
     "transaction_id", "store_id", "store_city", "province", "store_region", "payment_type", "loyalty_flag",
     "event_timestamp", "product_id", "quantity", "final_price",
@@ -95,42 +96,52 @@ def _written(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
 
 
 def etl_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole batch pipeline into a fresh folder; row count of every stage output and of the raw feed."""
     stores, products, promotions = _lists(spark, data_dir)
     counts, _ = etl.etl_run(_raw(spark, data_dir), stores, products, promotions, new_run_dir(spark, "etl_run"))
     return counts
 
 
 def read_event_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw CSV lines split on every comma into the 18 event fields; headers and blank lines dropped."""
     return line_sources.read_event_lines(read_feed(spark, data_dir, "event_lines"))
 
 
 def read_quoted_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw CSV lines split quote-aware, so quoted commas stay inside a field."""
     return line_sources.read_quoted_lines(read_feed(spark, data_dir, "event_lines"))
 
 
 def clean_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw event lines passing the pipeline's shape and value filters, trimmed and typed; written as text."""
     return _written(spark, "clean_events", _clean(_raw(spark, data_dir)))
 
 
 def clean_event_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The CSV-line feed split plainly and cleaned with the pipeline's filters; written as text."""
     return _written(spark, "clean_event_lines", _clean(read_event_lines(spark, data_dir)))
 
 
 def transform_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean lines with calendar, net sales, discount percentage and promotion status; written as text."""
     return _written(spark, "transform_events", _transformed(spark, data_dir))
 
 
 def enrich_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transformed lines with store, catalogue and promotion attributes by left joins; written as text."""
     stores, products, promotions = _lists(spark, data_dir)
-    return _written(spark, "enrich_events", enrich.enrich_events(_transformed(spark, data_dir), stores, products, promotions))
+    enriched = enrich.enrich_events(_transformed(spark, data_dir), stores, products, promotions)
+    return _written(spark, "enrich_events", enriched)
 
 
 def promotion_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per promotion ID on either side: lines using it and list rows defining it."""
     _, _, promotions = _lists(spark, data_dir)
     return enrich.promotion_coverage(_transformed(spark, data_dir), promotions)
 
 
 def export_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the six processed datasets to a fresh folder and reconcile row counts."""
     stores, products, promotions = _lists(spark, data_dir)
     outputs = etl.pipeline_outputs(_raw(spark, data_dir), stores, products, promotions)
     datasets = etl.export_inputs(outputs, stores, products, promotions)
@@ -138,43 +149,57 @@ def export_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def preview_events(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """A few transformed lines for inspection."""
     return _transformed(spark, data_dir).limit(n)
 
 
 def store_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Net sales, baskets and units per store and city spelling; written as text."""
     return _written(spark, "store_sales", pipeline_aggregates.store_sales(_transformed(spark, data_dir)))
 
 
 def product_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units, net revenue and price spread per product as written on the lines; written as text."""
     return _written(spark, "product_sales", pipeline_aggregates.product_sales(_transformed(spark, data_dir)))
 
 
 def category_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Net sales, units and discount levels per category spelling; written as text."""
     return _written(spark, "category_sales", pipeline_aggregates.category_sales(_transformed(spark, data_dir)))
 
 
 def promotion_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Promotional against regular lines: net sales, units, price, discount, lines; written as text."""
     return _written(spark, "promotion_analysis", pipeline_aggregates.promotion_analysis(_transformed(spark, data_dir)))
 
 
 def top_stores(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    return _written(spark, "top_stores", rankings.top_stores(pipeline_aggregates.store_sales(_transformed(spark, data_dir)), k))
+    """The k stores with the highest net sales; written as text."""
+    totals = pipeline_aggregates.store_sales(_transformed(spark, data_dir))
+    return _written(spark, "top_stores", rankings.top_stores(totals, k))
 
 
 def top_products(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    return _written(spark, "top_products", rankings.top_products(pipeline_aggregates.product_sales(_transformed(spark, data_dir)), k))
+    """The k products with the highest net revenue; written as text."""
+    totals = pipeline_aggregates.product_sales(_transformed(spark, data_dir))
+    return _written(spark, "top_products", rankings.top_products(totals, k))
 
 
 def bottom_products(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    return _written(spark, "bottom_products", rankings.bottom_products(pipeline_aggregates.product_sales(_transformed(spark, data_dir)), k))
+    """The k sold products with the lowest net revenue; written as text."""
+    totals = pipeline_aggregates.product_sales(_transformed(spark, data_dir))
+    return _written(spark, "bottom_products", rankings.bottom_products(totals, k))
 
 
 def highest_discounts(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The k lines with the largest discounts; written as text."""
     return _written(spark, "highest_discounts", rankings.highest_discounts(_transformed(spark, data_dir), k))
 
 
 def top_categories(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    return _written(spark, "top_categories", rankings.top_categories(pipeline_aggregates.category_sales(_transformed(spark, data_dir)), k))
+    """The k categories with the highest net sales; written as text."""
+    totals = pipeline_aggregates.category_sales(_transformed(spark, data_dir))
+    return _written(spark, "top_categories", rankings.top_categories(totals, k))
 
 
 # Keyed table --------------------------------------------------------------
@@ -191,11 +216,13 @@ def load_keyed_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of one keyed load: processed, inserted, rejected and unexpected failures."""
     stores, products, _ = _lists(spark, data_dir)
     return keyed.load_summary(validation.validate_for_ingest(_raw(spark, data_dir), stores, products))
 
 
 def apply_event_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keyed table after the latest valid change per key; written to a fresh folder with the ignored changes."""
     stores, products, _ = _lists(spark, data_dir)
     base = _keyed(spark, data_dir)
     feed = read_feed(spark, data_dir, "event_changes")
@@ -214,16 +241,19 @@ def report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def typed_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed view of the keyed events, registered for SQL users."""
     typed = _typed(spark, data_dir)
     typed.createOrReplaceTempView(views.TYPED_VIEW)
     return typed
 
 
 def keyed_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of row keys in the keyed table."""
     return keyed.keyed_count(_keyed(spark, data_dir, []))
 
 
 def keyed_scan(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
+    """The first n keyed rows in key order."""
     return keyed.keyed_scan(_keyed(spark, data_dir), n)
 
 
@@ -250,22 +280,26 @@ def _stored_keyed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keyed_get(spark: SparkSession, data_dir: str, key: str | None = None) -> DataFrame:
+    """One keyed row by exact key (by default the greatest key, as a sample lookup)."""
     table = _stored_keyed(spark, data_dir)
     return keyed.keyed_get(table, key if key is not None else (_sample_key(table, "row_key") or ""))
 
 
 def store_prefix_scan(spark: SparkSession, data_dir: str, store: str | None = None, n: int = 5) -> DataFrame:
+    """A store's n newest events by key prefix (by default the store of the greatest key)."""
     table = _stored_keyed(spark, data_dir)
     return keyed.store_prefix_scan(table, store if store is not None else (_sample_key(table, "store_id") or ""), n)
 
 
 def transaction_lookup(spark: SparkSession, data_dir: str, transaction_id: str | None = None) -> DataFrame:
+    """All lines of one transaction in key order (by default that of the greatest key)."""
     table = _stored_keyed(spark, data_dir)
     tid = transaction_id if transaction_id is not None else (_sample_key(table, "transaction_id") or "")
     return keyed.transaction_lookup(table, tid)
 
 
 def product_lookup(spark: SparkSession, data_dir: str, product_id: str | None = None, n: int = 5) -> DataFrame:
+    """The first n events of one product in key order (by default that of the greatest key)."""
     table = _stored_keyed(spark, data_dir)
     pid = product_id if product_id is not None else (_sample_key(table, "product_id") or "")
     return keyed.product_lookup(table, pid, n)
@@ -299,19 +333,23 @@ def revenue_by_store_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-row profile of the feed and reference lists: sizes, distinct IDs, time range."""
     stores, products, promotions = _lists(spark, data_dir)
     return quality.source_profile(_raw(spark, data_dir), stores, products, promotions)
 
 
 def distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct category and store region values present in the feed."""
     return quality.distinct_values(_raw(spark, data_dir))
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Type, present and missing counts of every feed column."""
     return quality.column_profile(_raw(spark, data_dir))
 
 
 def quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nine data-quality counters over the feed."""
     stores, products, _ = _lists(spark, data_dir)
     return quality.quality_summary(_raw(spark, data_dir), stores, products)
 
@@ -332,20 +370,24 @@ def rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unknown_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store and product IDs unknown to the reference lists, with their line counts."""
     stores, products, _ = _lists(spark, data_dir)
     return quality.unknown_references(_raw(spark, data_dir), stores, products)
 
 
 def duplicate_event_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Event IDs on more than one line, with line and file counts."""
     return quality.duplicate_event_ids(_raw(spark, data_dir))
 
 
 def rejection_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines failing each ingest rule, with their share of the feed."""
     stores, products, _ = _lists(spark, data_dir)
     return quality.rejection_reason_counts(_raw(spark, data_dir), stores, products)
 
 
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per store and delivery day: lines landed, lines two or more days late, largest delay."""
     return arrivals.late_arrivals(_raw(spark, data_dir))
 
 
@@ -353,39 +395,51 @@ def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dataset_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact counts of keyed lines, transactions, stores and products."""
     return keyed_reports.dataset_counts(_keyed(spark, data_dir, _COUNT_REPORT))
 
 
 def approx_dataset_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keyed line count with HyperLogLog estimates of distinct transactions, stores and products."""
     return keyed_reports.approx_dataset_counts(_keyed(spark, data_dir, _COUNT_REPORT))
 
 
 def revenue_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue, lines, units and average line value per store over the keyed events."""
     return keyed_reports.revenue_by_store(_keyed(spark, data_dir, _STORE_REPORT))
 
 
 def revenue_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue, lines, units and average line value per category over the keyed events."""
     return keyed_reports.revenue_by_category(_keyed(spark, data_dir, ["category", "quantity", "final_price"]))
 
 
 def revenue_by_payment_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    return keyed_reports.revenue_by_payment_type(_keyed(spark, data_dir, ["payment_type", "transaction_id", "quantity", "final_price"]))
+    """Revenue, lines, baskets and units per payment type over the keyed events."""
+    table = _keyed(spark, data_dir, ["payment_type", "transaction_id", "quantity", "final_price"])
+    return keyed_reports.revenue_by_payment_type(table)
 
 
 def revenue_by_loyalty(spark: SparkSession, data_dir: str) -> DataFrame:
-    return keyed_reports.revenue_by_loyalty(_keyed(spark, data_dir, ["loyalty_flag", "transaction_id", "quantity", "final_price"]))
+    """Revenue, lines, baskets and units per loyalty flag over the keyed events."""
+    table = _keyed(spark, data_dir, ["loyalty_flag", "transaction_id", "quantity", "final_price"])
+    return keyed_reports.revenue_by_loyalty(table)
 
 
 def promotion_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    return keyed_reports.promotion_impact(_keyed(spark, data_dir, ["promotion_flag", "transaction_id", "quantity", "discount_amount", "final_price"]))
+    """Revenue, discount, lines and baskets per promotion flag over the keyed events."""
+    table = _keyed(spark, data_dir, ["promotion_flag", "transaction_id", "quantity", "discount_amount", "final_price"])
+    return keyed_reports.promotion_impact(table)
 
 
 def top_products_by_revenue(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    return keyed_reports.top_products_by_revenue(_keyed(spark, data_dir, ["product_id", "product_name", "category", "quantity", "final_price"]), k)
+    """The k products with the highest revenue over the keyed events."""
+    return keyed_reports.top_products_by_revenue(_keyed(spark, data_dir, _PRODUCT_REPORT), k)
 
 
 def top_products_by_quantity(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    return keyed_reports.top_products_by_quantity(_keyed(spark, data_dir, ["product_id", "product_name", "category", "quantity", "final_price"]), k)
+    """The k products with the most units over the keyed events."""
+    return keyed_reports.top_products_by_quantity(_keyed(spark, data_dir, _PRODUCT_REPORT), k)
 
 
 # Reports over the typed view and the transaction roll-up ------------------
@@ -398,91 +452,113 @@ def transaction_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def transaction_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-row overview of all transactions."""
     return transaction_reports.transaction_overview(_txn(spark, data_dir))
 
 
 def transactions_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per store: baskets, revenue, average basket value, units and products per basket."""
     return transaction_reports.transactions_by_store(_txn(spark, data_dir))
 
 
 def regional_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per region: stores, baskets, units, revenue, average basket value, revenue per store."""
     return transaction_reports.regional_performance(_txn(spark, data_dir))
 
 
 def hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Baskets, units and revenue by hour of day."""
     return transaction_reports.hourly_activity(_txn(spark, data_dir))
 
 
 def weekday_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Baskets, units and revenue by weekday, Monday first."""
     return transaction_reports.weekday_activity(_txn(spark, data_dir))
 
 
 def busiest_weekdays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekdays ranked by number of baskets."""
     return transaction_reports.busiest_weekdays(_txn(spark, data_dir))
 
 
 def busiest_hours(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """The k hours with the most baskets."""
     return transaction_reports.busiest_hours(_txn(spark, data_dir), k)
 
 
 def top_transactions(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The k highest-value baskets."""
     return transaction_reports.top_transactions(_txn(spark, data_dir), k)
 
 
 def transaction_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hour, weekday name and number of every basket."""
     return transaction_reports.transaction_calendar(_txn(spark, data_dir))
 
 
 def sales_per_store_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per region, store count and revenue per store from rounded store figures."""
     return transaction_reports.sales_per_store_by_region(_txn(spark, data_dir))
 
 
 def view_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cross-check of the typed and transaction views."""
     typed = _typed(spark, data_dir, _TRANSACTION_REPORT + ["category"])
     return transaction_reports.view_consistency(typed, views.transaction_summary(typed))
 
 
 def regional_revenue_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Regions ranked by basket revenue."""
     return transaction_reports.regional_revenue_rank(_txn(spark, data_dir))
 
 
 def store_revenue_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stores ranked by basket revenue across the chain."""
     return transaction_reports.store_revenue_rank(_txn(spark, data_dir))
 
 
 def store_revenue_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each store's revenue against the average store."""
     return transaction_reports.store_revenue_deviation(_txn(spark, data_dir))
 
 
 def store_rank_in_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stores ranked by basket revenue within their region."""
     return transaction_reports.store_rank_in_region(_txn(spark, data_dir))
 
 
 def promotion_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per category and promotion flag: lines, units, discount, revenue, average line value."""
     return category_reports.promotion_by_category(_typed(spark, data_dir, _CATEGORY_REPORT))
 
 
 def promotion_value_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per category, promoted against regular average line value and units."""
     return category_reports.promotion_value_comparison(_typed(spark, data_dir, _CATEGORY_REPORT))
 
 
 def category_contribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per category: lines, units, revenue, average line value and share of all revenue."""
     return category_reports.category_contribution(_typed(spark, data_dir, _CATEGORY_REPORT))
 
 
 def category_revenue_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Categories ranked by revenue, with their share."""
     return category_reports.category_revenue_rank(_typed(spark, data_dir, _CATEGORY_REPORT))
 
 
 def contribution_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sum of the category revenue shares: 100.00 unless revenue is zero."""
     return category_reports.contribution_check(_typed(spark, data_dir, _CATEGORY_REPORT))
 
 
 def promotion_share_in_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Within each category, the revenue share of each promotion flag."""
     return category_reports.promotion_share_in_category(_typed(spark, data_dir, _CATEGORY_REPORT))
 
 
 def promoted_category_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Categories ranked by revenue from promoted lines only."""
     return category_reports.promoted_category_rank(_typed(spark, data_dir, _CATEGORY_REPORT))
 
 
@@ -490,6 +566,7 @@ def promoted_category_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def transaction_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The eight-column basket extract, also written as CSV with a header."""
     path = new_run_dir(spark, "transaction_extract")
     extract = _extract(spark, data_dir)
     write_header_csv(extract, path)
@@ -497,32 +574,40 @@ def transaction_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def coerce_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Present and missing counts of the extract's measures, read back from its CSV."""
     return stats.coerce_numeric(_extract_read_back(spark, data_dir))
 
 
 def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean, sample std, range and exact quartiles of the extract's measures."""
     return stats.describe_numeric(_extract(spark, data_dir))
 
 
 def value_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-row summary of basket values."""
     return stats.value_summary(_extract(spark, data_dir))
 
 
 def value_histogram(spark: SparkSession, data_dir: str, bins: int = 15) -> DataFrame:
+    """Basket values counted in equal-width right-closed ranges."""
     return stats.value_histogram(_extract(spark, data_dir), bins)
 
 
 def iqr_outliers(spark: SparkSession, data_dir: str, k: float = 1.5) -> DataFrame:
+    """Baskets outside the interquartile fences."""
     return stats.iqr_outliers(_extract(spark, data_dir), k)
 
 
 def iqr_summary(spark: SparkSession, data_dir: str, k: float = 1.5) -> DataFrame:
+    """Interquartile fences with outlier count and share."""
     return stats.iqr_summary(_extract(spark, data_dir), k)
 
 
 def top_outliers(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The k highest-value outlier baskets."""
     return stats.top_outliers(_extract(spark, data_dir), k)
 
 
 def approx_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate quartiles and median of basket values with a 1% rank error bound."""
     return stats.approx_value_quantiles(_extract(spark, data_dir))
