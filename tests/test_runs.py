@@ -195,3 +195,17 @@ def test_report_refresh_registers_views_and_runs_every_report(spark, sf0001, scr
     assert spark.sql("SELECT count(*) FROM transaction_summary").first()[0] == reports[
         "transaction_overview"
     ].first()["total_transactions"]
+
+
+def test_keyed_files_keep_key_order_when_split(spark, sf0001, scratch_dir):
+    import pyarrow.parquet as pq
+
+    table = keyed.build_keyed(read_retail_events(spark, sf0001), *read_reference_lists(spark, sf0001)[:2])
+    folder = os.path.join(scratch_dir, "split")
+    keyed.write_keyed(table, folder, partitions=3, max_rows_per_file=200)
+    names = sorted(f for f in os.listdir(folder) if f.endswith(".parquet"))
+    assert len(names) > 3
+    keys = []
+    for name in names:
+        keys += pq.read_table(os.path.join(folder, name), columns=["row_key"]).column(0).to_pylist()
+    assert keys == sorted(keys, key=lambda k: k.encode("utf-8")) and len(keys) == table.count()

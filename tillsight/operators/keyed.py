@@ -91,14 +91,24 @@ def reject_log(validated: DataFrame) -> DataFrame:
     )
 
 
-def write_keyed(keyed: DataFrame, path: str, partitions: int | None = None) -> None:
-    """Write the table range-partitioned and sorted by row_key; refuses an existing path."""
-    spark = keyed.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+def write_keyed(
+    keyed_table: DataFrame, path: str, partitions: int | None = None, max_rows_per_file: int = 10_000_000
+) -> None:
+    """Write the table range-partitioned and sorted by row_key; refuses an existing path.
+
+    Without ``partitions``, the range count follows the input: at least one
+    range per input file and never fewer than the shuffle setting, so the
+    sort work per task stays near one input file whatever the total size.
+    Files hold at most ``max_rows_per_file`` rows; a task's files keep key
+    order in their names, so reading files in name order reads keys in order.
+    """
+    spark = keyed_table.sparkSession
+    n = partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")), len(keyed_table.inputFiles()))
     (
-        keyed.repartitionByRange(n, "row_key")
+        keyed_table.repartitionByRange(n, "row_key")
         .sortWithinPartitions("row_key")
         .write.mode("errorifexists")
+        .option("maxRecordsPerFile", max_rows_per_file)
         .parquet(path)
     )
 
