@@ -12,16 +12,17 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def spread_narrow_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan of fewer files than the session has cores.
+    """Spread a scan that yields fewer input splits than the session has cores.
 
     A feed landed as a few files is read by a few tasks only (a file with one
     row group cannot be split), and the validation rules are CPU-bound, so
-    such a scan is redistributed round-robin. A scan of many files is left
-    untouched, so on a large landing zone this adds no shuffle. Counting the
-    files only lists them; nothing is read.
+    such a scan is redistributed round-robin. A scan of many files has at
+    least as many splits as files and is left untouched, so on a large
+    landing zone this adds no shuffle. Counting splits plans the scan but
+    reads nothing, and costs the same for a thousand files as for one.
     """
     target = df.sparkSession.sparkContext.defaultParallelism
-    if len(df.inputFiles()) < target:
+    if df.rdd.getNumPartitions() < target:
         return df.repartition(target)
     return df
 
