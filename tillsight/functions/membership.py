@@ -19,19 +19,20 @@ BROADCAST_ROW_LIMIT = 2_000_000
 _MEASURED: dict[tuple, bool] = {}
 
 
-def is_small(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> bool:
-    """True when ``df`` has at most ``row_limit`` rows.
+def is_small(df: DataFrame, row_limit: int | None = None) -> bool:
+    """True when ``df`` has at most ``row_limit`` rows (default ``BROADCAST_ROW_LIMIT``).
 
     Runs a small job that stops counting past the limit, once per plan and set
     of input files; meant for reference lists, never for event data.
     """
+    row_limit = BROADCAST_ROW_LIMIT if row_limit is None else row_limit
     key = (df.semanticHash(), tuple(sorted(df.inputFiles())), row_limit)
     if key not in _MEASURED:
         _MEASURED[key] = df.limit(row_limit + 1).count() <= row_limit
     return _MEASURED[key]
 
 
-def broadcast_if_small(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def broadcast_if_small(df: DataFrame, row_limit: int | None = None) -> DataFrame:
     """Mark ``df`` for broadcast when it has at most ``row_limit`` rows."""
     return F.broadcast(df) if is_small(df, row_limit) else df
 
@@ -50,6 +51,15 @@ def flag_known(df: DataFrame, key: Column, reference: DataFrame, ref_key: str, f
     if small:
         keys = F.broadcast(keys)
     probe = f"__{flag}_probe"
-    joined = df.select("*", key.alias(probe)).join(keys, F.col(probe) == F.col(marker), "left")
+    probed = df.select("*", key.alias(probe))
     kept = [F.col(f"`{c}`") for c in df.columns]
-    return joined.select(*kept, F.coalesce(F.col(flag), F.lit(False)).alias(flag))
+    if small:
+        joined = probed.join(keys, F.col(probe) == F.col(marker), "left")
+        return joined.select(*kept, F.coalesce(F.col(flag), F.lit(False)).alias(flag))
+    # Shuffle join: null keys are never known, and sending them through the
+    # join would put all of them in one partition, so they skip it.
+    present = probed.where(F.col(probe).isNotNull()).join(keys, F.col(probe) == F.col(marker), "left")
+    absent = probed.where(F.col(probe).isNull())
+    return present.select(*kept, F.coalesce(F.col(flag), F.lit(False)).alias(flag)).unionByName(
+        absent.select(*kept, F.lit(False).alias(flag))
+    )
