@@ -833,6 +833,31 @@ FROM bins ORDER BY bin
 """
 
 
+BASKET_CONSISTENCY_SQL = KEYED_CTES + """
+SELECT transaction_id, count(*) AS line_count,
+  list_sort(list_distinct(list(store_id))) AS store_ids,
+  list_sort(list_distinct(list(payment_type))) AS payment_types,
+  list_sort(list_distinct(list(loyalty_flag))) AS loyalty_flags
+FROM keyed GROUP BY transaction_id
+HAVING count(DISTINCT store_id) > 1 OR count(DISTINCT payment_type) > 1 OR count(DISTINCT loyalty_flag) > 1
+"""
+
+PROMOTION_DATE_MISMATCH_SQL = KEYED_CTES + f"""
+, promoted AS (
+  SELECT row_key, promotion_id, CAST({_time('event_timestamp')} AS DATE) AS sale_date FROM keyed WHERE promotion_id <> ''
+), judged AS (
+  SELECT l.row_key, l.promotion_id, bool_or(p.promotion_id IS NOT NULL) AS listed,
+    bool_or(coalesce(l.sale_date >= TRY_CAST(p.start_date AS DATE) AND l.sale_date <= TRY_CAST(p.end_date AS DATE),
+      false)) AS inside
+  FROM promoted l LEFT JOIN promotions p ON l.promotion_id = p.promotion_id
+  GROUP BY l.row_key, l.promotion_id
+)
+SELECT promotion_id, bool_or(listed) AS listed, count(*) AS promoted_lines,
+  count(*) FILTER (WHERE NOT inside) AS lines_outside_dates
+FROM judged GROUP BY promotion_id
+"""
+
+
 QUERY_SQL: dict[str, str] = {
     "clean_events": CLEAN_EVENTS_SQL,
     "transform_events": TRANSFORM_EVENTS_SQL,
@@ -910,4 +935,6 @@ QUERY_SQL: dict[str, str] = {
     "revenue_by_store_stream": REVENUE_BY_STORE_SQL,
     "late_arrivals": LATE_ARRIVALS_SQL,
     "value_histogram": VALUE_HISTOGRAM_SQL,
+    "basket_consistency": BASKET_CONSISTENCY_SQL,
+    "promotion_date_mismatch": PROMOTION_DATE_MISMATCH_SQL,
 }

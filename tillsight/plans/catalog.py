@@ -386,6 +386,19 @@ def rejection_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.rejection_reason_counts(_raw(spark, data_dir), stores, products)
 
 
+def basket_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keyed baskets whose lines disagree in store, payment type or loyalty flag."""
+    table = _keyed(spark, data_dir, ["transaction_id", "store_id", "payment_type", "loyalty_flag"])
+    return quality.basket_consistency(table)
+
+
+def promotion_date_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per promotion ID on keyed lines: lines, and lines sold outside the promotion's dates."""
+    _, _, promotions = _lists(spark, data_dir)
+    table = _keyed(spark, data_dir, ["promotion_id", "event_timestamp"])
+    return quality.promotion_date_mismatch(table, promotions)
+
+
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per store and delivery day: lines landed, lines two or more days late, largest delay."""
     return arrivals.late_arrivals(_raw(spark, data_dir))

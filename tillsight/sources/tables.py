@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import PySparkNotImplementedError
 from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.schemas import PRODUCTS_SCHEMA, PROMOTIONS_SCHEMA, RAW_EVENTS_SCHEMA, STORES_SCHEMA
@@ -21,8 +22,13 @@ def spread_narrow_scan(df: DataFrame) -> DataFrame:
     landing zone this adds no shuffle. Counting splits plans the scan but
     reads nothing, and costs the same for a thousand files as for one.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except (AttributeError, PySparkNotImplementedError):
+        # A remote (Spark Connect) session exposes neither; leave the scan as it is.
+        return df
+    if splits < target:
         return df.repartition(target)
     return df
 
