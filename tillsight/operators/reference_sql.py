@@ -858,6 +858,16 @@ FROM judged GROUP BY promotion_id
 """
 
 
+DAILY_STORE_REVENUE_SQL = KEYED_CTES + f"""
+SELECT store_id, sale_date, count(*) AS sales_events, count(DISTINCT transaction_id) AS total_transactions,
+  CAST(sum({_UNITS}) AS BIGINT) AS total_quantity, {money_total(_FP)} AS total_revenue,
+  {money_mean(_FP)} AS average_event_value
+FROM (SELECT *, CAST({_time('event_timestamp')} AS DATE) AS sale_date FROM keyed)
+WHERE sale_date IS NOT NULL
+GROUP BY store_id, sale_date
+"""
+
+
 QUERY_SQL: dict[str, str] = {
     "clean_events": CLEAN_EVENTS_SQL,
     "transform_events": TRANSFORM_EVENTS_SQL,
@@ -937,4 +947,5 @@ QUERY_SQL: dict[str, str] = {
     "value_histogram": VALUE_HISTOGRAM_SQL,
     "basket_consistency": BASKET_CONSISTENCY_SQL,
     "promotion_date_mismatch": PROMOTION_DATE_MISMATCH_SQL,
+    "daily_store_revenue": DAILY_STORE_REVENUE_SQL,
 }

@@ -445,6 +445,12 @@ def promotion_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return keyed_reports.promotion_impact(table)
 
 
+def daily_store_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines, baskets, units and revenue per store and sale day over the keyed events."""
+    table = _keyed(spark, data_dir, ["store_id", "event_timestamp", "transaction_id", "quantity", "final_price"])
+    return keyed_reports.daily_store_revenue(table)
+
+
 def top_products_by_revenue(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The k products with the highest revenue over the keyed events."""
     return keyed_reports.top_products_by_revenue(_keyed(spark, data_dir, _PRODUCT_REPORT), k)
