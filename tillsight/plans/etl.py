@@ -57,9 +57,8 @@ def export_datasets(datasets: dict[str, DataFrame], destination: str) -> DataFra
     spark = next(iter(datasets.values())).sparkSession
     rows = []
     for name, df in datasets.items():
-        processed = df.count()
         path = f"{destination.rstrip('/')}/{name}"
-        write_delimited(df, path)
+        processed = write_delimited(df, path)
         exported = count_written_lines(spark, path)
         rows.append((name, processed, exported, processed == exported))
     return spark.createDataFrame(rows, "dataset string, processed bigint, exported bigint, matches boolean")
@@ -92,8 +91,7 @@ def etl_run(
     counts = [("raw", raw.count())]
     for stage, df in outputs.items():
         path = f"{output_dir.rstrip('/')}/stages/{stage}"
-        write_delimited(df, path)
-        counts.append((stage, df.count()))
+        counts.append((stage, write_delimited(df, path)))
     reconciliation = export_datasets(export_inputs(outputs, stores, products, promotions), f"{output_dir.rstrip('/')}/exports")
     stage_counts = spark.createDataFrame(counts, "stage string, row_count bigint")
     return stage_counts, reconciliation

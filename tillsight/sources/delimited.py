@@ -8,7 +8,7 @@ escape or trim a value. Writers refuse to replace an existing folder.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -18,9 +18,15 @@ def delimited_line(df: DataFrame, sep: str = ",") -> DataFrame:
     return df.select(F.concat_ws(sep, *cells).alias("value"))
 
 
-def write_delimited(df: DataFrame, path: str, sep: str = ",") -> None:
-    """Write headerless delimited text; fails when ``path`` already exists."""
-    delimited_line(df, sep).write.mode("errorifexists").text(path)
+def write_delimited(df: DataFrame, path: str, sep: str = ",") -> int:
+    """Write headerless delimited text and return the number of rows written.
+
+    Fails when ``path`` already exists. The rows are counted while they are
+    written (an observed metric), so counting costs no second pass.
+    """
+    observed = Observation(f"rows written to {path}")
+    delimited_line(df.observe(observed, F.count(F.lit(1)).alias("rows")), sep).write.mode("errorifexists").text(path)
+    return int(observed.get["rows"])
 
 
 def count_written_lines(spark: SparkSession, path: str) -> int:
