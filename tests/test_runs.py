@@ -234,3 +234,11 @@ def test_shuffle_join_path_keeps_null_keys(spark, monkeypatch):
     assert "Union" in plan.optimizedPlan().toString()
     assert shuffled == broadcast and len(shuffled) == 4
     assert unknown == known and [r[-1] for r in sorted(known, key=lambda r: r[0])] == [True, True, False, False]
+
+
+def test_summary_checks_an_expected_line_count(spark):
+    stores, products, _ = lists(spark)
+    validated = validate_for_ingest(events_df(spark, [event(2), event(3, quantity="0")]), stores, products)
+    assert keyed.load_summary(validated, expected_processed=2).first()["matches_expected"] is True
+    assert keyed.load_summary(validated, expected_processed=3).first()["matches_expected"] is False
+    assert "matches_expected" not in keyed.load_summary(validated).columns

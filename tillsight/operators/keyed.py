@@ -73,15 +73,23 @@ def build_keyed(
     return latest_per_key(accepted_rows(validated), ["source_file", "line_number"], columns)
 
 
-def load_summary(validated: DataFrame) -> DataFrame:
-    """processed, inserted (accepted lines), rejected and errors (accepted without a key)."""
+def load_summary(validated: DataFrame, expected_processed: int | None = None) -> DataFrame:
+    """processed, inserted (accepted lines), rejected and errors (accepted without a key).
+
+    With ``expected_processed``, a ``matches_expected`` column tells whether
+    the load read exactly that many lines, the check a scheduled load makes
+    against the size its source announced.
+    """
     key = row_key(t("store_id"), F.col("event_time"), t("event_id"))
-    return validated.agg(
+    summary = validated.agg(
         F.count(F.lit(1)).alias("processed"),
         F.count_if(F.col("accepted")).alias("inserted"),
         F.count_if(~F.col("accepted")).alias("rejected"),
         F.count_if(F.col("accepted") & key.isNull()).alias("errors"),
     )
+    if expected_processed is None:
+        return summary
+    return summary.withColumn("matches_expected", F.col("processed") == F.lit(expected_processed))
 
 
 def reject_log(validated: DataFrame) -> DataFrame:
