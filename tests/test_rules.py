@@ -139,3 +139,18 @@ def test_transform_derived_columns(spark):
     assert out["3"]["promotion_status"] == "Non-Promotional"
     assert out["4"]["promotion_status"] is None
     assert out["5"]["promotion_status"] == "Promotional"
+
+
+def test_typed_view_keeps_wall_clock_times_in_any_session_zone(spark):
+    from tillsight.operators import views
+
+    stores, products, _ = lists(spark)
+    rows = [event(2, event_timestamp="2026-03-08 02:30:00"), event(3, event_timestamp="2026-11-01 01:30:00")]
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Toronto")
+    try:
+        typed = views.typed_events(keyed.build_keyed(events_df(spark, rows), stores, products))
+        got = sorted(str(r[0]) for r in typed.select("event_timestamp").collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert got == ["2026-03-08 02:30:00", "2026-11-01 01:30:00"]
