@@ -142,73 +142,26 @@ def rejection_reason_counts(events: DataFrame, stores: DataFrame, products: Data
     """Per ingest rejection reason: lines failing it and their share of all lines.
 
     A line failing several rules counts once under each. Shows which exporter
-    faults dominate the rejects; the reasons are those of the keyed load.
+    faults dominate the rejects; the reasons are those of the keyed load. The
+    feed is read once: lines are first counted per combination of reasons
+    (few distinct combinations), and both the per-reason counts and the total
+    come from that small table.
     """
-    from tillsight.operators.validation import validate_for_ingest, with_ingest_reasons
+    from pyspark.sql import Window
+
+    from tillsight.operators.validation import ingest_reasons, validate_for_ingest
 
     validated = validate_for_ingest(events, stores, products)
-    reasons = with_ingest_reasons(validated.where(~F.col("accepted")))
-    counts = (
-        reasons.select(F.explode(F.split(F.col("reasons"), "; ")).alias("reason"))
-        .groupBy("reason")
-        .agg(F.count(F.lit(1)).alias("line_count"))
+    reasons = F.when(~F.col("accepted"), ingest_reasons(F.col("event_time"))).otherwise(F.lit(""))
+    combos = validated.groupBy(reasons.alias("reasons")).agg(F.count(F.lit(1)).alias("lines"))
+    # One row per combination of reasons, so this unpartitioned window is small.
+    combos = combos.withColumn("_total", F.sum("lines").over(Window.partitionBy()))
+    exploded = combos.where(F.col("reasons") != "").select(
+        F.explode(F.split(F.col("reasons"), "; ")).alias("reason"), "lines", "_total"
     )
-    total = validated.agg(F.count(F.lit(1)).alias("_lines"))
-    # The total is one row, so its broadcast has a proven size.
-    return counts.crossJoin(F.broadcast(total)).select(
+    counted = exploded.groupBy("reason").agg(F.sum("lines").alias("line_count"), F.first("_total").alias("_lines"))
+    return counted.select(
         "reason",
-        "line_count",
+        F.col("line_count").cast("long").alias("line_count"),
         F.round(F.col("line_count") * 100.0 / F.col("_lines"), 2).alias("share_percent"),
     )
-
-
-def basket_consistency(keyed_table: DataFrame) -> DataFrame:
-    """Baskets whose lines disagree in store, payment type or loyalty flag.
-
-    These are the transactions that the per-transaction roll-up splits into
-    several rows. One row per such transaction ID: its line count and the
-    sorted distinct values of each attribute. The value lists hold distinct
-    values only, so they stay small however many lines a basket has.
-    """
-    grouped = keyed_table.groupBy("transaction_id").agg(
-        F.count(F.lit(1)).alias("line_count"),
-        F.array_sort(F.collect_set("store_id")).alias("store_ids"),
-        F.array_sort(F.collect_set("payment_type")).alias("payment_types"),
-        F.array_sort(F.collect_set("loyalty_flag")).alias("loyalty_flags"),
-    )
-    split = (F.size("store_ids") > 1) | (F.size("payment_types") > 1) | (F.size("loyalty_flags") > 1)
-    return grouped.where(split)
-
-
-def promotion_date_mismatch(keyed_table: DataFrame, promotions: DataFrame) -> DataFrame:
-    """Per promotion ID used on keyed lines: lines, and lines sold outside the promotion's dates.
-
-    A line counts as outside when its sale date is before ``start_date`` or
-    after ``end_date`` (both inclusive bounds, ``yyyy-MM-dd``) of every list
-    row with its promotion ID. IDs missing from the list are reported with
-    ``listed`` false and every line outside.
-    """
-    from tillsight.functions.membership import is_small
-    from tillsight.functions.timestamps import parse_event_time
-
-    lines = keyed_table.where(F.col("promotion_id") != F.lit("")).select(
-        "row_key", "promotion_id", F.to_date(parse_event_time(F.col("event_timestamp"))).alias("sale_date")
-    )
-    windows = promotions.select(
-        F.col("promotion_id").alias("_pid"),
-        F.col("start_date").try_cast("date").alias("_start"),
-        F.col("end_date").try_cast("date").alias("_end"),
-    )
-    if is_small(windows):
-        windows = F.broadcast(windows)
-    inside = (F.col("sale_date") >= F.col("_start")) & (F.col("sale_date") <= F.col("_end"))
-    judged = (
-        lines.join(windows, F.col("promotion_id") == F.col("_pid"), "left")
-        .groupBy("row_key", "promotion_id")
-        .agg(F.max(F.col("_pid").isNotNull()).alias("listed"), F.max(F.coalesce(inside, F.lit(False))).alias("inside"))
-    )
-    return judged.groupBy("promotion_id").agg(
-        F.max("listed").alias("listed"),
-        F.count(F.lit(1)).alias("promoted_lines"),
-        F.count_if(~F.col("inside")).alias("lines_outside_dates"),
-    )

@@ -16,8 +16,20 @@ from tillsight.functions.numeric import is_finite_number
 from tillsight.functions.text import unicode_trim
 from tillsight.operators.quantiles import exact_quantiles
 from tillsight.schemas import EXTRACT_COLUMNS
+from tillsight.sources.workspace import shared_dir
 
 MEASURES = ["transaction_value", "total_quantity", "distinct_products"]
+
+
+def _materialised(df: DataFrame) -> DataFrame:
+    """``df`` computed once and checkpointed in the shared folder.
+
+    The statistics read their values several times (bounds, counts, ranks,
+    fences); without this every pass would recompute the whole lineage that
+    produced the extract.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
 QUARTILES = [0.25, 0.5, 0.75]
 
 
@@ -72,7 +84,7 @@ def _quartiles(df: DataFrame, column: str, prefix: str) -> DataFrame:
 
 def describe_numeric(extract: DataFrame, columns: list[str] = MEASURES) -> DataFrame:
     """Per measure: count, mean, sample std, min, exact quartiles, max."""
-    coerced = coerce_measures(extract, columns)
+    coerced = _materialised(coerce_measures(extract, columns).select(*columns))
     moments = []
     for i, c in enumerate(columns):
         moments += _moments(F.col(c), f"_{i}_")
@@ -99,7 +111,7 @@ def describe_numeric(extract: DataFrame, columns: list[str] = MEASURES) -> DataF
 
 def value_summary(extract: DataFrame, column: str = "transaction_value") -> DataFrame:
     """One row: count, mean, median, sample std, range, quartiles and IQR."""
-    v = coerce_measures(extract, [column]).select(F.col(column).alias("v"))
+    v = _materialised(coerce_measures(extract, [column]).select(F.col(column).alias("v")))
     # Both sides are single rows.
     row = v.agg(*_moments(F.col("v"), "_")).crossJoin(_quartiles(v, "v", "_"))
     return row.select(
@@ -134,16 +146,16 @@ def _coerced_value(column: str) -> Column:
 
 def iqr_outliers(extract: DataFrame, k: float = 1.5, column: str = "transaction_value") -> DataFrame:
     """Rows strictly outside the IQR fences, all extract columns unchanged."""
-    values = extract.select(_coerced_value(column).alias("v"))
-    fences = F.broadcast(_fences(values, k).select("lower_bound", "upper_bound"))
-    flagged = extract.select("*", _coerced_value(column).alias("_v")).crossJoin(fences)
+    rows = _materialised(extract.select("*", _coerced_value(column).alias("_v")))
+    fences = F.broadcast(_fences(rows.select(F.col("_v").alias("v")), k).select("lower_bound", "upper_bound"))
+    flagged = rows.crossJoin(fences)
     out = flagged.where((F.col("_v") < F.col("lower_bound")) | (F.col("_v") > F.col("upper_bound")))
     return out.select(*extract.columns)
 
 
 def iqr_summary(extract: DataFrame, k: float = 1.5, column: str = "transaction_value") -> DataFrame:
     """Fences, outlier count and share; the share's denominator counts every row."""
-    with_v = extract.select(_coerced_value(column).alias("v"))
+    with_v = _materialised(extract.select(_coerced_value(column).alias("v")))
     fences = F.broadcast(_fences(with_v, k))
     counted = with_v.crossJoin(fences).agg(
         F.first("q1").alias("q1"),
@@ -198,7 +210,7 @@ def _edge_label(edge: Column) -> Column:
 def value_histogram(extract: DataFrame, bins: int = 15, column: str = "transaction_value") -> DataFrame:
     """Counts in ``bins`` equal-width right-closed ranges from min to max; empty bins kept."""
     spark: SparkSession = extract.sparkSession
-    v = extract.select(_coerced_value(column).alias("v")).where(F.col("v").isNotNull())
+    v = _materialised(extract.select(_coerced_value(column).alias("v")).where(F.col("v").isNotNull()))
     lo, hi = F.col("lo"), F.col("hi")
     pad = F.when(lo == 0, F.lit(0.001)).otherwise(F.abs(lo) * 0.001)
     bounds = v.agg(F.min("v").alias("lo"), F.max("v").alias("hi")).where(F.col("lo").isNotNull())
