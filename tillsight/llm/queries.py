@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillsight.llm import licenses, secrets, url_rules
+from tillsight.llm import licenses, packing, secrets, sharding, url_rules, warc
 from tillsight.sources.tables import read_table
+from tillsight.sources.workspace import new_run_dir
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,3 +23,23 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the secrets in every document."""
     return secrets.secret_report(read_table(spark, data_dir, "documents"))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pack all documents into sequences of 1,024 tokens with the corpus's own mixture of sources."""
+    return packing.piece_report(packing.pack_documents(read_table(spark, data_dir, "documents")))
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put all documents into 40 shards of nearly equal bytes."""
+    placed = sharding.assign_shards(read_table(spark, data_dir, "documents"), shards=40)
+    return placed.select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
+
+
+def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages to WARC archives, read them back and report every payload."""
+    path = new_run_dir(spark, "archives")
+    warc.write_archives(read_table(spark, data_dir, "pages"), path)
+    return warc.page_report(warc.read_payloads(spark, path))
