@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsight.llm import licenses, packing, secrets, sharding, url_rules, warc
+from tillsight.llm import decontamination, licenses, near_duplicates, packing, secrets, sharding, toxicity, url_rules, warc
 from tillsight.sources.tables import read_table
 from tillsight.sources.workspace import new_run_dir
 
@@ -43,3 +43,18 @@ def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     path = new_run_dir(spark, "archives")
     warc.write_archives(read_table(spark, data_dir, "pages"), path)
     return warc.page_report(warc.read_payloads(spark, path))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the documents that hold questions of the benchmark, also with exchanged values."""
+    return decontamination.find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity."""
+    return toxicity.score_held_out(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that share at least 85 % of their three-word shingles."""
+    return near_duplicates.near_duplicates(read_table(spark, data_dir, "documents"), width=3, percent=85)
