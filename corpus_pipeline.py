@@ -17,7 +17,9 @@ from tillsight.sources.tables import read_table
 
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """``docs`` but for those whose doc_id is in ``rejected``; rows without doc_id stay."""
-    return docs.join(materialize(rejected.select("doc_id").distinct(), "rejected"), "doc_id", "left_anti").select(*docs.columns)
+    # The rejected grow with the corpus and are never broadcast.
+    ids = materialize(rejected.select("doc_id").distinct(), "rejected").hint("merge")
+    return docs.join(ids, "doc_id", "left_anti").select(*docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

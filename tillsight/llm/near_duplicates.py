@@ -165,7 +165,8 @@ def verified_links(cells: DataFrame, docs: DataFrame, width: int, percent: int)
             yield pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
     texts = docs.where("text is not null").select(F.col("doc_id").cast("long"), "text")
-    rows = texts.join(cells, "doc_id").select("cell", "doc_id", "text").repartition("cell").sortWithinPartitions("cell", "doc_id")
+    rows = texts.join(cells.hint("merge"), "doc_id")  # they grow with the corpus: never broadcast
+    rows = rows.select("cell", "doc_id", "text").repartition("cell").sortWithinPartitions("cell", "doc_id")
     return rows.mapInPandas(verify, "a long, b long").distinct()
 
 

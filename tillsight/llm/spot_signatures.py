@@ -41,7 +41,7 @@ def spots(text: Column) -> Column:
     skipped = f"(?: {MARK}[^ ]+)*+"
     chains = F.regexp_extract_all(marked, F.lit(f"{MARK}(?=([^ ]+{skipped} [^ {MARK}]+{skipped} [^ {MARK}]+))"), F.lit(1))
     chains = F.regexp_replace(F.array_join(chains, "\n"), f" {MARK}[^ \n]+", "")
-    found = F.split(F.when(chains == "", words).otherwise(chains), "\n")
+    found = F.split(F.coalesce(F.nullif(chains, F.lit("")), words), "\n")
     return F.sort_array(F.array_distinct(F.transform(found, lambda spot: F.hash(spot))))
 
 
