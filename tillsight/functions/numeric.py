@@ -54,6 +54,14 @@ def exact_decimal(trimmed: Column, dtype: DecimalType = WIDE_MONEY) -> Column:
     return trimmed.try_cast(dtype)
 
 
+def large_amount(trimmed: Column) -> Column:
+    """The number as a double where it is too large for exact money, else null."""
+    return F.when(exact_decimal(trimmed).isNull(), trimmed.try_cast("double"))
+
+
 def whole_part(trimmed: Column, dtype: str = "int") -> Column:
-    """Whole-number part of a numeric text (1.5 gives 1), null outside the type's range."""
-    return trimmed.try_cast(DecimalType(38, 10)).try_cast(dtype)
+    """Whole-number part of a numeric text (1.5 gives 1), null outside the type's range.
+
+    Further decimals are cut off before the conversion, which would round them up.
+    """
+    return F.regexp_replace(trimmed, r"(\.[0-9]{10})[0-9]+", "$1").try_cast(DecimalType(38, 10)).try_cast(dtype)

@@ -37,13 +37,25 @@ def half_up_ratio_decimal(numerator: Column, count: Column, scale: int = 2) -> C
     remainder = shifted % divisor
     # (shifted - remainder) / divisor is a whole number, so the decimal
     # division is exact whatever scale Spark gives it.
-    quotient = ((shifted - remainder) / divisor).cast("long")
+    quotient = ((shifted - remainder) / divisor).cast(DecimalType(22, 0))
     twice = remainder + remainder
     bump = F.when(twice >= divisor, 1).when(twice <= -divisor, -1).otherwise(0)
-    rounded = (quotient + bump).cast(DecimalType(20, 0))
+    rounded = (quotient + bump).cast(DecimalType(22, 0))
     return (rounded / power).cast(DecimalType(22, scale))
 
 
 def half_up_mean(total: Column, count: Column, scale: int = 2) -> Column:
     """Exact mean rounded half up; alias of ``half_up_ratio`` for readability."""
     return half_up_ratio(total, count, scale)
+
+
+def half_up_total(exact: Column, large: Column) -> Column:
+    """A total rounded half up, as a double: ``exact`` as a decimal and, if any, ``large`` amounts as a double."""
+    return F.when(large.isNull(), half_up(exact)).otherwise(F.coalesce(exact.cast("double"), F.lit(0.0)) + large)
+
+
+def half_up_total_mean(exact: Column, large: Column, count: Column) -> Column:
+    """The mean of amounts summed as for ``half_up_total``; exact unless the total is too large for it."""
+    fits = large.isNull() & exact.try_cast(DecimalType(30, 10)).isNotNull()
+    mean = half_up_mean(F.when(fits, exact), count)
+    return F.when(fits, mean).when(count > 0, half_up_total(exact, large) / count)

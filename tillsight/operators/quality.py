@@ -167,8 +167,11 @@ def rejection_reason_counts(events: DataFrame, stores: DataFrame, products: Data
     )
 
 
+BASKET_ATTRIBUTES = ("store_id", "store_city", "province", "store_region", "payment_type", "loyalty_flag")
+
+
 def basket_consistency(keyed_table: DataFrame) -> DataFrame:
-    """Baskets whose lines disagree in store, payment type or loyalty flag.
+    """Baskets whose lines disagree in store, its place, payment type or loyalty flag.
 
     These are the transactions that the per-transaction roll-up splits into
     several rows. One row per such transaction ID: its line count and the
@@ -180,9 +183,13 @@ def basket_consistency(keyed_table: DataFrame) -> DataFrame:
         F.array_sort(F.collect_set("store_id")).alias("store_ids"),
         F.array_sort(F.collect_set("payment_type")).alias("payment_types"),
         F.array_sort(F.collect_set("loyalty_flag")).alias("loyalty_flags"),
+        F.array_sort(F.collect_set("store_city")).alias("store_cities"),
+        F.array_sort(F.collect_set("province")).alias("provinces"),
+        F.array_sort(F.collect_set("store_region")).alias("store_regions"),
+        # A missing value splits a basket as well, and a set of single values would not show it.
+        F.size(F.collect_set(F.struct(*BASKET_ATTRIBUTES))).alias("_kinds"),
     )
-    split = (F.size("store_ids") > 1) | (F.size("payment_types") > 1) | (F.size("loyalty_flags") > 1)
-    return grouped.where(split)
+    return grouped.where("_kinds > 1").drop("_kinds")
 
 
 def promotion_date_mismatch(keyed_table: DataFrame, promotions: DataFrame) -> DataFrame:

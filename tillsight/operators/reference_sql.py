@@ -837,9 +837,13 @@ BASKET_CONSISTENCY_SQL = KEYED_CTES + """
 SELECT transaction_id, count(*) AS line_count,
   list_sort(list_distinct(list(store_id))) AS store_ids,
   list_sort(list_distinct(list(payment_type))) AS payment_types,
-  list_sort(list_distinct(list(loyalty_flag))) AS loyalty_flags
+  list_sort(list_distinct(list(loyalty_flag))) AS loyalty_flags,
+  list_sort(list_distinct(list(store_city))) AS store_cities,
+  list_sort(list_distinct(list(province))) AS provinces,
+  list_sort(list_distinct(list(store_region))) AS store_regions
 FROM keyed GROUP BY transaction_id
-HAVING count(DISTINCT store_id) > 1 OR count(DISTINCT payment_type) > 1 OR count(DISTINCT loyalty_flag) > 1
+HAVING count(DISTINCT (coalesce(store_id, '?'), coalesce(store_city, '?'), coalesce(province, '?'), coalesce(store_region, '?'),
+  coalesce(payment_type, '?'), coalesce(loyalty_flag, '?'))) > 1
 """
 
 PROMOTION_DATE_MISMATCH_SQL = KEYED_CTES + f"""
