@@ -387,8 +387,8 @@ def rejection_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def basket_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keyed baskets whose lines disagree in store, payment type or loyalty flag."""
-    table = _keyed(spark, data_dir, ["transaction_id", "store_id", "payment_type", "loyalty_flag"])
+    """Keyed baskets whose lines disagree in store, its place, payment type or loyalty flag."""
+    table = _keyed(spark, data_dir, ["transaction_id", *quality.BASKET_ATTRIBUTES])
     return quality.basket_consistency(table)
 
 
