@@ -12,6 +12,9 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: Marks the ends of a match inside a marked text, which must be free of it before.
 MARK = "\x01"
 
+#: Words that each of a Python worker's caches holds. Workers live on from stage to stage, and so do their caches.
+CACHE_ENTRIES = 100_000
+
 
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once as Parquet into the shared folder and read it back.

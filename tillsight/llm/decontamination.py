@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.llm.common import materialize
+from tillsight.llm.common import CACHE_ENTRIES, materialize
 
 NUMBER = re.compile(r"[+-]?\d[\d.,:/]*")
 QUANTITY = re.compile(r"([+-]?\d[\d.,]*)([^\W\d]{1,3}|%)")
@@ -46,7 +46,7 @@ class TemplateWords(dict):
             kind = NAME
         found = (xxhash.xxh3_64_intdigest(core.lower()), kind, chunk.rstrip("\"')*#$%&")[-1:] in ".!?:;", core) if core else None
         if len(chunk) <= 64:
-            if len(self) >= 1_000_000:
+            if len(self) >= CACHE_ENTRIES:
                 self.clear()
             self[chunk] = found
         return found

@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.llm.common import materialize
+from tillsight.llm.common import CACHE_ENTRIES, materialize
 
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 #: Minhashes in a sub-key, and the chance that a pair right at the threshold shares no table.
@@ -31,7 +31,7 @@ BLOCK = 512
 
 class WordHashes(dict):
     def __missing__(self, word: bytes) -> int:
-        if len(self) >= 1_000_000:
+        if len(self) >= CACHE_ENTRIES:
             self.clear()
         found = self[word] = xxhash.xxh3_64_intdigest(word)
         return found

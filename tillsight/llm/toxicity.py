@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.llm.common import materialize
+from tillsight.llm.common import CACHE_ENTRIES, materialize
 
 #: Terms of one line can stand for each other in a sentence.
 IDENTITY_TERMS = tuple(
@@ -45,7 +45,7 @@ SWAPS = {term: terms[(i + 1) % len(terms)] for terms in IDENTITY_TERMS for i, te
 WORD = re.compile(r"[^\W\d_]+")
 
 
-@functools.lru_cache(200_000)
+@functools.lru_cache(CACHE_ENTRIES)
 def features_of(word: str) -> list[int]:
     """Hashes of the word and its beginnings, each with how much follows."""
     names = [word, *(f"{word[:n]}+{min(len(word) - n, 9) // 3}" for n in range(3, min(9, len(word))))]
@@ -139,7 +139,7 @@ class WordWeights(dict):
     def __missing__(self, chunk: str) -> float:
         total = sum(self.weights.get(f, 0.0) for word in WORD.findall(chunk) for f in features_of(word))
         if len(chunk) <= 64:
-            if len(self) >= 1_000_000:
+            if len(self) >= 4 * CACHE_ENTRIES:  # gone with its task
                 self.clear()
             self[chunk] = total
         return total
