@@ -11,6 +11,12 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.fixture(autouse=True)
+def results_not_stored(monkeypatch):
+    """Show how results are computed, not the scan of a stored one."""
+    monkeypatch.setattr(catalog, "store_once", lambda df, name: df)
+
+
 @pytest.mark.parametrize(
     "name",
     [

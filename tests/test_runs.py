@@ -211,8 +211,8 @@ def test_keyed_files_keep_key_order_when_split(spark, sf0001, scratch_dir):
     assert keys == sorted(keys, key=lambda k: k.encode("utf-8")) and len(keys) == table.count()
 
 
-def test_shuffle_join_path_keeps_null_keys(spark, monkeypatch):
-    """With the broadcast limit at zero rows, the shuffle path gives the same rows."""
+@pytest.mark.parametrize("threshold", ["10MB", "-1"])
+def test_list_joins_keep_null_keys_with_and_without_broadcast(spark, threshold):
     from tillsight.functions import membership
     from tillsight.operators import enrich
 
@@ -220,20 +220,16 @@ def test_shuffle_join_path_keeps_null_keys(spark, monkeypatch):
     rows = [event(2, promotion_id="PR0001"), event(3, promotion_id=None), event(4, store_id=None),
             event(5, store_id="ST-NOPE-1")]
     df = events_df(spark, rows).select("event_id", "store_id", "product_id", "promotion_id")
-    broadcast = sorted(map(tuple, enrich.join_promotions(enrich.join_stores(df, stores), promotions).collect()),
-                       key=str)
-    known = sorted(map(tuple, membership.flag_known(df, F.col("store_id"), stores, "store_id", "k").collect()), key=str)
-    monkeypatch.setattr(membership, "BROADCAST_ROW_LIMIT", 0)
-    monkeypatch.setattr(membership, "_MEASURED", {})
-    shuffled = sorted(map(tuple, enrich.join_promotions(enrich.join_stores(df, stores), promotions).collect()),
-                      key=str)
-    unknown = sorted(
-        map(tuple, membership.flag_known(df, F.col("store_id"), stores, "store_id", "k").collect()), key=str
-    )
-    plan = membership.flag_known(df, F.col("store_id"), stores, "store_id", "k")._jdf.queryExecution()
-    assert "Union" in plan.optimizedPlan().toString()
-    assert shuffled == broadcast and len(shuffled) == 4
-    assert unknown == known and [r[-1] for r in sorted(known, key=lambda r: r[0])] == [True, True, False, False]
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    try:
+        joined = enrich.join_promotions(enrich.join_stores(df, stores), promotions).orderBy("event_id").collect()
+        known = membership.flag_known(df, F.col("store_id"), stores, "store_id", "k").orderBy("event_id").collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert [r["reference_store_city"] for r in joined] == ["Brabrook", "Brabrook", None, None]
+    assert [r["promotion_name"] for r in joined] == ["Dairy days", None, None, None]
+    assert [r["k"] for r in known] == [True, True, False, False]
 
 
 def test_summary_checks_an_expected_line_count(spark):

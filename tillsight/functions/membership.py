@@ -1,41 +1,10 @@
-"""Membership of event keys in the small reference lists.
-
-The store, product and promotion lists are small, but their size is checked
-before a broadcast rather than assumed: a list above the limit is joined with
-an ordinary shuffle join instead, so a grown list degrades speed, not memory.
-"""
+"""Membership of event keys in the reference lists, as a plain join that Spark plans from actual sizes."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest reference list, in rows, that is shipped whole to every task.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-# Verdicts already measured, by (plan hash, input files, limit). Landed Parquet
-# files are immutable, so the same plan over the same files has the same size.
-_MEASURED: dict[tuple, bool] = {}
-
-
-def is_small(df: DataFrame, row_limit: int | None = None) -> bool:
-    """True when ``df`` has at most ``row_limit`` rows (default ``BROADCAST_ROW_LIMIT``).
-
-    Runs a small job that stops counting past the limit, once per plan and set
-    of input files; meant for reference lists, never for event data.
-    """
-    row_limit = BROADCAST_ROW_LIMIT if row_limit is None else row_limit
-    key = (df.semanticHash(), tuple(sorted(df.inputFiles())), row_limit)
-    if key not in _MEASURED:
-        _MEASURED[key] = df.limit(row_limit + 1).count() <= row_limit
-    return _MEASURED[key]
-
-
-def broadcast_if_small(df: DataFrame, row_limit: int | None = None) -> DataFrame:
-    """Mark ``df`` for broadcast when it has at most ``row_limit`` rows."""
-    return F.broadcast(df) if is_small(df, row_limit) else df
-
 
 def flag_known(df: DataFrame, key: Column, reference: DataFrame, ref_key: str, flag: str) -> DataFrame:
     """Add boolean ``flag``: true when ``key`` equals some ``reference[ref_key]``.
@@ -44,22 +13,6 @@ def flag_known(df: DataFrame, key: Column, reference: DataFrame, ref_key: str, f
     never duplicates event rows. Null keys are never known.
     """
     marker = f"__{flag}_key"
-    keys = reference.select(F.col(ref_key).alias(marker)).where(F.col(marker).isNotNull())
-    # The list's row count bounds its distinct keys, so the list itself is checked.
-    small = is_small(keys)
-    keys = keys.distinct().withColumn(flag, F.lit(True))
-    if small:
-        keys = F.broadcast(keys)
-    probe = f"__{flag}_probe"
-    probed = df.select("*", key.alias(probe))
+    keys = reference.select(F.col(ref_key).alias(marker)).where(F.col(marker).isNotNull()).distinct().withColumn(flag, F.lit(True))
     kept = [F.col(f"`{c}`") for c in df.columns]
-    if small:
-        joined = probed.join(keys, F.col(probe) == F.col(marker), "left")
-        return joined.select(*kept, F.coalesce(F.col(flag), F.lit(False)).alias(flag))
-    # Shuffle join: null keys are never known, and sending them through the
-    # join would put all of them in one partition, so they skip it.
-    present = probed.where(F.col(probe).isNotNull()).join(keys, F.col(probe) == F.col(marker), "left")
-    absent = probed.where(F.col(probe).isNull())
-    return present.select(*kept, F.coalesce(F.col(flag), F.lit(False)).alias(flag)).unionByName(
-        absent.select(*kept, F.lit(False).alias(flag))
-    )
+    return df.join(keys, key == F.col(marker), "left").select(*kept, F.coalesce(F.col(flag), F.lit(False)).alias(flag))

@@ -1,9 +1,9 @@
 """Enrichment of transformed events with the reference lists, and promotion coverage.
 
 Each reference list is joined on its key alone; the event's own columns are
-never overwritten. The lists are small, so each join is a broadcast hash join
-after a size check (a key listed twice multiplies the matching lines, as a
-relational left join does). Null keys match nothing.
+never overwritten. Spark broadcasts a list when it is small enough. A key listed
+twice multiplies the matching lines, as a relational left join does. Null keys
+match nothing.
 """
 
 from __future__ import annotations
@@ -11,27 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.functions.membership import is_small
 from tillsight.schemas import ENRICHMENT_COLUMNS, TRANSFORMED_COLUMNS
 
 
 def _left_join(df: DataFrame, key: str, reference: DataFrame) -> DataFrame:
-    """Left join on ``key``; null keys never match.
-
-    A small list is broadcast. Otherwise the join shuffles, and lines with a
-    null key (most lines have no promotion) would all land in one partition,
-    so they skip the join and get null attributes directly.
-    """
+    """Left join on ``key``; null keys never match."""
     ref_key = f"__ref_{key}"
-    ref = reference.withColumnRenamed(key, ref_key)
-    if is_small(ref):
-        return df.join(F.broadcast(ref), F.col(key) == F.col(ref_key), "left").drop(ref_key)
-    added = [f for f in ref.schema.fields if f.name != ref_key]
-    matched = df.where(F.col(key).isNotNull()).join(ref, F.col(key) == F.col(ref_key), "left").drop(ref_key)
-    unmatched = df.where(F.col(key).isNull()).select(
-        "*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in added]
-    )
-    return matched.unionByName(unmatched)
+    return df.join(reference.withColumnRenamed(key, ref_key), F.col(key) == F.col(ref_key), "left").drop(ref_key)
 
 
 def join_stores(df: DataFrame, stores: DataFrame) -> DataFrame:

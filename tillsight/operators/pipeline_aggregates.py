@@ -7,15 +7,29 @@ skewed partition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillsight.functions.numeric import WIDE_MONEY
+
+
+def total(name: str) -> Column:
+    """The sum of a double column, added up as decimals: equal totals are equal whatever the order of the lines."""
+    exact = F.col(name).try_cast(WIDE_MONEY)
+    large = F.sum(F.when(exact.isNull(), F.col(name)))
+    fits = F.sum(exact).cast("double")
+    return F.when(large.isNull(), fits).otherwise(F.coalesce(fits, F.lit(0.0)) + large)
+
+
+def mean(name: str) -> Column:
+    return F.try_divide(total(name), F.count(name))
+
 
 def store_sales(transformed: DataFrame) -> DataFrame:
     """Per (store_id, store_city): net sales totals, basket count and quantity."""
     return transformed.groupBy("store_id", "store_city").agg(
-        F.sum("net_sales").alias("total_sales"),
-        F.avg("net_sales").alias("average_sales"),
+        total("net_sales").alias("total_sales"),
+        mean("net_sales").alias("average_sales"),
         F.count_distinct("transaction_id").alias("transaction_count"),
         F.sum("quantity").cast("long").alias("quantity_sold"),
         F.max("net_sales").alias("max_event_sales"),
@@ -27,8 +41,8 @@ def product_sales(transformed: DataFrame) -> DataFrame:
     """Per (product_id, product_name, category): quantity, net revenue and price spread."""
     return transformed.groupBy("product_id", "product_name", "category").agg(
         F.sum("quantity").cast("long").alias("total_quantity"),
-        F.sum("net_sales").alias("total_revenue"),
-        F.avg("unit_price").alias("average_selling_price"),
+        total("net_sales").alias("total_revenue"),
+        mean("unit_price").alias("average_selling_price"),
         F.count("event_id").alias("event_count"),
         F.max("unit_price").alias("max_selling_price"),
         F.min("unit_price").alias("min_selling_price"),
@@ -38,9 +52,9 @@ def product_sales(transformed: DataFrame) -> DataFrame:
 def category_sales(transformed: DataFrame) -> DataFrame:
     """Per category: net sales, quantity and discount levels."""
     return transformed.groupBy("category").agg(
-        F.sum("net_sales").alias("total_sales"),
+        total("net_sales").alias("total_sales"),
         F.sum("quantity").cast("long").alias("quantity_sold"),
-        F.avg("discount_amount").alias("average_discount"),
+        mean("discount_amount").alias("average_discount"),
         F.avg("discount_percentage").alias("average_discount_percentage"),
         F.max("discount_amount").alias("max_discount"),
         F.min("discount_amount").alias("min_discount"),
@@ -50,9 +64,9 @@ def category_sales(transformed: DataFrame) -> DataFrame:
 def promotion_analysis(transformed: DataFrame) -> DataFrame:
     """Per promotion_status: net sales, quantity, price, discount and line count."""
     return transformed.groupBy("promotion_status").agg(
-        F.sum("net_sales").alias("total_sales"),
+        total("net_sales").alias("total_sales"),
         F.sum("quantity").cast("long").alias("quantity_sold"),
-        F.avg("unit_price").alias("average_selling_price"),
-        F.avg("discount_amount").alias("average_discount"),
+        mean("unit_price").alias("average_selling_price"),
+        mean("discount_amount").alias("average_discount"),
         F.count("event_id").alias("event_count"),
     )

@@ -2,7 +2,7 @@
 
 Everything here is a distributed aggregate over the whole feed: one pass for
 the profile and the counters, grouped counts for the lists. Reference-list
-membership uses a broadcast of the distinct list keys after a size check.
+membership is a join with the distinct list keys.
 """
 
 from __future__ import annotations
@@ -200,9 +200,6 @@ def promotion_date_mismatch(keyed_table: DataFrame, promotions: DataFrame) -> Da
     row with its promotion ID. IDs missing from the list are reported with
     ``listed`` false and every line outside.
     """
-    from tillsight.functions.membership import is_small
-    from tillsight.functions.timestamps import parse_event_time
-
     lines = keyed_table.where(F.col("promotion_id") != F.lit("")).select(
         "row_key", "promotion_id", F.to_date(parse_event_time(F.col("event_timestamp"))).alias("sale_date")
     )
@@ -211,8 +208,6 @@ def promotion_date_mismatch(keyed_table: DataFrame, promotions: DataFrame) -> Da
         F.col("start_date").try_cast("date").alias("_start"),
         F.col("end_date").try_cast("date").alias("_end"),
     )
-    if is_small(windows):
-        windows = F.broadcast(windows)
     inside = (F.col("sale_date") >= F.col("_start")) & (F.col("sale_date") <= F.col("_end"))
     judged = (
         lines.join(windows, F.col("promotion_id") == F.col("_pid"), "left")
@@ -224,3 +219,29 @@ def promotion_date_mismatch(keyed_table: DataFrame, promotions: DataFrame) -> Da
         F.count(F.lit(1)).alias("promoted_lines"),
         F.count_if(~F.col("inside")).alias("lines_outside_dates"),
     )
+
+
+def key_conflicts(entries: DataFrame, name: str, key: str) -> DataFrame:
+    """Per ID on several rows of a reference list and attribute in which they differ: the values found.
+
+    A missing value differs from any other. Rows without an ID are left out,
+    as no line can refer to them.
+    """
+    attributes = [(c, kind) for c, kind in entries.dtypes if c != key]
+    found = entries.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("id")).agg(
+        F.count(F.lit(1)).alias("row_count"),
+        *[F.sort_array(F.collect_set(c)).alias(f"{c}_values") for c, _ in attributes],
+        *[F.count_if(F.col(c).isNull()).alias(f"{c}_missing") for c, _ in attributes],
+    )
+    cells = [
+        F.struct(
+            F.lit(c).alias("attribute"),
+            F.col(f"{c}_missing").alias("missing_count"),
+            (F.col(f"{c}_values") if kind == "string" else F.lit(None)).cast("array<string>").alias("text_values"),
+            (F.col(f"{c}_values") if kind != "string" else F.lit(None)).cast("array<double>").alias("number_values"),
+        )
+        for c, kind in attributes
+    ]
+    rows = found.where("row_count > 1").select(F.lit(name).alias("list"), "id", "row_count", F.inline(F.array(*cells)))
+    kinds = F.size(F.coalesce("text_values", F.col("number_values").cast("array<string>"))) + (F.col("missing_count") > 0).cast("int")
+    return rows.where(kinds > 1).select("list", "id", "attribute", "row_count", "missing_count", "text_values", "number_values")

@@ -29,7 +29,7 @@ from tillsight.operators import (
 )
 from tillsight.operators.cleaning import clean_events as _clean, transform_events as _transform
 from tillsight.plans import etl, reporting
-from tillsight.sources.workspace import new_run_dir
+from tillsight.sources.workspace import new_run_dir, store_once
 from tillsight.sources import lines as line_sources
 from tillsight.sources.delimited import write_delimited, write_header_csv
 from tillsight.sources.lines import read_header_csv
@@ -87,9 +87,10 @@ def _extract_read_back(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _written(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
-    """Write ``df`` as headerless delimited text to a fresh run folder, then return it."""
-    write_delimited(df, new_run_dir(spark, name))
-    return df
+    """Compute ``df`` once; write it as headerless delimited text to a fresh run folder and return it."""
+    stored = store_once(df, f"{name}-rows")
+    write_delimited(stored, new_run_dir(spark, name))
+    return stored
 
 
 # Batch pipeline -----------------------------------------------------------
@@ -233,6 +234,16 @@ def apply_event_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{run}/table")
 
 
+def restated_store_revenue(
+    spark: SparkSession, data_dir: str, loaded_path: str | None = None, corrected_path: str | None = None
+) -> DataFrame:
+    """Per store, revenue as first loaded and after corrections; reads stored keyed tables where their paths are given."""
+    columns = ["store_id", "final_price"]
+    loaded = spark.read.parquet(loaded_path) if loaded_path else _keyed(spark, data_dir, columns)
+    corrected = spark.read.parquet(corrected_path) if corrected_path else apply_event_changes(spark, data_dir)
+    return keyed_reports.restated_store_revenue(loaded, corrected)
+
+
 def report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the keyed table, register the views and run every report; one row per report."""
     stores, products, _ = _lists(spark, data_dir)
@@ -358,12 +369,10 @@ def rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audit; writes the rejected rows as CSV with a header and the processed and rejected totals."""
     stores, products, _ = _lists(spark, data_dir)
     raw = _raw(spark, data_dir)
-    rejected = validation.rejected_records(raw, stores, products)
+    rejected = store_once(validation.rejected_records(raw, stores, products), "rejected_rows")
     run = new_run_dir(spark, "rejected_records")
     write_header_csv(rejected, f"{run}/rejected")
-    totals = spark.read.option("header", "true").option("escape", '"').csv(f"{run}/rejected").agg(
-        F.count(F.lit(1)).alias("rejected")
-    )
+    totals = rejected.agg(F.count(F.lit(1)).alias("rejected"))
     # Both sides are single rows.
     raw.agg(F.count(F.lit(1)).alias("processed")).crossJoin(totals).write.mode("errorifexists").parquet(f"{run}/totals")
     return rejected
@@ -380,6 +389,17 @@ def duplicate_event_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.duplicate_event_ids(_raw(spark, data_dir))
 
 
+def list_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """IDs listed more than once in a reference list, with the attributes in which their entries differ."""
+    stores, products, promotions = _lists(spark, data_dir)
+    parts = [
+        quality.key_conflicts(stores, "stores", "store_id"),
+        quality.key_conflicts(products, "products", "product_id"),
+        quality.key_conflicts(promotions, "promotions", "promotion_id"),
+    ]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
 def rejection_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines failing each ingest rule, with their share of the feed."""
     stores, products, _ = _lists(spark, data_dir)
@@ -587,7 +607,7 @@ def promoted_category_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 def transaction_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eight-column basket extract, also written as CSV with a header."""
     path = new_run_dir(spark, "transaction_extract")
-    extract = _extract(spark, data_dir)
+    extract = store_once(_extract(spark, data_dir), "transaction_extract_rows")
     write_header_csv(extract, path)
     return extract
 
