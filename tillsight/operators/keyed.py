@@ -21,7 +21,7 @@ from tillsight.functions.text import empty_as_blank
 from tillsight.functions.timestamps import epoch_millis
 from tillsight.operators.validation import ingest_reasons, t, validate_for_ingest, with_ingest_reasons
 from tillsight.schemas import KEYED_COLUMNS
-from tillsight.sources.workspace import shared_dir
+from tillsight.sources.workspace import store_once
 
 # Largest signed 64-bit value; the key holds it minus the event's epoch milliseconds.
 LONG_MAX = 9223372036854775807
@@ -29,8 +29,10 @@ LONG_MAX = 9223372036854775807
 VALUE_COLUMNS = KEYED_COLUMNS[1:]
 
 
-def row_key(store_id: Column, event_time: Column, event_id: Column) -> Column:
-    """``store#(2^63-1 - epoch ms as UTC)#event``; exact for times before 1970 too."""
+def row_key(store_id: Column, event_time: Column, event_id: Column, zone: str = "UTC") -> Column:
+    """``store#(2^63-1 - epoch ms)#event``, with the time read in ``zone``; exact for times before 1970 too."""
+    if zone != "UTC":
+        event_time = F.convert_timezone(F.lit(zone), F.lit("UTC"), event_time)
     reversed_ms = F.lit(LONG_MAX).cast(DecimalType(20, 0)) - epoch_millis(event_time).cast(DecimalType(20, 0))
     return F.concat(store_id, F.lit("#"), reversed_ms.cast("string"), F.lit("#"), event_id)
 
@@ -122,29 +124,49 @@ def write_keyed(
 
 
 def load_keyed_events(
-    events: DataFrame, stores: DataFrame, products: DataFrame, table_path: str, reject_path: str | None = None
+    events: DataFrame,
+    stores: DataFrame,
+    products: DataFrame,
+    table_path: str,
+    reject_path: str | None = None,
+    existing: DataFrame | None = None,
+    zone: str = "UTC",
+    rows_per_range: int = 2_000_000,
 ) -> tuple[DataFrame, DataFrame]:
     """Validate, key and write the table (and the reject log); return (table, summary).
 
+    With ``existing``, a keyed table loaded earlier with the same ``zone``, the
+    result holds its rows too; a delivered line replaces the row of its key.
+    The earlier feed is not read again. ``table_path`` must be a new folder.
+
     The feed is validated once: a narrow verdict per line (arrival, key and
-    stored cells for accepted lines, reasons for rejected ones) is
-    checkpointed in the shared folder, and the table, the reject log and the
-    summary all read that instead of re-validating the feed.
+    stored cells for accepted lines, reasons for rejected ones) is stored in
+    the shared folder, and the table, the reject log and the summary all read
+    that. The number of key ranges grows with the rows, so that each sorting
+    task has about ``rows_per_range`` of them at any size.
     """
-    shared_dir(events.sparkSession)
+    spark = events.sparkSession
     validated = validate_for_ingest(events, stores, products)
     accepted = F.col("accepted")
-    verdict = validated.select(
-        "accepted",
-        "source_file",
-        "line_number",
-        "event_id",
-        F.when(accepted, row_key(t("store_id"), F.col("event_time"), t("event_id"))).alias("row_key"),
-        *[F.when(accepted, c).alias(name) for c, name in zip(keyed_values(), VALUE_COLUMNS)],
-        F.when(~accepted, ingest_reasons(F.col("event_time"))).alias("rejection_reason"),
-    ).checkpoint(eager=True)
+    verdict = store_once(
+        validated.select(
+            "accepted",
+            "source_file",
+            "line_number",
+            "event_id",
+            F.when(accepted, row_key(t("store_id"), F.col("event_time"), t("event_id"), zone)).alias("row_key"),
+            *[F.when(accepted, c).alias(name) for c, name in zip(keyed_values(), VALUE_COLUMNS)],
+            F.when(~accepted, ingest_reasons(F.col("event_time"))).alias("rejection_reason"),
+        ),
+        "verdicts",
+    )
     table = latest_per_key(verdict.where(accepted), ["source_file", "line_number"])
-    write_keyed(table, table_path)
+    rows = verdict.where(accepted).count()
+    if existing is not None:
+        rows += existing.count()
+        table = existing.join(table.select("row_key"), "row_key", "left_anti").unionByName(table)
+    ranges = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-rows // rows_per_range))
+    write_keyed(table, table_path, ranges)
     if reject_path is not None:
         rejects = verdict.where(~accepted).select("source_file", "line_number", "event_id", "rejection_reason")
         rejects.write.mode("errorifexists").parquet(reject_path)
@@ -154,7 +176,6 @@ def load_keyed_events(
         F.count_if(~accepted).alias("rejected"),
         F.count_if(accepted & F.col("row_key").isNull()).alias("errors"),
     )
-    spark = events.sparkSession
     return spark.read.parquet(table_path), summary
 
 

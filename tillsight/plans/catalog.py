@@ -9,6 +9,8 @@ under the session's shared checkpoint folder, in a fresh folder per run.
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,10 +18,13 @@ from tillsight.operators import (
     arrivals,
     category_reports,
     changes,
+    demand,
     enrich,
+    high_value,
     keyed,
     keyed_reports,
     pipeline_aggregates,
+    promotion_effect,
     quality,
     rankings,
     stats,
@@ -222,6 +227,25 @@ def load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return keyed.load_summary(validation.validate_for_ingest(_raw(spark, data_dir), stores, products))
 
 
+def extend_keyed_table(spark: SparkSession, data_dir: str, table_path: str | None = None, zone: str = "UTC") -> DataFrame:
+    """The keyed table with the second exporter's lines added; writes table, rejects and summary to a fresh folder.
+
+    The table stored at ``table_path`` is extended, else the main feed is
+    loaded first. ``zone`` is that in which event times are read for the keys.
+    """
+    stores, products, _ = _lists(spark, data_dir)
+    run = new_run_dir(spark, "keyed_extension")
+    if table_path:
+        existing = spark.read.parquet(table_path)
+    else:
+        existing, _ = keyed.load_keyed_events(_raw(spark, data_dir), stores, products, f"{run}/first", zone=zone)
+    table, summary = keyed.load_keyed_events(
+        read_quoted_lines(spark, data_dir), stores, products, f"{run}/table", f"{run}/rejects", existing, zone
+    )
+    summary.write.parquet(f"{run}/summary")
+    return table
+
+
 def apply_event_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keyed table after the latest valid change per key; written to a fresh folder with the ignored changes."""
     stores, products, _ = _lists(spark, data_dir)
@@ -601,9 +625,31 @@ def promoted_category_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return category_reports.promoted_category_rank(_typed(spark, data_dir, _CATEGORY_REPORT))
 
 
+def promotion_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales of each promotion's product while it ran against as many days just before."""
+    columns = ["product_id", "transaction_id", "event_timestamp", "quantity", "final_price", "discount_amount"]
+    return promotion_effect.promotion_uplift(_typed(spark, data_dir, columns), _lists(spark, data_dir)[2])
+
+
+def store_demand_forecast(spark: SparkSession, data_dir: str, horizon: int = 28) -> DataFrame:
+    """Daily baskets per store in the last ``horizon`` days as forecast from earlier ones; writes the days ahead too."""
+    daily = store_once(demand.daily_baskets(_txn(spark, data_dir)), "daily-baskets")
+    first, last = daily.agg(F.min("sale_date"), F.max("sale_date")).first()
+    if last is None:
+        first = last = date.today()  # no stores, so no rows either
+    ahead = demand.forecast(daily, first, last + timedelta(days=1), horizon)
+    ahead.write.parquet(new_run_dir(spark, "demand-ahead"))
+    return demand.tested_forecast(daily, first, last, horizon)
+
+
 # Statistics ---------------------------------------------------------------
 
 
+def high_value_breakdown(spark: SparkSession, data_dir: str, k: float = 1.5) -> DataFrame:
+    """Unusually large baskets by store, region, category, loyalty flag and payment type."""
+    return high_value.high_value_breakdown(_typed(spark, data_dir, [*_TRANSACTION_REPORT, "category"]), k)
+
+
 def transaction_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eight-column basket extract, also written as CSV with a header."""
     path = new_run_dir(spark, "transaction_extract")

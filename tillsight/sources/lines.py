@@ -17,7 +17,8 @@ from pyspark.sql.types import StringType, StructField, StructType
 from tillsight.schemas import EVENT_FIELDS, RAW_FIELDS_SCHEMA
 
 _FIELD_COUNT = len(EVENT_FIELDS)
-_QUOTED_SCHEMA = ", ".join(f"`{name}` string" for name in EVENT_FIELDS)
+# An opening quote and what it encloses, up to the closing quote.
+_QUOTED = r'"((?:[^"]++|"")*+)'
 
 
 def _without_trailing_cr(line: Column) -> Column:
@@ -48,16 +49,21 @@ def read_quoted_lines(lines: DataFrame) -> DataFrame:
     """Split ``(source_file, line_number, line)`` rows quote-aware.
 
     A field that opens with a double quote runs to the closing quote, with a
-    doubled quote standing for one; commas inside it do not split. Otherwise
-    as ``read_event_lines``.
+    doubled quote standing for one; commas inside it do not split, and text
+    between the closing quote and the next comma is appended. A quote that is
+    never closed runs to the end of the line. Otherwise as ``read_event_lines``.
     """
-    parsed = F.from_csv(
-        _without_trailing_cr(F.col("line")),
-        _QUOTED_SCHEMA,
-        {"escape": '"', "quote": '"', "mode": "PERMISSIVE", "nullValue": "", "emptyValue": ""},
-    ).alias("fields")
-    out = lines.select("source_file", "line_number", parsed)
-    return _keep_data_lines(out.select("source_file", "line_number", *[F.col(f"fields.{n}").alias(n) for n in EVENT_FIELDS]))
+    line = F.concat(F.lit(","), _without_trailing_cr(F.col("line")))
+    parts = F.regexp_extract_all(line, F.lit(rf',({_QUOTED}(?:"[^,]*|\z)|[^,]*)'), F.lit(1)).alias("parts")
+
+    def unquoted(part: Column) -> Column:
+        inside = F.replace(F.regexp_extract(part, rf"\A{_QUOTED}", 1), F.lit('""'), F.lit('"'))
+        after = F.regexp_replace(part, rf'\A{_QUOTED}"?', "")
+        return F.when(part.startswith('"'), F.concat(inside, after)).otherwise(part)
+
+    split = lines.select("source_file", "line_number", parts)
+    fields = [F.nullif(unquoted(F.get("parts", F.lit(i))), F.lit("")).alias(name) for i, name in enumerate(EVENT_FIELDS)]
+    return _keep_data_lines(split.select("source_file", "line_number", *fields))
 
 
 def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
