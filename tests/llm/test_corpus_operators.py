@@ -69,6 +69,19 @@ def test_secret_spans_and_redaction(spark):
     assert rows[2].s == "assign:12:28" and rows[3].s == "" and rows[3].t == "nothing"
 
 
+def test_redaction_leaves_no_part_of_a_private_key(spark):
+    rng = random.Random(5)
+    lines = ["".join(rng.choices("ABCDEFGHabcdefgh0123456789+/", k=64)) for _ in range(400)] + ["Qk3x/w=="]  # random characters, not a real key
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    headers = ["Proc-Type: 4,ENCRYPTED", "DEK-Info: AES-128-CBC,00FF", ""]
+    whole = [sep.join([begin, *lines, end]) for sep in ("\n", "\r\n", "\\n", " ", '\\n" +\n  "')] + ["\n".join([begin, *headers, *lines, end])]
+    cut = [sep.join([begin, *lines]) for sep in ("\n", "\r\n", "\\n", " ", "\n\n")] + ["\n".join([begin, *headers, *lines])]
+    texts = [f"Before\n{key}\n\nThen we go on - as before." for key in whole + cut] + [f"Only {begin} is here.\nNote: no key"]
+    found = secrets.find_secrets(documents(spark, list(enumerate(texts))))
+    clean = [r.t for r in found.orderBy("doc_id").select(secrets.redact(F.col("text"), F.col("spans")).alias("t")).collect()]
+    assert clean == ["Before\n<private_key>\n\nThen we go on - as before."] * (len(texts) - 1) + ["Only <private_key> is here.\nNote: no key"]
+
+
 def test_trigram_queries_hold_for_every_match():
     matches = ["password: hunter2hunter2", "API_KEY='abcdefgh1'", f"AKIA{'B' * 12}", "sk_live_" + "a" * 20, "-----BEGIN RSA PRIVATE KEY-----"]
     for text in matches:

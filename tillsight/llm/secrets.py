@@ -35,9 +35,22 @@ BASE_RULES = (
     SecretRule("hex", r"[0-9a-f]{32,}"),
 )
 
+#: The next line of a key, also where line breaks are written as escapes in a string, with what may stand before the line and after it.
+NEXT_LINE = r"""[\x20\t"'+,>|#*]*+(?:\\r\\n|\\n|\r?\n)[\x20\t"'>|#*]*+"""
+LINE_END = r"""(?=[\x20\t"'+,;]*+(?:[\r\n\\]|$))"""
+
+#: A private key lasts to its END line. Without one it lasts as long as its base64: headers, then long runs or whole lines, then a short rest.
+PRIVATE_KEY = (
+    r"-----BEGIN [A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?-----"
+    r"(?:[^-]*+(?:-{1,4}+[^-]++)*+-----END [A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?-----"
+    rf"|(?:(?:(?:{NEXT_LINE}[A-Za-z-]++:[^\r\n\\]*+)++(?:{NEXT_LINE})?+)?+"
+    rf"(?:(?:{NEXT_LINE}|\s)*+[A-Za-z0-9+/]{{24,}}+=*+|{NEXT_LINE}[A-Za-z0-9+/]++=*+{LINE_END})++"
+    rf"(?:(?:\x20++|\s++(?=\S++{LINE_END}))(?=[A-Za-z]*+[0-9+/=])[A-Za-z0-9+/]++=*+)?+)?+)"
+)
+
 RULES = (
     *BASE_RULES,
-    SecretRule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    SecretRule("private_key", PRIVATE_KEY),
     SecretRule("github", r"gh[pousr]_[A-Za-z0-9]{36,}"),
     SecretRule("slack", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     SecretRule("google", r"AIza[A-Za-z0-9_-]{35}"),
