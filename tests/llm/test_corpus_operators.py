@@ -124,6 +124,17 @@ def test_leaks_with_exchanged_values(spark):
     assert found == {1: True, 2: False}
 
 
+def leaks(spark, item, *texts):
+    """Which of ``texts`` hold ``item``, and whether unchanged."""
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    return {r.doc_id: r.exact for r in decontamination.find_leaks(documents(spark, list(enumerate(texts))), benchmark).collect()}
+
+
+def test_leaks_of_items_full_of_numbers_and_names(spark):
+    for item in ("Compute 12 + 34 - 56 + 78 + 90", "Who Wrote The Novel Pride And Prejudice?"):
+        assert leaks(spark, item, f"Try this one: {item} Then go on.", "Compute 1 + 2 - 3 + 4 + 5", "Who Sang The Song Love And Hate?") == {0: True}
+
+
 def test_packing_is_a_round_trip(spark):
     texts = [(i, " ".join(words(i, 40 * (i % 7))) + "  \n end") for i in range(60)]
     pieces = packing.pack_documents(documents(spark, texts), sequence_tokens=64, window_tokens=512).orderBy("sequence_id", "offset").collect()

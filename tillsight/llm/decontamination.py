@@ -4,6 +4,8 @@ Texts are reduced to templates: numbers, names and units become typed
 placeholders. Windows of template words are hashed and joined with those of the
 benchmark; where a document follows an item long enough, the values behind the
 placeholders must match one to one, or it is another text of the same form.
+Windows of the words themselves are joined as well, so that copies are found
+whatever their words are.
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +33,7 @@ LITERAL, NUMBERS, UNIT, NAME = range(4)
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 FILTER_BITS = 22
 WINDOWS = "hash long, position int, slots array<string>"
+FOUND = pa.schema([("doc_id", pa.int64()), ("item_id", pa.string()), ("share", pa.float64()), ("exact", pa.bool_())])
 
 
 class TemplateWords(dict):
@@ -55,33 +59,66 @@ class TemplateWords(dict):
 WORDS = TemplateWords()
 
 
-def template(text: str) -> tuple[np.ndarray, np.ndarray, list[str]]:
-    """Hashes and kinds of a text's template words, and the words themselves. A capital after a sentence's end makes no name."""
-    words = [w for w in map(WORDS.__getitem__, text.split()) if w]
-    if not words:
-        return np.empty(0, np.uint64), np.empty(0, np.int8), []
-    hashes, kinds, ends, values = zip(*words)
-    hashes, kinds = np.array(hashes, np.uint64), np.array(kinds, np.int8)
-    kinds[(kinds == NAME) & np.array([True, *ends[:-1]])] = LITERAL
-    hashes[kinds != LITERAL] = kinds[kinds != LITERAL]
-    return hashes, kinds, values
-
-
-def windows(text: str, lengths: list[int]) -> Iterator[tuple[np.ndarray, np.ndarray, int, np.ndarray, list[str]]]:
-    """For each window length: hashes and starts of the windows at least half of whose words are literal."""
-    hashes, kinds, values = template(text)
-    literal = np.concatenate([[0], np.cumsum(kinds == LITERAL)])
-    for length in lengths:
-        if (n := len(hashes) - length + 1) > 0:
-            total = np.full(n, length, np.uint64)
-            for i in range(length):
-                total = total * FACTOR + hashes[i : i + n]
-            at = np.flatnonzero(2 * (literal[length:] - literal[:n]) >= length)
-            yield (total[at] ^ (total[at] >> np.uint64(31))).view(np.int64), at, length, kinds, values
-
-
-def slots_of(at: int, length: int, kinds: np.ndarray, values: list[str]) -> list[str]:
-    return [values[i].lower() for i in range(at, at + length) if kinds[i] != LITERAL]
+class Template:
+    """The words of a text and its template. A capital after a sentence's end makes no name."""
+
+    def __init__(self, text: str):
+        words = [w for w in map(WORDS.__getitem__, text.split()) if w]
+        hashes, kinds, ends, self.values = zip(*words) if words else ((), (), (), ())
+        self.words, self.kinds = np.array(hashes, np.uint64), np.array(kinds, np.int8)
+        self.kinds[(self.kinds == NAME) & np.array([True, *ends[:-1]])[: len(words)]] = LITERAL
+        self.hashes = np.where(self.kinds == LITERAL, self.words, self.kinds.astype(np.uint64))
+        self.starts = np.arange(len(words))
+
+    def windows(self, verbatim: bool, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """Hashes and starts of all windows of ``length`` words, or of the template's windows at least half of which is literal."""
+        hashes = self.words if verbatim else self.hashes
+        n = len(hashes) - length + 1
+        if n <= 0:
+            return np.empty(0, np.int64), np.empty(0, np.int64)
+        total = np.full(n, length + (verbatim << 32), np.uint64)
+        for i in range(length):
+            total = total * FACTOR + hashes[i : i + n]
+        total = (total ^ (total >> np.uint64(31))).view(np.int64)
+        if verbatim:
+            return total, np.arange(n)
+        literal = np.concatenate([[0], np.cumsum(self.kinds == LITERAL)])
+        at = np.flatnonzero(2 * (literal[length:] - literal[:n]) >= length)
+        return total[at], at
+
+    def slots(self, at: int, length: int) -> list[str]:
+        """The values behind the placeholders of a template's window."""
+        return [self.values[i].lower() for i in range(at, at + length) if self.kinds[i] != LITERAL]
+
+
+def item_windows(text: str, window: int, least_words: int) -> Iterator[tuple[bool, int, int, int, int, list[str]]]:
+    """Windows of a benchmark item: (verbatim, length, how many there are, hash, position, slots)."""
+    item = Template(text)
+    for verbatim, n in ((True, len(item.words)), (False, len(item.hashes))):
+        if n >= least_words:
+            hashes, at = item.windows(verbatim, length := min(window, n))
+            for h, i in zip(hashes.tolist(), at.tolist()):
+                yield verbatim, length, len(at), h, i if verbatim else int(item.starts[i]), [] if verbatim else item.slots(i, length)
+
+
+def consistent(pairs: set[tuple[str, str]]) -> bool:
+    """Whether the values of an item and of a document, as pairs, match one to one."""
+    return len({a for a, _ in pairs}) == len(pairs) == len({b for _, b in pairs})
+
+
+def best_match(rows: list[dict], of: dict[bool, int], least_share: float) -> tuple[float, bool] | None:
+    """The largest share of an item's windows that a stretch of a document holds, and whether one holds them unchanged."""
+    stretches = {}
+    for row in rows:
+        seen, pairs = stretches.setdefault(row["stretch"], ({True: set(), False: set()}, set()))
+        seen[row["verbatim"]].add(row["item_position"])
+        pairs.update(zip(row["item_slots"], row["slots"]))
+    found = []
+    for seen, pairs in stretches.values():
+        share = max(len(seen[k]) / of[k] for k in seen if of[k])
+        if share >= least_share and consistent(pairs):
+            found.append((share, all(a == b for a, b in pairs)))
+    return (max(s for s, _ in found), any(e for _, e in found)) if found else None
 
 
 def find_leaks(
@@ -91,26 +128,23 @@ def find_leaks(
 
     A pair counts where, in one stretch of the document, at least
     ``least_share`` of the item's windows match and its placeholders have
-    consistent values. Returns doc_id, item_id, share and exact, which is false
-    for questions with exchanged values. Items shorter than a window match as a
-    whole; under ``least_words`` words they cannot be told from ordinary text
-    and match nothing, as do null texts. Repeated rows change nothing, documents
-    without an ID are one document, and other columns are ignored.
+    consistent values. Windows match word by word, or, if half of their words
+    are literal, as templates. Returns doc_id, item_id, share and exact, which
+    is false for questions with exchanged values. Items shorter than a window
+    match as a whole; under ``least_words`` words they cannot be told from
+    ordinary text and match nothing, as do null texts. Repeated rows change
+    nothing, documents without an ID are one document, and other columns are
+    ignored.
     """
 
     def of_items(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = []
-            for item_id, text in zip(batch["item_id"], batch["text"]):
-                n = len(template(text)[0])
-                length = min(window, n)
-                for hashes, at, _, kinds, values in windows(text, [length] if n >= least_words else []):
-                    rows += [(item_id, length, len(at), h, p, slots_of(p, length, kinds, values)) for h, p in zip(hashes.tolist(), at.tolist())]
-            yield pd.DataFrame(rows, columns=["item_id", "length", "of", "hash", "position", "slots"])
+            rows = [(i, *row) for i, text in zip(batch["item_id"], batch["text"]) for row in item_windows(text, window, least_words)]
+            yield pd.DataFrame(rows, columns=["item_id", "verbatim", "length", "of", "hash", "position", "slots"])
 
     items = benchmark.where("text is not null").select(F.col("item_id").cast("string").alias("item_id"), "text").distinct()
-    items = materialize(items.mapInPandas(of_items, f"item_id string, length int, of int, {WINDOWS}"), "item-windows")
-    lengths = [r[0] for r in items.select("length").distinct().orderBy("length").collect()]
+    items = materialize(items.mapInPandas(of_items, f"item_id string, verbatim boolean, length int, of int, {WINDOWS}"), "item-windows")
+    lengths = [tuple(r) for r in items.select("verbatim", "length").distinct().orderBy("verbatim", "length").collect()]
     # A filter of fixed size, however large the benchmark: windows that miss it match no item.
     filled = items.select(F.col("hash").bitwiseAND((1 << FILTER_BITS) - 1).cast("int").alias("bit")).distinct().toPandas()["bit"]
     bits = np.zeros(1 << FILTER_BITS, bool)
@@ -122,19 +156,30 @@ def find_leaks(
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                for hashes, at, length, kinds, values in windows(text, lengths):
+                doc = Template(text)
+                for verbatim, length in lengths:
+                    hashes, at = doc.windows(verbatim, length)
                     for i in np.flatnonzero(wanted[hashes & ((1 << FILTER_BITS) - 1)]).tolist():
-                        rows.append((doc_id, int(hashes[i]), int(at[i]), slots_of(at[i], length, kinds, values)))
+                        place = int(at[i] if verbatim else doc.starts[at[i]])
+                        rows.append((doc_id, int(hashes[i]), place, [] if verbatim else doc.slots(at[i], length)))
             yield pd.DataFrame(rows, columns=["doc_id", "hash", "position", "slots"]).astype({"doc_id": "Int64"})
 
+    def of_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            # One pair at a time: as Python objects, the rows of a whole batch would fill the memory.
+            for pair in (batch.slice(i, 1).to_pylist()[0] for i in range(batch.num_rows)):
+                of = {True: pair["of_words"], False: pair["of_template"]}
+                if best := best_match(pair["rows"], of, least_share):
+                    rows.append({"doc_id": pair["doc_id"], "item_id": pair["item_id"], "share": best[0], "exact": best[1]})
+            yield pa.RecordBatch.from_pylist(rows, FOUND)
+
     found = docs.where("text is not null").select(F.col("doc_id").cast("long"), "text").mapInPandas(of_docs, f"doc_id long, {WINDOWS}")
-    items = items.select("item_id", "of", "hash", F.col("position").alias("item_position"), F.col("slots").alias("item_slots"))
-    pairs = found.join(items, "hash").withColumn("stretch", F.col("position") - F.col("item_position"))
-    values = F.array_distinct(F.flatten(F.collect_set(F.arrays_zip(F.col("item_slots").alias("item"), F.col("slots").alias("doc")))))
-    runs = pairs.groupBy("doc_id", "item_id", "stretch").agg(
-        F.count_distinct("item_position").alias("n"), F.first("of").alias("of"), values.alias("values")
+    items = items.select("item_id", "verbatim", "of", "hash", F.col("position").alias("item_position"), F.col("slots").alias("item_slots"))
+    matches = found.join(items, "hash").withColumn("stretch", F.col("position") - F.col("item_position"))
+    pairs = matches.groupBy("doc_id", "item_id").agg(
+        F.max(F.when(F.col("verbatim"), F.col("of"))).alias("of_words"),
+        F.max(F.when(~F.col("verbatim"), F.col("of"))).alias("of_template"),
+        F.collect_set(F.struct("verbatim", "stretch", "item_position", "item_slots", "slots")).alias("rows"),
     )
-    one_to_one = (F.size(F.array_distinct("values.item")) == F.size("values")) & (F.size(F.array_distinct("values.doc")) == F.size("values"))
-    exact = F.forall("values", lambda v: v["item"] == v["doc"])
-    runs = runs.withColumn("exact", exact).where((F.col("n") >= least_share * F.col("of")) & (F.col("exact") | one_to_one))
-    return runs.groupBy("doc_id", "item_id").agg(F.max(F.col("n") / F.col("of")).alias("share"), F.max("exact").alias("exact"))
+    return pairs.mapInArrow(of_pairs, "doc_id long, item_id string, share double, exact boolean")
