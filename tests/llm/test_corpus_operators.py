@@ -135,6 +135,13 @@ def test_leaks_of_items_full_of_numbers_and_names(spark):
         assert leaks(spark, item, f"Try this one: {item} Then go on.", "Compute 1 + 2 - 3 + 4 + 5", "Who Sang The Song Love And Hate?") == {0: True}
 
 
+def test_leaks_with_longer_names_and_added_words(spark):
+    item = "on the way home we saw that old Anna sold seven of her best hats today"
+    assert leaks(spark, item, item, item.replace("Anna", "Mary Ann Smith"), f"{item[:30]} nothing at all") == {0: True, 1: False}
+    longer = "before it rained we had seen that the old shop down there sold only seven of its best hats"
+    assert leaks(spark, longer, longer.replace("old shop", "old red shop")) == {0: True}
+
+
 def test_packing_is_a_round_trip(spark):
     texts = [(i, " ".join(words(i, 40 * (i % 7))) + "  \n end") for i in range(60)]
     pieces = packing.pack_documents(documents(spark, texts), sequence_tokens=64, window_tokens=512).orderBy("sequence_id", "offset").collect()

@@ -11,6 +11,7 @@ whatever their words are.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 
 import numpy as np
@@ -37,7 +38,7 @@ FOUND = pa.schema([("doc_id", pa.int64()), ("item_id", pa.string()), ("share", p
 
 
 class TemplateWords(dict):
-    """What each stretch between spaces stands for: (hash, kind, ends a sentence, value); None for mere punctuation."""
+    """What each stretch between spaces stands for: (hash, kind, ends a sentence, value, may go on as a name); None for mere punctuation."""
 
     def __missing__(self, chunk: str):
         core = re.sub(r"^[\W_]+|[\W_]+$", "", chunk)
@@ -48,7 +49,7 @@ class TemplateWords(dict):
             kind = UNIT
         elif len(core) > 1 and core[0].isupper() and core[1:].islower():
             kind = NAME
-        found = (xxhash.xxh3_64_intdigest(core.lower()), kind, chunk.rstrip("\"')*#$%&")[-1:] in ".!?:;", core) if core else None
+        found = (xxhash.xxh3_64_intdigest(core.lower()), kind, chunk.rstrip("\"')*#$%&")[-1:] in ".!?:;", core, chunk[-1:].isalnum()) if core else None
         if len(chunk) <= 64:
             if len(self) >= CACHE_ENTRIES:
                 self.clear()
@@ -60,15 +61,19 @@ WORDS = TemplateWords()
 
 
 class Template:
-    """The words of a text and its template. A capital after a sentence's end makes no name."""
+    """The words of a text and its template. A capital after a sentence's end makes no name; names in a row are one."""
 
     def __init__(self, text: str):
         words = [w for w in map(WORDS.__getitem__, text.split()) if w]
-        hashes, kinds, ends, self.values = zip(*words) if words else ((), (), (), ())
-        self.words, self.kinds = np.array(hashes, np.uint64), np.array(kinds, np.int8)
-        self.kinds[(self.kinds == NAME) & np.array([True, *ends[:-1]])[: len(words)]] = LITERAL
-        self.hashes = np.where(self.kinds == LITERAL, self.words, self.kinds.astype(np.uint64))
-        self.starts = np.arange(len(words))
+        hashes, kinds, ends, self.values, open_ended = zip(*words) if words else ((), (), (), (), ())
+        self.words, kinds = np.array(hashes, np.uint64), np.array(kinds, np.int8)
+        kinds[(kinds == NAME) & np.array([True, *ends[:-1]])[: len(words)]] = LITERAL
+        name = kinds == NAME
+        goes_on = np.zeros(len(words), bool)
+        goes_on[1:] = name[1:] & name[:-1] & np.array(open_ended[:-1], bool)
+        self.starts = np.flatnonzero(~goes_on)
+        self.kinds = kinds[self.starts]
+        self.hashes = np.where(self.kinds == LITERAL, self.words[self.starts], self.kinds.astype(np.uint64))
 
     def windows(self, verbatim: bool, length: int) -> tuple[np.ndarray, np.ndarray]:
         """Hashes and starts of all windows of ``length`` words, or of the template's windows at least half of which is literal."""
@@ -88,17 +93,18 @@ class Template:
 
     def slots(self, at: int, length: int) -> list[str]:
         """The values behind the placeholders of a template's window."""
-        return [self.values[i].lower() for i in range(at, at + length) if self.kinds[i] != LITERAL]
+        bounds = [*self.starts[at : at + length + 1].tolist(), len(self.values)]
+        return [" ".join(self.values[bounds[i] : bounds[i + 1]]).lower() for i in range(length) if self.kinds[at + i] != LITERAL]
 
 
-def item_windows(text: str, window: int, least_words: int) -> Iterator[tuple[bool, int, int, int, int, list[str]]]:
-    """Windows of a benchmark item: (verbatim, length, how many there are, hash, position, slots)."""
+def item_windows(text: str, window: int, least_words: int) -> Iterator[tuple[bool, int, int, int, int, int, list[str]]]:
+    """Windows of a benchmark item: (verbatim, length, how many there are, how many word by word, hash, position, slots)."""
     item = Template(text)
     for verbatim, n in ((True, len(item.words)), (False, len(item.hashes))):
         if n >= least_words:
             hashes, at = item.windows(verbatim, length := min(window, n))
             for h, i in zip(hashes.tolist(), at.tolist()):
-                yield verbatim, length, len(at), h, i if verbatim else int(item.starts[i]), [] if verbatim else item.slots(i, length)
+                yield verbatim, length, len(at), len(item.words) - min(window, len(item.words)) + 1, h, i if verbatim else int(item.starts[i]), [] if verbatim else item.slots(i, length)
 
 
 def consistent(pairs: set[tuple[str, str]]) -> bool:
@@ -106,19 +112,35 @@ def consistent(pairs: set[tuple[str, str]]) -> bool:
     return len({a for a, _ in pairs}) == len(pairs) == len({b for _, b in pairs})
 
 
-def best_match(rows: list[dict], of: dict[bool, int], least_share: float) -> tuple[float, bool] | None:
-    """The largest share of an item's windows that a stretch of a document holds, and whether one holds them unchanged."""
+def best_match(rows: list[dict], of: dict[bool, int], least_share: float, reach: int) -> tuple[float, bool] | None:
+    """The largest share of an item's windows that a passage of a document holds, and whether one holds them unchanged.
+
+    Where words were put in or left out, or a name exchanged for a longer one,
+    the item goes on in another stretch. Each stretch is therefore taken
+    together with those up to ``reach`` words off whose values agree with it,
+    the nearest first.
+    """
     stretches = {}
     for row in rows:
-        seen, pairs = stretches.setdefault(row["stretch"], ({True: set(), False: set()}, set()))
-        seen[row["verbatim"]].add(row["item_position"])
+        seen, pairs = stretches.setdefault(row["stretch"], (set(), set()))
+        seen.add((row["verbatim"], row["item_position"]))
         pairs.update(zip(row["item_slots"], row["slots"]))
-    found = []
-    for seen, pairs in stretches.values():
-        share = max(len(seen[k]) / of[k] for k in seen if of[k])
-        if share >= least_share and consistent(pairs):
-            found.append((share, all(a == b for a, b in pairs)))
-    return (max(s for s, _ in found), any(e for _, e in found)) if found else None
+    stretches = {at: found for at, found in sorted(stretches.items()) if consistent(found[1])}
+    places, best = list(stretches), None
+    for at in places:
+        near = places[bisect_left(places, at - reach) : bisect_right(places, at + reach)]
+        seen, pairs = set(), set()
+        for other in sorted(near, key=lambda x: abs(x - at)):
+            if consistent(together := pairs | stretches[other][1]):
+                seen, pairs = seen | stretches[other][0], together
+        words = sum(verbatim for verbatim, _ in seen)
+        share = max(n / of[k] for k, n in ((True, words), (False, len(seen) - words)) if of[k])
+        if share >= least_share:
+            exact = all(a == b for a, b in pairs)
+            best = (max(share, best[0]), exact or best[1]) if best else (share, exact)
+            if best == (1.0, True):
+                break
+    return best
 
 
 def find_leaks(
@@ -126,7 +148,7 @@ def find_leaks(
 ) -> DataFrame:
     """Documents (doc_id, text) that hold an item of ``benchmark`` (item_id, text): one row per pair.
 
-    A pair counts where, in one stretch of the document, at least
+    A pair counts where, in one passage of the document, at least
     ``least_share`` of the item's windows match and its placeholders have
     consistent values. Windows match word by word, or, if half of their words
     are literal, as templates. Returns doc_id, item_id, share and exact, which
@@ -140,10 +162,10 @@ def find_leaks(
     def of_items(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = [(i, *row) for i, text in zip(batch["item_id"], batch["text"]) for row in item_windows(text, window, least_words)]
-            yield pd.DataFrame(rows, columns=["item_id", "verbatim", "length", "of", "hash", "position", "slots"])
+            yield pd.DataFrame(rows, columns=["item_id", "verbatim", "length", "of", "of_words", "hash", "position", "slots"])
 
     items = benchmark.where("text is not null").select(F.col("item_id").cast("string").alias("item_id"), "text").distinct()
-    items = materialize(items.mapInPandas(of_items, f"item_id string, verbatim boolean, length int, of int, {WINDOWS}"), "item-windows")
+    items = materialize(items.mapInPandas(of_items, f"item_id string, verbatim boolean, length int, of int, of_words int, {WINDOWS}"), "item-windows")
     lengths = [tuple(r) for r in items.select("verbatim", "length").distinct().orderBy("verbatim", "length").collect()]
     # A filter of fixed size, however large the benchmark: windows that miss it match no item.
     filled = items.select(F.col("hash").bitwiseAND((1 << FILTER_BITS) - 1).cast("int").alias("bit")).distinct().toPandas()["bit"]
@@ -170,15 +192,15 @@ def find_leaks(
             # One pair at a time: as Python objects, the rows of a whole batch would fill the memory.
             for pair in (batch.slice(i, 1).to_pylist()[0] for i in range(batch.num_rows)):
                 of = {True: pair["of_words"], False: pair["of_template"]}
-                if best := best_match(pair["rows"], of, least_share):
+                if best := best_match(pair["rows"], of, least_share, max(window, pair["of_words"] // 2)):
                     rows.append({"doc_id": pair["doc_id"], "item_id": pair["item_id"], "share": best[0], "exact": best[1]})
             yield pa.RecordBatch.from_pylist(rows, FOUND)
 
     found = docs.where("text is not null").select(F.col("doc_id").cast("long"), "text").mapInPandas(of_docs, f"doc_id long, {WINDOWS}")
-    items = items.select("item_id", "verbatim", "of", "hash", F.col("position").alias("item_position"), F.col("slots").alias("item_slots"))
+    items = items.select("item_id", "verbatim", "of", "of_words", "hash", F.col("position").alias("item_position"), F.col("slots").alias("item_slots"))
     matches = found.join(items, "hash").withColumn("stretch", F.col("position") - F.col("item_position"))
     pairs = matches.groupBy("doc_id", "item_id").agg(
-        F.max(F.when(F.col("verbatim"), F.col("of"))).alias("of_words"),
+        F.max("of_words").alias("of_words"),
         F.max(F.when(~F.col("verbatim"), F.col("of"))).alias("of_template"),
         F.collect_set(F.struct("verbatim", "stretch", "item_position", "item_slots", "slots")).alias("rows"),
     )
