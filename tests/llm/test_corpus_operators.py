@@ -142,6 +142,15 @@ def test_leaks_with_longer_names_and_added_words(spark):
     assert leaks(spark, longer, longer.replace("old shop", "old red shop")) == {0: True}
 
 
+def test_leaks_wherever_an_item_starts(spark):
+    item = "What is the capital of France today?"
+    for before in ("", "Geography quiz\n", "Geography Quiz\n", "He asked: ", "and then "):
+        texts = [before + item, before + item.replace("France", "New Zealand"), before + item.replace(" capital", "\ncapital")]
+        assert leaks(spark, item, *texts, before + "What is the price of France today?") == {0: True, 1: False, 2: True}
+    item = "Did Anna buy twelve old apples and then give Anna back her money?"
+    assert leaks(spark, item, f"So {item}", f"So {item.replace('Anna', 'Boris')}", f"So {item.replace('give Anna', 'give Boris')}") == {0: True, 1: False}
+
+
 def test_packing_is_a_round_trip(spark):
     texts = [(i, " ".join(words(i, 40 * (i % 7))) + "  \n end") for i in range(60)]
     pieces = packing.pack_documents(documents(spark, texts), sequence_tokens=64, window_tokens=512).orderBy("sequence_id", "offset").collect()

@@ -61,13 +61,18 @@ WORDS = TemplateWords()
 
 
 class Template:
-    """The words of a text and its template. A capital after a sentence's end makes no name; names in a row are one."""
+    """The words of a text and its template. A capital after a sentence's end makes no name; names in a row are one.
 
-    def __init__(self, text: str):
+    Line breaks mean nothing, so a text reads the same however it is wrapped.
+    ``inside`` reads it as if it went on in a sentence: a capital at its start
+    makes a name, too.
+    """
+
+    def __init__(self, text: str, inside: bool = False):
         words = [w for w in map(WORDS.__getitem__, text.split()) if w]
         hashes, kinds, ends, self.values, open_ended = zip(*words) if words else ((), (), (), (), ())
         self.words, kinds = np.array(hashes, np.uint64), np.array(kinds, np.int8)
-        kinds[(kinds == NAME) & np.array([True, *ends[:-1]])[: len(words)]] = LITERAL
+        kinds[(kinds == NAME) & np.array([not inside, *ends[:-1]])[: len(words)]] = LITERAL
         name = kinds == NAME
         goes_on = np.zeros(len(words), bool)
         goes_on[1:] = name[1:] & name[:-1] & np.array(open_ended[:-1], bool)
@@ -98,18 +103,48 @@ class Template:
 
 
 def item_windows(text: str, window: int, least_words: int) -> Iterator[tuple[bool, int, int, int, int, int, list[str]]]:
-    """Windows of a benchmark item: (verbatim, length, how many there are, how many word by word, hash, position, slots)."""
-    item = Template(text)
-    for verbatim, n in ((True, len(item.words)), (False, len(item.hashes))):
-        if n >= least_words:
-            hashes, at = item.windows(verbatim, length := min(window, n))
-            for h, i in zip(hashes.tolist(), at.tolist()):
-                yield verbatim, length, len(at), len(item.words) - min(window, len(item.words)) + 1, h, i if verbatim else int(item.starts[i]), [] if verbatim else item.slots(i, length)
+    """Windows of a benchmark item: (verbatim, length, how many there are, how many word by word, hash, position, slots).
+
+    What stands before an item in a document decides whether its first word
+    reads as a name there, so its first template window comes in both readings.
+    Names that the words around the item may lengthen are marked: ``^`` where
+    words may come before them, ``$`` after them.
+    """
+    item, inside = Template(text), Template(text, inside=True)
+    of_words = max(len(item.words) - window, 0) + 1
+    if len(item.words) >= least_words:
+        length = min(window, len(item.words))
+        hashes, at = item.windows(True, length)
+        yield from ((True, length, of_words, of_words, h, i, []) for h, i in zip(hashes.tolist(), at.tolist()))
+    of = 0
+    for reading in (item, inside):
+        if (n := len(reading.hashes)) < least_words or reading is inside and (not of or inside.kinds[0] != NAME):
+            continue
+        length = min(window, n)
+        hashes, at = reading.windows(False, length)
+        of = of or len(at)
+        # The first name ends where that of the other reading does, if the first word may belong to it.
+        first = 1 if reading is item and len(inside.hashes) < n else 0
+        for h, i in zip(hashes.tolist(), at.tolist()):
+            if reading is item or i == 0:
+                named = [k for k in range(i, i + length) if reading.kinds[k] != LITERAL]
+                marks = ["" if reading.kinds[k] != NAME else "^" if k <= first else "$" if k == n - 1 else "" for k in named]
+                yield False, length, of, of_words, h, int(reading.starts[i]), [m + v for m, v in zip(marks, reading.slots(i, length))]
+
+
+def same(item: str, doc: str) -> bool:
+    """Whether a document has an item's value, to which the words around the item may have been added."""
+    if item[0] == "^":
+        return f" {doc}".endswith(f" {item[1:]}")
+    return f"{doc} ".startswith(f"{item[1:]} ") if item[0] == "$" else item == doc
 
 
 def consistent(pairs: set[tuple[str, str]]) -> bool:
     """Whether the values of an item and of a document, as pairs, match one to one."""
-    return len({a for a, _ in pairs}) == len(pairs) == len({b for _, b in pairs})
+    inner = {a: b for a, b in pairs if a[0] not in "^$"}
+    outer = [(a, b) for a, b in pairs if a[0] in "^$"]
+    one_to_one = len(inner) == len(pairs) - len(outer) == len(set(inner.values()))
+    return one_to_one and all(same(a[0] + v, b) for a, b in outer for k, v in inner.items() if same(a[0] + k, a[1:]))
 
 
 def best_match(rows: list[dict], of: dict[bool, int], least_share: float, reach: int) -> tuple[float, bool] | None:
@@ -136,7 +171,7 @@ def best_match(rows: list[dict], of: dict[bool, int], least_share: float, reach:
         words = sum(verbatim for verbatim, _ in seen)
         share = max(n / of[k] for k, n in ((True, words), (False, len(seen) - words)) if of[k])
         if share >= least_share:
-            exact = all(a == b for a, b in pairs)
+            exact = all(same(a, b) for a, b in pairs)
             best = (max(share, best[0]), exact or best[1]) if best else (share, exact)
             if best == (1.0, True):
                 break
