@@ -217,3 +217,13 @@ def test_fingerprints(spark):
     df = documents(spark, [(1, text), (2, text.upper()), (3, None), (4, "")]).select("doc_id", spots(F.col("text")).alias("s"))
     rows = {r.doc_id: r for r in df.select("doc_id", fingerprint(F.col("s")).alias("f"), likeness(F.col("s"), F.col("s")).alias("l")).collect()}
     assert rows[1].f == rows[2].f != rows[3].f == rows[4].f and rows[1].l == 1.0
+
+
+def test_fingerprints_cover_texts_without_function_words(spark):
+    menu = "Menu today: " + " ".join(words(4, 60))
+    prose = "The cat sat on the mat and the dog ran to the old barn. "
+    texts = [menu, menu + " soup", "Menu today: " + " ".join(words(5, 60)), prose + menu, prose + menu.replace(menu.split()[40], "soup"), "red hot soup bowl", "red hot soup plate"]
+    df = documents(spark, list(enumerate(texts))).select("doc_id", spots(F.col("text")).alias("s"))
+    found = {r.doc_id: set(r.s) for r in df.collect()}
+    alike = lambda a, b: len(found[a] & found[b]) / len(found[a] | found[b])
+    assert 0.9 < alike(0, 1) < 1 and alike(0, 2) < 0.1 and 0.8 < alike(3, 4) < 1 and alike(5, 6) < 1

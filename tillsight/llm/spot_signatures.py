@@ -2,8 +2,9 @@
 
 Frequent function words are spread through running text but rare in menus and
 boilerplate. Each one, with the next content words after it, is a spot; the set
-of a text's spots is its fingerprint. Sets are filed by length, and only those
-whose lengths allow a likeness are compared.
+of a text's spots is its fingerprint. Where function words are missing, as in
+tables, lists and other languages, every word starts a spot. Two sets are
+compared only if their lengths allow a likeness.
 """
 
 from __future__ import annotations
@@ -24,6 +25,9 @@ ANCHORS = (
     "con del el en es las los no para por se su y"
 ).split()
 
+#: So many words in a row without an anchor all start spots.
+LONG_GAP = 8
+
 #: Lengths grow by this factor from one partition to the next.
 LEAST_LIKENESS = 0.1
 STEP = math.log(1 / LEAST_LIKENESS)
@@ -33,7 +37,9 @@ def spots(text: Column) -> Column:
     """The sorted distinct hashes of a text's spots, array<int>.
 
     A spot is an anchor and the two content words after it, with anchors in
-    between left out. The start of a text counts as an anchor; a text too short
+    between left out. The start of a text counts as an anchor. Of ``LONG_GAP``
+    or more words without an anchor, and of a text without any, each three in a
+    row are a spot, too, so that no part of a text goes without. A text too short
     for any spot, a null one among them, has a single one made of all its words.
     """
     words = F.concat(F.lit(" ^"), as_words(text))
@@ -41,6 +47,10 @@ def spots(text: Column) -> Column:
     skipped = f"(?: {MARK}[^ ]+)*+"
     chains = F.regexp_extract_all(marked, F.lit(f"{MARK}(?=([^ ]+{skipped} [^ {MARK}]+{skipped} [^ {MARK}]+))"), F.lit(1))
     chains = F.regexp_replace(F.array_join(chains, "\n"), f" {MARK}[^ \n]+", "")
+    gap = f"(?: [^ {MARK}]+){{{LONG_GAP},}}+|(?<=\\^)(?: [^ {MARK}]+){{3,}}+(?= $)"
+    gaps = F.array_join(F.regexp_extract_all(marked, F.lit(gap), F.lit(0)), "\n")
+    triples = F.array_join(F.regexp_extract_all(gaps, F.lit(" (?=([^ \n]+ [^ \n]+ [^ \n]+))"), F.lit(1)), "\n")
+    chains = F.concat_ws("\n", F.nullif(chains, F.lit("")), F.nullif(triples, F.lit("")))
     found = F.split(F.coalesce(F.nullif(chains, F.lit("")), words), "\n")
     return F.sort_array(F.array_distinct(F.transform(found, lambda spot: F.hash(spot))))
 
