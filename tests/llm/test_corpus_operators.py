@@ -96,6 +96,16 @@ def test_license_places_and_suppression(spark):
     assert row.labels == "apache,apache-2.0,cc-by,cc-by-nc-4.0,mit"
 
 
+def test_short_license_notices(spark):
+    notices = {
+        "https://opensource.org/licenses/MIT": "mit", "Licensed under MIT": "mit", "MIT licence": "mit", "GNU GPL v3": "gpl-3.0", "GNU GPL": "gpl",
+        "See https://opensource.org/license/bsd-3-clause": "bsd-3-clause", "the Boost Software Licence": "bsl-1.0", "Submit it under it": "",
+        "released under the terms of the GPL version 2": "gpl-2.0", "Licensed under Apache 2.0": "apache-2.0",
+    }
+    rows = licenses.scan_licenses(documents(spark, list(enumerate(notices)))).orderBy("doc_id").collect()
+    assert {text: r.labels for text, r in zip(notices, rows)} == notices
+
+
 def test_near_duplicates_equal_brute_force(spark):
     rng, texts = random.Random(3), []
     for i in range(300):

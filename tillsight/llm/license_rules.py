@@ -9,6 +9,9 @@ from __future__ import annotations
 
 import re
 
+#: How notices in running text begin.
+UNDER = r"(?:released|licen[cs]ed|distributed|available|published) under (?:the )?(?:terms of the )?"
+
 #: keyword: (SPDX-style label, regular expression of the notice)
 FAMILIES: dict[str, tuple[tuple[str, str], ...]] = {
     "apache": (
@@ -16,7 +19,9 @@ FAMILIES: dict[str, tuple[tuple[str, str], ...]] = {
         ("apache-2.0", r"apache org licenses license 2 0"),
         ("apache-1.1", r"(?:the )?apache (?:software )?licen[cs]e (?:version |v )?1 1"),
         ("apache-1.0", r"(?:the )?apache (?:software )?licen[cs]e (?:version |v )?1(?: 0)?"),
-        ("apache", r"licensed under (?:the )?apache"),
+        ("apache-2.0", rf"{UNDER}apache (?:version |v )?2(?: 0)?"),
+        ("apache-2.0", r"apache v?2(?: 0)? licen[cs]ed?"),
+        ("apache", rf"{UNDER}apache"),
     ),
     "gnu": (
         ("agpl-3.0", r"gnu affero general public licen[cs]e (?:as published by the free software foundation )?(?:either )?(?:version |v )3"),
@@ -40,6 +45,14 @@ FAMILIES: dict[str, tuple[tuple[str, str], ...]] = {
         ("lgpl-2.1", r"lgpl ?v? ?2 1"),
         ("gpl-3.0", r"gpl ?v? ?3(?: 0)?"),
         ("gpl-2.0", r"gpl ?v? ?2(?: 0)?"),
+        ("agpl-3.0", r"agpl version 3(?: 0)?"),
+        ("lgpl-3.0", r"lgpl version 3(?: 0)?"),
+        ("lgpl-2.1", r"lgpl version 2 1"),
+        ("gpl-3.0", r"gpl version 3(?: 0)?"),
+        ("gpl-2.0", r"gpl version 2(?: 0)?"),
+        ("agpl", rf"{UNDER}agpl"),
+        ("lgpl", rf"{UNDER}lgpl"),
+        ("gpl", rf"{UNDER}gpl"),
         ("gpl", r"(?:under|of) the gpl"),
     ),
     "cc by": (
@@ -81,11 +94,15 @@ FAMILIES: dict[str, tuple[tuple[str, str], ...]] = {
         ("cc0-1.0", r"creativecommons org publicdomain zero"),
     ),
     "cc0": (("cc0-1.0", r"cc0(?: 1 0)?(?: universal)?"),),
-    "mit license": (
-        ("mit", r"(?:released|licensed|distributed|available) under the mit license"),
+    " mit ": (
+        ("mit", rf"{UNDER}mit(?: licen[cs]e)?"),
         ("mit", r"opensource org licenses mit license"),
-        ("mit", r"the mit license"),
+        ("mit", r"(?:the )?mit(?: x11| expat)? licen[cs]ed?"),
+        ("mit", r"licen[cs]e (?:is )?mit"),
     ),
+    "isc": (("isc", rf"{UNDER}isc(?: licen[cs]e)?"), ("isc", r"isc licen[cs]ed?")),
+    "mpl": (("mpl-2.0", r"mpl ?v? ?2(?: 0)?"), ("mpl-1.1", r"mpl ?v? ?1 1"), ("mpl", rf"{UNDER}mpl")),
+    "unlicense": (("unlicense", r"(?:the unlicense|unlicense org)"), ("unlicense", rf"{UNDER}unlicense")),
     "permission is hereby granted": (
         ("mit", r"permission is hereby granted free of charge to any person obtaining a copy of this software"),
         ("bsl-1.0", r"permission is hereby granted free of charge to any person or organization obtaining a copy of the software"),
@@ -105,7 +122,8 @@ FAMILIES: dict[str, tuple[tuple[str, str], ...]] = {
         ("bsd-3-clause", r"(?:new bsd|modified bsd|revised bsd|bsd 3 clause|3 clause bsd)(?: licen[cs]e)?"),
         ("bsd-4-clause", r"(?:original bsd|bsd 4 clause|4 clause bsd)(?: licen[cs]e)?"),
         ("0bsd", r"(?:0bsd|zero clause bsd|bsd zero clause)(?: licen[cs]e)?"),
-        ("bsd", r"bsd (?:style )?licen[cs]e"),
+        ("bsd", r"bsd (?:style )?licen[cs]ed?"),
+        ("bsd", rf"{UNDER}bsd"),
     ),
     "mozilla": (
         ("mpl-2.0", r"mozilla public licen[cs]e (?:version |v )?2(?: 0)?"),
@@ -176,6 +194,13 @@ FAMILIES: dict[str, tuple[tuple[str, str], ...]] = {
 }
 
 
+#: Both spellings of the licenses that are known by name only.
+FAMILIES["licence"] = tuple((label, regex.replace("license", "licence")) for label, regex in FAMILIES["license"])
+
+#: Sites with a page for each license, whose addresses end in its label.
+SITES = ("opensource org", "spdx org", "choosealicense com")
+
+
 def required_words(regex: str) -> str:
     """The longest fixed stretch of a signature, which every match contains."""
     return max(re.split(r"\((?:[^()]|\([^()]*\))*\)\??|\[[^]]*\](?:\{[^}]*\})?|.\?", regex), key=len)
@@ -184,16 +209,18 @@ def required_words(regex: str) -> str:
 def signature_rules() -> dict[str, list[tuple[int, str, float, str, str]]]:
     """keyword: (rank, label, strength, regular expression, required words); a lower rank goes first.
 
-    Machine-readable tags (``SPDX-License-Identifier: ...``) are written from
-    the labels and come before all prose notices.
+    Machine-readable tags (``SPDX-License-Identifier: ...``) and addresses of
+    license pages are written from the labels and come before all prose notices.
+    Of those, the ones that name a version come first, whatever their family.
     """
     labels = sorted({label for rules in FAMILIES.values() for label, _ in rules}, key=lambda x: (-len(x), x))
-    tags = [(label, f"spdx license identifier {' '.join(re.findall('[a-z0-9]+', label))}(?: only| or later)?") for label in labels]
-    ranked = {"spdx": [(i, label, 1.0, regex, required_words(regex)) for i, (label, regex) in enumerate(tags)]}
-    rank = len(tags)
-    for keyword, rules in FAMILIES.items():
-        ranked[keyword] = []
-        for label, regex in rules:
-            ranked[keyword].append((rank, label, 0.9 if re.search(r"\d$", label) else 0.7, regex, required_words(regex)))
-            rank += 1
+    words = {label: " ".join(re.findall("[a-z0-9]+", label)) for label in labels}
+    written = [("spdx", label, f"spdx license identifier {words[label]}(?: only| or later)?") for label in labels]
+    written += [(site, label, f"{site} licenses? {words[label]}(?: only| or later)?") for site in SITES for label in labels]
+    prose = [(keyword, *rule) for keyword, rules in FAMILIES.items() for rule in rules]
+    prose.sort(key=lambda rule: not re.search(r"\d", rule[1]))
+    ranked: dict[str, list] = {}
+    for rank, (keyword, label, regex) in enumerate(written + prose):
+        strength = 1.0 if rank < len(written) else 0.9 if re.search(r"\d$", label) else 0.7
+        ranked.setdefault(keyword, []).append((rank, label, strength, regex, required_words(regex)))
     return ranked
