@@ -163,6 +163,7 @@ def test_leaks_wherever_an_item_starts(spark):
 
 def test_packing_is_a_round_trip(spark):
     texts = [(i, " ".join(words(i, 40 * (i % 7))) + "  \n end") for i in range(60)]
+    texts += [(60, "Models end a text with <|endoftext|> or with<|endoftext|><|endoftext|>  two"), (61, "<|endoftext|>")]
     pieces = packing.pack_documents(documents(spark, texts), sequence_tokens=64, window_tokens=512).orderBy("sequence_id", "offset").collect()
     filled, ids = collections.Counter(), collections.defaultdict(dict)
     for p in pieces:

@@ -28,18 +28,21 @@ class BpeEncoder(dict):
     """Maps a stretch of text, read with a space before it, to its ids as little-endian bytes.
 
     A space between two other characters always starts a new pre-token, so a
-    text may be cut there and the ids of its stretches joined. The ids equal
-    those of the file's own tokenizer without special tokens.
+    text may be cut there and the ids of its stretches joined. The file's added
+    tokens have their own ids wherever a text holds them, and are cut out first.
+    The ids equal those of the file's own tokenizer, which adds none by itself.
     """
 
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as file:
-            vocab = json.load(file)["model"]["vocab"]
+            contents = json.load(file)
+        vocab, added = contents["model"]["vocab"], {t["content"]: t["id"] for t in contents.get("added_tokens", ())}
         symbols = byte_symbols()
-        ranks = {bytes(symbols[c] for c in token): i for token, i in vocab.items() if all(c in symbols for c in token)}
-        ranks = {token: i for token, i in ranks.items() if token != b"<|endoftext|>"}
+        ranks = {bytes(symbols[c] for c in token): i for token, i in vocab.items() if token not in added and all(c in symbols for c in token)}
         self.bpe = tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
-        self.dtype = np.dtype("<u2" if max(ranks.values()) < 1 << 16 else "<u4")
+        self.dtype = np.dtype("<u2" if max(*ranks.values(), *added.values()) < 1 << 16 else "<u4")
+        self.added = {token: np.array([i], self.dtype).tobytes() for token, i in added.items()}
+        self.cuts = re.compile(f"({'|'.join(map(re.escape, sorted(added, key=len, reverse=True)))})") if added else None
 
     def direct(self, text: str) -> bytes:
         return np.array(self.bpe.encode_ordinary(text), self.dtype).tobytes()
@@ -53,6 +56,11 @@ class BpeEncoder(dict):
         return ids
 
     def encode(self, text: str) -> bytes:
+        parts = self.cuts.split(text) if self.cuts else [text]
+        return b"".join([self.added[part] if i % 2 else self.between(part) for i, part in enumerate(parts)])
+
+    def between(self, text: str) -> bytes:
+        """The ids of a text without added tokens."""
         first, *rest = re.split(r"(?<=\S) (?=\S)", text) if re.search(r"\s\s", text) else text.split(" ")
         return self.direct(first) + b"".join([self[stretch] for stretch in rest])
 
