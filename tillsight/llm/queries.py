@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsight.llm import decontamination, licenses, near_duplicates, packing, secrets, sharding, toxicity, url_rules, warc
+from tillsight.llm import decontamination, licenses, near_duplicates, packing, secrets, sharding, similar_vectors, toxicity, url_rules, vector_codes, warc
 from tillsight.sources.tables import read_table
 from tillsight.sources.workspace import new_run_dir
 
@@ -58,3 +58,13 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents that share at least 85 % of their three-word shingles."""
     return near_duplicates.near_duplicates(read_table(spark, data_dir, "documents"), width=3, percent=85)
+
+
+def vector_code_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compress all embedding vectors to 16 codes of one byte each."""
+    return vector_codes.compress_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def near_equal_vector_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the embedding vectors that have a cosine of 0.95 or more."""
+    return similar_vectors.near_equal_vectors(read_table(spark, data_dir, "embeddings"))
