@@ -119,11 +119,12 @@ def link_counts(members: DataFrame, cosine: float) -> DataFrame:
     bounded size over many tasks.
     """
     mean = Summarizer.mean(array_to_vector(F.col("vector").cast("array<double>")))
-    centres = members.groupBy("component").agg(vector_to_array(mean).alias("centre"))
+    # Stored, so that a join with a large group is dealt out over several tasks.
+    centres = materialize(members.groupBy("component").agg(vector_to_array(mean).alias("centre")), "group-centres")
     half = float(np.sqrt((1 + cosine) / 2)) + 1e-9
     inner = F.coalesce(dot("vector", "centre") >= half * F.sqrt(dot("vector", "vector")) * F.sqrt(dot("centre", "centre")), F.lit(False))
     placed = materialize(members.join(centres, "component").select("component", "vec_id", "vector", inner.alias("inner")), "placed-vectors")
-    groups = placed.groupBy("component").agg(F.count("*").alias("n"), F.count_if("inner").alias("n_inner"))
+    groups = materialize(placed.groupBy("component").agg(F.count("*").alias("n"), F.count_if("inner").alias("n_inner")), "group-sizes")
     placed = placed.join(groups, "component")
     counted = placed.where("inner").select("vec_id", (F.col("n_inner") - 1).alias("n_links"))
 
