@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsight.llm import decontamination, licenses, near_duplicates, packing, secrets, sharding, similar_vectors, toxicity, url_rules, vector_codes, warc
+from tillsight.llm import collocations, decontamination, licenses, near_duplicates, packing, secrets, sharding, similar_vectors, toxicity, url_rules, vector_codes, warc
 from tillsight.sources.tables import read_table
 from tillsight.sources.workspace import new_run_dir
 
@@ -68,3 +68,8 @@ def vector_code_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_equal_vector_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the embedding vectors that have a cosine of 0.95 or more."""
     return similar_vectors.near_equal_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the phrases of two and three words that belong together most, for each language."""
+    return collocations.collocations(read_table(spark, data_dir, "documents"))
