@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from tillsight.functions.numeric import whole_part
 from tillsight.operators import keyed_reports
 from tillsight.operators.quality import basket_consistency
 from tillsight.sources.delimited import write_header_csv
@@ -39,3 +40,13 @@ def test_a_missing_province_splits_a_basket(spark):
 def test_header_csv_keeps_outer_spaces(spark, tmp_path):
     write_header_csv(spark.createDataFrame([(" EVT-1 ",)], "event_id string"), str(tmp_path / "out"))
     assert spark.read.option("header", True).csv(str(tmp_path / "out")).first().event_id == " EVT-1 "
+
+
+def test_whole_part_is_cut_from_the_written_digits(spark):
+    cases = {
+        "1.12345678901e11": 112345678901, "199999999999.5e-11": 1, "1.99999999999": 1, "3": 3, "+4.": 4, ".5": 0, "-1.9": -1, "-0.9e0": 0,
+        "1e2": 100, "12.5E+1": 125, "0.0012e3": 1, "5e-99999999999": 0, "0e99999999999": 0, "1e99999999999": None, "1e19": None,
+        "9223372036854775807.9": 9223372036854775807, "9223372036854775808": None, "000123e1": 1230, "two": None, "1.5d": None, "NaN": None, "": None, None: None,
+    }
+    rows = spark.createDataFrame([(text,) for text in cases], "text string")
+    assert {r.text: r.n for r in rows.select("text", whole_part(rows.text, "long").alias("n")).collect()} == cases

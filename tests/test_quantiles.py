@@ -38,3 +38,10 @@ def test_one_value_repeated_on_most_rows(spark):
     values = [7.0] * 500 + [1.0, 100.0]
     got, _ = _run(spark, values, slices=8)
     assert got == pytest.approx(list(np.quantile(np.array(values), PROBS)))
+
+
+def test_extreme_values_among_ordinary_ones(spark):
+    values = [1e300, -1e300, 5e-324, 0.0, -0.0, float("inf"), *[i / 100 for i in range(1, 3000)]]
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    row = exact_quantiles(df, "x", [0.25, 0.5, 0.75]).first()
+    assert list(row)[:3] == pytest.approx(list(np.quantile(np.array(values), [0.25, 0.5, 0.75])))

@@ -60,8 +60,17 @@ def large_amount(trimmed: Column) -> Column:
 
 
 def whole_part(trimmed: Column, dtype: str = "int") -> Column:
-    """Whole-number part of a numeric text (1.5 gives 1), null outside the type's range.
+    """Whole-number part of a numeric text (1.5 and 15e-1 give 1), null outside the type's range.
 
-    Further decimals are cut off before the conversion, which would round them up.
+    It is cut out of the digits, as a conversion could round up the digits behind it.
     """
-    return F.regexp_replace(trimmed, r"(\.[0-9]{10})[0-9]+", "$1").try_cast(DecimalType(38, 10)).try_cast(dtype)
+    sign = F.when(trimmed.startswith("-"), F.lit("-0")).otherwise(F.lit("0"))
+    before, after = (F.regexp_extract(trimmed, rf"\A[+-]?([0-9]*)\.?([0-9]*)", i) for i in (1, 2))
+    exponent = F.regexp_extract(trimmed, r"[eE]([+-]?[0-9]+)\z", 1)
+    # An exponent too long for a number moves every digit away.
+    places = F.coalesce(exponent.try_cast("int"), F.when(exponent.startswith("-"), -10_000_000).otherwise(10_000_000))
+    digits, point = F.concat(before, after), F.length(before) + F.greatest(F.least(places, F.lit(10_000_000)), F.lit(-10_000_000))
+    # A whole part that ends more than 40 zeros after its digits is zero or out of any type's range.
+    moved = F.when(point <= 0, F.lit("")).otherwise(F.rpad(digits, F.least(point, F.length(digits) + 40), "0"))
+    whole = F.when(exponent == "", before).otherwise(moved)
+    return F.when(is_finite_number(trimmed), F.concat(sign, whole).try_cast(dtype))

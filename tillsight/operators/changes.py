@@ -34,6 +34,7 @@ def judge_changes(changes: DataFrame, stores: DataFrame, products: DataFrame) ->
         "change_time",
         op.alias("op_norm"),
         row_key(t("store_id"), F.col("event_time"), t("event_id")).alias("row_key"),
+        F.to_date("event_time").alias("sale_day"),
         *keyed_values(),
         reason.alias("ignore_reason"),
     )

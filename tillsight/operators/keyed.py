@@ -139,44 +139,57 @@ def load_keyed_events(
     result holds its rows too; a delivered line replaces the row of its key.
     The earlier feed is not read again. ``table_path`` must be a new folder.
 
-    The feed is validated once: a narrow verdict per line (arrival, key and
-    stored cells for accepted lines, reasons for rejected ones) is stored in
-    the shared folder, and the table, the reject log and the summary all read
-    that. The number of key ranges grows with the rows, so that each sorting
-    task has about ``rows_per_range`` of them at any size.
+    The number of key ranges grows with the rows, so that each sorting task
+    has about ``rows_per_range`` of them at any size.
     """
     spark = events.sparkSession
-    validated = validate_for_ingest(events, stores, products)
-    accepted = F.col("accepted")
-    verdict = store_once(
-        validated.select(
-            "accepted",
-            "source_file",
-            "line_number",
-            "event_id",
-            F.when(accepted, row_key(t("store_id"), F.col("event_time"), t("event_id"), zone)).alias("row_key"),
-            *[F.when(accepted, c).alias(name) for c, name in zip(keyed_values(), VALUE_COLUMNS)],
-            F.when(~accepted, ingest_reasons(F.col("event_time"))).alias("rejection_reason"),
-        ),
-        "verdicts",
-    )
-    table = latest_per_key(verdict.where(accepted), ["source_file", "line_number"])
-    rows = verdict.where(accepted).count()
+    verdict = line_verdicts(events, stores, products, zone)
+    table = latest_per_key(verdict.where("accepted"), ["source_file", "line_number"])
+    rows = verdict.where("accepted").count()
     if existing is not None:
         rows += existing.count()
         table = existing.join(table.select("row_key"), "row_key", "left_anti").unionByName(table)
     ranges = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-rows // rows_per_range))
     write_keyed(table, table_path, ranges)
     if reject_path is not None:
-        rejects = verdict.where(~accepted).select("source_file", "line_number", "event_id", "rejection_reason")
-        rejects.write.mode("errorifexists").parquet(reject_path)
-    summary = verdict.agg(
+        rejects_of(verdict).write.mode("errorifexists").parquet(reject_path)
+    return spark.read.parquet(table_path), summary_of(verdict)
+
+
+def line_verdicts(events: DataFrame, stores: DataFrame, products: DataFrame, zone: str = "UTC") -> DataFrame:
+    """Validate the feed once and store a narrow verdict per line in the shared folder.
+
+    Accepted lines have their row key, the day of its time and the stored cells, rejected ones their reasons.
+    """
+    validated = validate_for_ingest(events, stores, products)
+    accepted = F.col("accepted")
+    time = F.col("event_time") if zone == "UTC" else F.convert_timezone(F.lit(zone), F.lit("UTC"), F.col("event_time"))
+    verdict = validated.select(
+        "accepted",
+        "source_file",
+        "line_number",
+        "event_id",
+        F.when(accepted, row_key(t("store_id"), F.col("event_time"), t("event_id"), zone)).alias("row_key"),
+        F.when(accepted, F.to_date(time)).alias("sale_day"),
+        *[F.when(accepted, c).alias(name) for c, name in zip(keyed_values(), VALUE_COLUMNS)],
+        F.when(~accepted, ingest_reasons(F.col("event_time"))).alias("rejection_reason"),
+    )
+    return store_once(verdict, "verdicts")
+
+
+def rejects_of(verdict: DataFrame) -> DataFrame:
+    """The rejected lines among :func:`line_verdicts` with their reasons."""
+    return verdict.where("not accepted").select("source_file", "line_number", "event_id", "rejection_reason")
+
+
+def summary_of(verdict: DataFrame) -> DataFrame:
+    """How many lines :func:`line_verdicts` processed, inserted and rejected, and accepted without a key."""
+    return verdict.agg(
         F.count(F.lit(1)).alias("processed"),
-        F.count_if(accepted).alias("inserted"),
-        F.count_if(~accepted).alias("rejected"),
-        F.count_if(accepted & F.col("row_key").isNull()).alias("errors"),
+        F.count_if("accepted").alias("inserted"),
+        F.count_if(~F.col("accepted")).alias("rejected"),
+        F.count_if(F.col("accepted") & F.col("row_key").isNull()).alias("errors"),
     )
-    return spark.read.parquet(table_path), summary
 
 
 # Lookups. Keys compare by UTF-8 bytes, Spark's default string ordering.

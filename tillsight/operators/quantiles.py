@@ -1,73 +1,68 @@
-"""Exact quantiles without gathering the values in one task.
+"""Exact quantiles without gathering or sorting the values.
 
 Spark's ``percentile`` merges one value-to-count map per group in a single
-task, so a global quantile holds every distinct value in one place. This
-operator finds the same linearly interpolated quantiles (position
-``q * (n - 1)`` among the sorted values) with bounded state per task:
-
-1. count each distinct value (partially aggregated, so a value repeated on a
-   third of all rows is one row after the map side);
-2. cut the value range into equal-width slices between the exact minimum and
-   maximum, which every evaluation computes identically;
-3. number the values inside each slice with a running count, and add the
-   total of all earlier slices, taken from one small per-slice aggregate;
-4. pick, in one global aggregate, the values whose rank interval holds the
-   two ranks around each position, and interpolate.
-
-Only per-slice totals (one row per slice) and single-row aggregates are ever
-broadcast.
+task, so a global quantile holds every distinct value in one place. Here the
+values are only counted, piece by piece: a first pass counts them in pieces
+that widen with the size of the values, so that a few extreme ones don't crowd
+the rest into one piece. The pieces that hold the wanted ranks are then cut
+finer, until each holds one value only. Two or three passes do for amounts of
+money. Quantiles are linearly interpolated at ``q * (n - 1)`` among the sorted
+values.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+import math
 
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-def exact_quantiles(
-    df: DataFrame, column: str | Column, probabilities: list[float], slices: int | None = None
-) -> DataFrame:
-    """One row: ``q0``, ``q1``, ... for ``probabilities``, plus ``n`` (values present).
 
-    Nulls are skipped; every quantile is null when there are no values.
-    """
-    spark = df.sparkSession
-    slices = slices or 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    value = (F.col(column) if isinstance(column, str) else column).cast("double")
-    present = df.select(value.alias("v")).where(F.col("v").isNotNull() & ~F.isnan("v"))
+Piece = tuple[float, float, int]  # lowest and highest value, number of values
 
-    bounds = present.agg(F.min("v").alias("lo"), F.max("v").alias("hi"), F.count(F.lit(1)).alias("n"))
-    counts = present.groupBy("v").agg(F.count(F.lit(1)).alias("c"))
-    width = F.col("hi") - F.col("lo")
-    slice_of = F.when(
-        width > 0, F.least(F.floor((F.col("v") - F.col("lo")) / width * slices), F.lit(slices - 1))
-    ).otherwise(F.lit(0))
-    # The bounds are one row, so the broadcast has a proven size.
-    sliced = counts.crossJoin(F.broadcast(bounds)).select("v", "c", "n", slice_of.cast("int").alias("slice"))
 
-    totals = sliced.groupBy("slice").agg(F.sum("c").alias("total"))
-    # At most ``slices`` rows, so this unpartitioned window is small by construction.
-    before = Window.orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select("slice", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("offset"))
+def _counted(values: DataFrame, of: Column, piece: Column) -> dict[int, list[Piece]]:
+    """The values counted in pieces, lowest first, for each range that ``of`` numbers."""
+    pieces = values.groupBy(of.alias("of"), piece.alias("piece")).agg(F.min("v").alias("low"), F.max("v").alias("high"), F.count(F.lit(1)).alias("n"))
+    found = {}
+    for row in sorted(pieces.collect(), key=lambda r: r["low"]):
+        found.setdefault(row["of"], []).append((row["low"], row["high"], row["n"]))
+    return found
 
-    running = Window.partitionBy("slice").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = sliced.join(F.broadcast(offsets), "slice").select(
-        "v", "c", "n", (F.col("offset") + F.sum("c").over(running)).alias("end")
-    )
-    begin = F.col("end") - F.col("c")
 
-    picks = []
-    for i, q in enumerate(probabilities):
-        position = F.lit(float(q)) * (F.col("n") - 1)
-        for side, rank in (("lo", F.floor(position)), ("hi", F.ceil(position))):
-            picks.append(F.min(F.when((begin <= rank) & (rank < F.col("end")), F.col("v"))).alias(f"_{side}{i}"))
-    picked = ranked.agg(*picks)
+def exact_quantiles(df: DataFrame, column: str | Column, probabilities: list[float], slices: int = 4096) -> DataFrame:
+    """One row: ``q0``, ``q1``, ... for ``probabilities``, plus ``n`` (values present).
 
-    out = picked.crossJoin(bounds.select("n"))
-    cols = []
-    for i, q in enumerate(probabilities):
-        position = F.lit(float(q)) * (F.col("n") - 1)
-        frac = position - F.floor(position)
-        lo, hi = F.col(f"_lo{i}"), F.col(f"_hi{i}")
-        cols.append(F.when(F.col("n") > 0, lo + (hi - lo) * frac).alias(f"q{i}"))
-    return out.select(*cols, "n")
+    Nulls are skipped; every quantile is null when there are no values.
+    ``slices`` is the number of pieces, two at least, that a piece is cut into.
+    ``df`` is read once per pass and should be stored.
+    """
+    v = F.col("v")
+    value = (F.col(column) if isinstance(column, str) else column).cast("double")
+    values = df.select(value.alias("v")).where(v.isNotNull() & ~F.isnan(v))
+    size = F.least(F.log1p(F.abs(v)), F.lit(1000.0))
+    counted = _counted(values, F.lit(0), F.floor(F.when(v < 0, -size).otherwise(size) * 64))
+    n = sum(piece[2] for piece in counted.get(0, []))
+    places = [q * (n - 1) for q in probabilities] if n else []
+    # Per range, where the wanted ranks lie in it: {place in the range: rank}.
+    wanted = [{rank: rank for place in places for rank in (math.floor(place), math.ceil(place))}]
+    at = {}
+    while counted:
+        ranges = {}
+        for of, pieces in counted.items():
+            begin = 0
+            for low, high, count in pieces:
+                inside = {place - begin: rank for place, rank in wanted[of].items() if begin <= place < begin + count}
+                if low == high:
+                    at |= dict.fromkeys(inside.values(), low)
+                elif inside:
+                    ranges[low, high] = inside
+                begin += count
+        if not ranges:
+            break
+        wanted = list(ranges.values())
+        of = F.coalesce(*[F.when(v.between(low, high), i) for i, (low, high) in enumerate(ranges)])
+        piece = F.coalesce(*[F.when(v.between(low, high), F.floor((v - low) / (high - low) * (max(slices, 2) - 1))) for low, high in ranges])
+        counted = _counted(values.where(of.isNotNull()), of, piece)
+    quantiles = [at[math.floor(p)] + (at[math.ceil(p)] - at[math.floor(p)]) * (p - math.floor(p)) for p in places] or [None] * len(probabilities)
+    return df.sparkSession.range(1).select(*[F.lit(q).cast("double").alias(f"q{i}") for i, q in enumerate(quantiles)], F.lit(n).cast("long").alias("n"))

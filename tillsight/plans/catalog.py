@@ -16,17 +16,25 @@ from pyspark.sql import functions as F
 
 from tillsight.operators import (
     arrivals,
+    basket_rules as rules,
+    basket_totals,
     category_reports,
     changes,
     demand,
     enrich,
+    findings,
     high_value,
+    history,
     keyed,
     keyed_reports,
+    keyed_store,
+    period_counts as period_summaries,
     pipeline_aggregates,
     promotion_effect,
     quality,
     rankings,
+    reconciliation,
+    revenue_drivers,
     stats,
     transaction_reports,
     validation,
@@ -38,6 +46,7 @@ from tillsight.sources.workspace import new_run_dir, store_once
 from tillsight.sources import lines as line_sources
 from tillsight.sources.delimited import write_delimited, write_header_csv
 from tillsight.sources.lines import read_header_csv
+from tillsight.sources.parted import last_write
 from tillsight.streaming import keyed_stream
 from tillsight.sources.tables import read_feed, read_reference_lists, read_retail_events
 
@@ -227,47 +236,79 @@ def load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return keyed.load_summary(validation.validate_for_ingest(_raw(spark, data_dir), stores, products))
 
 
-def extend_keyed_table(spark: SparkSession, data_dir: str, table_path: str | None = None, zone: str = "UTC") -> DataFrame:
-    """The keyed table with the second exporter's lines added; writes table, rejects and summary to a fresh folder.
+def _keyed_store(spark: SparkSession, data_dir: str, store_path: str | None, zone: str = "UTC") -> str:
+    """The keyed store at ``store_path``, else a new one with the main feed."""
+    if store_path:
+        return store_path
+    stores, products, _ = _lists(spark, data_dir)
+    path = f"{new_run_dir(spark, 'keyed_store')}/events"
+    keyed_store.add_delivery(_raw(spark, data_dir), stores, products, path, zone)
+    return path
+
 
-    The table stored at ``table_path`` is extended, else the main feed is
-    loaded first. ``zone`` is that in which event times are read for the keys.
+def extend_keyed_table(spark: SparkSession, data_dir: str, store_path: str | None = None, zone: str = "UTC") -> DataFrame:
+    """The keyed store with the second exporter's lines merged in; rejects and summary go to a fresh folder.
+
+    The store at ``store_path`` is extended, else the main feed is loaded
+    first. ``zone`` is that in which event times are read for the keys.
     """
     stores, products, _ = _lists(spark, data_dir)
+    path = _keyed_store(spark, data_dir, store_path, zone)
+    _, verdicts = keyed_store.add_delivery(read_quoted_lines(spark, data_dir), stores, products, path, zone)
     run = new_run_dir(spark, "keyed_extension")
-    if table_path:
-        existing = spark.read.parquet(table_path)
-    else:
-        existing, _ = keyed.load_keyed_events(_raw(spark, data_dir), stores, products, f"{run}/first", zone=zone)
-    table, summary = keyed.load_keyed_events(
-        read_quoted_lines(spark, data_dir), stores, products, f"{run}/table", f"{run}/rejects", existing, zone
-    )
-    summary.write.parquet(f"{run}/summary")
-    return table
+    keyed.rejects_of(verdicts).write.parquet(f"{run}/rejects")
+    keyed.summary_of(verdicts).write.parquet(f"{run}/summary")
+    return keyed_store.stored_events(spark, path)
 
 
-def apply_event_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keyed table after the latest valid change per key; written to a fresh folder with the ignored changes."""
+def _corrected_store(spark: SparkSession, data_dir: str, path: str) -> None:
+    """Merge the change feed into the keyed store at ``path``; log the ignored changes in a fresh folder."""
     stores, products, _ = _lists(spark, data_dir)
-    base = _keyed(spark, data_dir)
-    feed = read_feed(spark, data_dir, "event_changes")
-    table, ignored = changes.apply_event_changes(base, feed, stores, products)
-    run = new_run_dir(spark, "keyed_changes")
-    keyed.write_keyed(table, f"{run}/table")
-    ignored.write.mode("errorifexists").parquet(f"{run}/ignored")
-    return spark.read.parquet(f"{run}/table")
-
-
-def restated_store_revenue(
-    spark: SparkSession, data_dir: str, loaded_path: str | None = None, corrected_path: str | None = None
-) -> DataFrame:
-    """Per store, revenue as first loaded and after corrections; reads stored keyed tables where their paths are given."""
-    columns = ["store_id", "final_price"]
-    loaded = spark.read.parquet(loaded_path) if loaded_path else _keyed(spark, data_dir, columns)
-    corrected = spark.read.parquet(corrected_path) if corrected_path else apply_event_changes(spark, data_dir)
+    _, ignored = keyed_store.add_changes(read_feed(spark, data_dir, "event_changes"), stores, products, path)
+    ignored.write.parquet(f"{new_run_dir(spark, 'keyed_changes')}/ignored")
+
+
+def apply_event_changes(spark: SparkSession, data_dir: str, store_path: str | None = None) -> DataFrame:
+    """The keyed store after the latest valid change per key; only days with a change are written again, to new folders."""
+    path = _keyed_store(spark, data_dir, store_path)
+    _corrected_store(spark, data_dir, path)
+    return keyed_store.stored_events(spark, path)
+
+
+def restated_store_revenue(spark: SparkSession, data_dir: str, store_path: str | None = None) -> DataFrame:
+    """Per store, revenue before and after the change feed was merged into the keyed store."""
+    path = _keyed_store(spark, data_dir, store_path)
+    before = last_write(spark, path)[0]
+    _corrected_store(spark, data_dir, path)
+    loaded, corrected = (keyed_store.stored_events(spark, path, as_of=as_of) for as_of in (before, None))
     return keyed_reports.restated_store_revenue(loaded, corrected)
 
 
+def event_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each keyed event with its period of validity; stored in a fresh folder."""
+    stores, products, _ = _lists(spark, data_dir)
+    judged = changes.judge_changes(read_feed(spark, data_dir, "event_changes"), stores, products)
+    return store_once(history.event_history(_keyed(spark, data_dir), judged), "event-history")
+
+
+def refresh_daily_totals(spark: SparkSession, data_dir: str, store_path: str | None = None, totals_path: str | None = None) -> DataFrame:
+    """Basket totals per store, day and hour, stored and then brought up to date with the change feed."""
+    path = _keyed_store(spark, data_dir, store_path)
+    totals = totals_path or f"{new_run_dir(spark, 'basket_totals')}/hours"
+    basket_totals.refresh_basket_totals(spark, path, totals)
+    _corrected_store(spark, data_dir, path)
+    basket_totals.refresh_basket_totals(spark, path, totals)
+    return basket_totals.stored_basket_totals(spark, totals)
+
+
+def period_counts(spark: SparkSession, data_dir: str, store_path: str | None = None, summaries_path: str | None = None) -> DataFrame:
+    """Lines, baskets and products of every period of whole months, from summaries stored per sale day."""
+    path = _keyed_store(spark, data_dir, store_path)
+    summaries = summaries_path or f"{new_run_dir(spark, 'period_counts')}/days"
+    period_summaries.refresh_summaries(spark, path, summaries)
+    return period_summaries.counts_by_period(spark, summaries)
+
+
 def report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the keyed table, register the views and run every report; one row per report."""
     stores, products, _ = _lists(spark, data_dir)
@@ -292,52 +333,38 @@ def keyed_scan(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
     return keyed.keyed_scan(_keyed(spark, data_dir), n)
 
 
-def _sample_key(table: DataFrame, column: str) -> str | None:
+def _sample_key(table: DataFrame, column: str) -> str:
     """A real value of ``column`` to look up: the one of the greatest row key.
 
     Picks one scalar on the driver so that the lookup itself is a literal
-    predicate that Parquet row-group statistics can prune.
+    predicate that Parquet statistics and Bloom filters can prune.
     """
-    row = table.agg(F.max("row_key").alias("k")).first()
-    if row is None or row["k"] is None:
-        return None
-    if column == "row_key":
-        return row["k"]
-    hit = table.where(F.col("row_key") == row["k"]).select(column).first()
-    return None if hit is None else hit[0]
-
-
-def _stored_keyed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keyed table loaded once into a fresh folder, as lookups read it."""
-    stores, products, _ = _lists(spark, data_dir)
-    table, _ = keyed.load_keyed_events(_raw(spark, data_dir), stores, products, f"{new_run_dir(spark, 'keyed')}/table")
-    return table
+    row = table.agg(F.max_by(column, "row_key")).first()
+    return row[0] or ""
 
 
-def keyed_get(spark: SparkSession, data_dir: str, key: str | None = None) -> DataFrame:
+def keyed_get(spark: SparkSession, data_dir: str, key: str | None = None, store_path: str | None = None) -> DataFrame:
     """One keyed row by exact key (by default the greatest key, as a sample lookup)."""
-    table = _stored_keyed(spark, data_dir)
-    return keyed.keyed_get(table, key if key is not None else (_sample_key(table, "row_key") or ""))
+    path = _keyed_store(spark, data_dir, store_path)
+    return keyed_store.stored_get(spark, path, key if key is not None else _sample_key(keyed_store.stored_events(spark, path), "row_key"))
 
 
-def store_prefix_scan(spark: SparkSession, data_dir: str, store: str | None = None, n: int = 5) -> DataFrame:
+def store_prefix_scan(spark: SparkSession, data_dir: str, store: str | None = None, n: int = 5, store_path: str | None = None) -> DataFrame:
     """A store's n newest events by key prefix (by default the store of the greatest key)."""
-    table = _stored_keyed(spark, data_dir)
-    return keyed.store_prefix_scan(table, store if store is not None else (_sample_key(table, "store_id") or ""), n)
+    table = keyed_store.stored_events(spark, _keyed_store(spark, data_dir, store_path))
+    return keyed.store_prefix_scan(table, store if store is not None else _sample_key(table, "store_id"), n)
 
 
-def transaction_lookup(spark: SparkSession, data_dir: str, transaction_id: str | None = None) -> DataFrame:
+def transaction_lookup(spark: SparkSession, data_dir: str, transaction_id: str | None = None, store_path: str | None = None) -> DataFrame:
     """All lines of one transaction in key order (by default that of the greatest key)."""
-    table = _stored_keyed(spark, data_dir)
-    tid = transaction_id if transaction_id is not None else (_sample_key(table, "transaction_id") or "")
-    return keyed.transaction_lookup(table, tid)
+    table = keyed_store.stored_events(spark, _keyed_store(spark, data_dir, store_path))
+    return keyed.transaction_lookup(table, transaction_id if transaction_id is not None else _sample_key(table, "transaction_id"))
 
 
-def product_lookup(spark: SparkSession, data_dir: str, product_id: str | None = None, n: int = 5) -> DataFrame:
+def product_lookup(spark: SparkSession, data_dir: str, product_id: str | None = None, n: int = 5, store_path: str | None = None) -> DataFrame:
     """The first n events of one product in key order (by default that of the greatest key)."""
-    table = _stored_keyed(spark, data_dir)
-    pid = product_id if product_id is not None else (_sample_key(table, "product_id") or "")
-    return keyed.product_lookup(table, pid, n)
+    table = keyed_store.stored_events(spark, _keyed_store(spark, data_dir, store_path))
+    return keyed.product_lookup(table, product_id if product_id is not None else _sample_key(table, "product_id"), n)
 
 
 def _landed_events_glob(data_dir: str) -> str:
@@ -350,9 +377,8 @@ def keyed_load_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     stores, products, _ = _lists(spark, data_dir)
     root = new_run_dir(spark, "keyed_stream")
     events = keyed_stream.event_stream(spark, _landed_events_glob(data_dir), files_per_batch=1)
-    for query in keyed_stream.start_keyed_load(events, stores, products, root):
-        query.awaitTermination()
-    return keyed_stream.compact_keyed(spark, root, f"{root}/table")
+    keyed_stream.start_keyed_load(events, stores, products, root).awaitTermination()
+    return keyed_stream.keyed_table(spark, root)
 
 
 def revenue_by_store_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -495,6 +521,17 @@ def daily_store_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return keyed_reports.daily_store_revenue(table)
 
 
+def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines and amounts by how the pipeline's net sales and the reports' revenue treat them."""
+    stores, products, _ = _lists(spark, data_dir)
+    return reconciliation.revenue_reconciliation(_raw(spark, data_dir), stores, products)
+
+
+def basket_rules(spark: SparkSession, data_dir: str, min_support: float = 0.001, min_confidence: float = 0.05) -> DataFrame:
+    """Association rules between products over all keyed baskets."""
+    return rules.basket_rules(_keyed(spark, data_dir, ["transaction_id", "product_id"]), min_support, min_confidence)
+
+
 def top_products_by_revenue(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The k products with the highest revenue over the keyed events."""
     return keyed_reports.top_products_by_revenue(_keyed(spark, data_dir, _PRODUCT_REPORT), k)
@@ -570,6 +607,17 @@ def view_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     return transaction_reports.view_consistency(typed, views.transaction_summary(typed))
 
 
+def store_revenue_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What sets each store's revenue apart from the average store's: baskets, basket size or revenue per unit."""
+    return revenue_drivers.store_revenue_drivers(_txn(spark, data_dir))
+
+
+def key_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The final report's key findings from current data."""
+    typed = store_once(_typed(spark, data_dir, [*_TRANSACTION_REPORT, "category", "promotion_flag", "discount_amount"]), "typed-events")
+    return findings.key_findings(typed, store_once(views.transaction_summary(typed), "baskets"))
+
+
 def regional_revenue_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Regions ranked by basket revenue."""
     return transaction_reports.regional_revenue_rank(_txn(spark, data_dir))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillsight.operators import enrich, pipeline_aggregates as agg, rankings
 from tillsight.operators.cleaning import clean_events, transform_events
 from tillsight.sources.delimited import count_written_lines, write_delimited
-from tillsight.sources.workspace import shared_dir
+from tillsight.sources.workspace import shared_dir, store_once
 
 EXPORTED_DATASETS = ["clean", "transformed", "store", "product", "promotion", "joined"]
 
@@ -88,6 +88,8 @@ def etl_run(
     """
     spark: SparkSession = raw.sparkSession
     outputs = pipeline_outputs(raw, stores, products, promotions)
+    # The enriched lines are both a stage output and an export.
+    outputs["enrich_events"] = store_once(outputs["enrich_events"], "enriched")
     counts = [("raw", raw.count())]
     for stage, df in outputs.items():
         path = f"{output_dir.rstrip('/')}/stages/{stage}"
@@ -95,10 +97,3 @@ def etl_run(
     reconciliation = export_datasets(export_inputs(outputs, stores, products, promotions), f"{output_dir.rstrip('/')}/exports")
     stage_counts = spark.createDataFrame(counts, "stage string, row_count bigint")
     return stage_counts, reconciliation
-
-
-def stage_row_counts(outputs: dict[str, DataFrame]) -> DataFrame:
-    """Row count of every stage output, computed without writing."""
-    spark = next(iter(outputs.values())).sparkSession
-    rows = [(name, df.count()) for name, df in outputs.items()]
-    return spark.createDataFrame(rows, "stage string, row_count bigint")
