@@ -11,6 +11,7 @@ whatever their words are.
 from __future__ import annotations
 
 import re
+from array import array
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 
@@ -21,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.llm.common import CACHE_ENTRIES, materialize
+from tillsight.llm.common import materialize
 
 NUMBER = re.compile(r"[+-]?\d[\d.,:/]*")
 QUANTITY = re.compile(r"([+-]?\d[\d.,]*)([^\W\d]{1,3}|%)")
@@ -31,33 +32,45 @@ UNITS = frozenset(
     "metre metres meter meters kilometre kilometres kilometer kilometers kilogram kilograms volt volts watt watts".split()
 )
 LITERAL, NUMBERS, UNIT, NAME = range(4)
+#: Beside its kind, whether a chunk ends a sentence and whether a name may go on after it; EMPTY is mere punctuation.
+ENDS, OPEN, EMPTY = 4, 8, -1
+#: Memory for the chunks that a Python worker knows, about 300,000 of them.
+CHUNK_BYTES = 60_000_000
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 FILTER_BITS = 22
 WINDOWS = "hash long, position int, slots array<string>"
 FOUND = pa.schema([("doc_id", pa.int64()), ("item_id", pa.string()), ("share", pa.float64()), ("exact", pa.bool_())])
 
 
-class TemplateWords(dict):
-    """What each stretch between spaces stands for: (hash, kind, ends a sentence, value, may go on as a name); None for mere punctuation."""
+class Chunks(dict):
+    """Numbers the stretches between spaces in the order they are met, and keeps what each stands for."""
 
-    def __missing__(self, chunk: str):
-        core = re.sub(r"^[\W_]+|[\W_]+$", "", chunk)
-        kind = LITERAL
-        if NUMBER.fullmatch(core) or QUANTITY.fullmatch(core):
+    def __init__(self):
+        self.hashes, self.flags, self.values, self.size = array("Q"), array("b"), [], 0
+
+    def __missing__(self, chunk: str) -> int:
+        # Most chunks are plain words and need no pattern.
+        core = chunk if chunk.isalnum() else re.sub(r"^[\W_]+|[\W_]+$", "", chunk)
+        lower, kind, ends = core.lower(), LITERAL, core is not chunk and chunk.rstrip("\"')*#$%&")[-1:] in ".!?:;"
+        if core[:1].isdecimal() and (NUMBER.fullmatch(core) or QUANTITY.fullmatch(core)):
             kind = NUMBERS
-        elif core.lower() in UNITS:
+        elif lower in UNITS:
             kind = UNIT
-        elif len(core) > 1 and core[0].isupper() and core[1:].islower():
+        elif lower != core and len(core) > 1 and core[0].isupper() and core[1:].islower():
             kind = NAME
-        found = (xxhash.xxh3_64_intdigest(core.lower()), kind, chunk.rstrip("\"')*#$%&")[-1:] in ".!?:;", core, chunk[-1:].isalnum()) if core else None
-        if len(chunk) <= 64:
-            if len(self) >= CACHE_ENTRIES:
-                self.clear()
-            self[chunk] = found
-        return found
+        self.hashes.append(xxhash.xxh3_64_intdigest(lower))
+        self.flags.append(kind | ends * ENDS | chunk[-1:].isalnum() * OPEN if core else EMPTY)
+        self.values.append(core)
+        self.size += 200 + len(chunk)
+        self[chunk] = len(self.values) - 1
+        return self[chunk]
 
 
-WORDS = TemplateWords()
+def chunks(known: list[Chunks] = [Chunks()]) -> Chunks:
+    """The chunks met so far in this process, or none once they have filled their share of memory."""
+    if known[0].size > CHUNK_BYTES:
+        known[0] = Chunks()
+    return known[0]
 
 
 class Template:
@@ -69,13 +82,18 @@ class Template:
     """
 
     def __init__(self, text: str, inside: bool = False):
-        words = [w for w in map(WORDS.__getitem__, text.split()) if w]
-        hashes, kinds, ends, self.values, open_ended = zip(*words) if words else ((), (), (), (), ())
-        self.words, kinds = np.array(hashes, np.uint64), np.array(kinds, np.int8)
-        kinds[(kinds == NAME) & np.array([not inside, *ends[:-1]])[: len(words)]] = LITERAL
+        known, parts = chunks(), text.split()
+        numbers = np.fromiter(map(known.__getitem__, parts), np.int64, len(parts))
+        flags = np.frombuffer(known.flags, np.int8)[numbers] if parts else np.empty(0, np.int8)
+        self.numbers, flags = numbers[flags != EMPTY], flags[flags != EMPTY]
+        self.words = np.frombuffer(known.hashes, np.uint64)[self.numbers] if len(flags) else np.empty(0, np.uint64)
+        self.values, kinds = known.values, flags & (ENDS - 1)
+        # What follows the end of a sentence is capitalised anyway.
+        opens = np.concatenate([[not inside], flags[:-1] & ENDS != 0])[: len(flags)]
+        kinds[(kinds == NAME) & opens] = LITERAL
         name = kinds == NAME
-        goes_on = np.zeros(len(words), bool)
-        goes_on[1:] = name[1:] & name[:-1] & np.array(open_ended[:-1], bool)
+        goes_on = np.zeros(len(flags), bool)
+        goes_on[1:] = name[1:] & name[:-1] & (flags[:-1] & OPEN != 0)
         self.starts = np.flatnonzero(~goes_on)
         self.kinds = kinds[self.starts]
         self.hashes = np.where(self.kinds == LITERAL, self.words[self.starts], self.kinds.astype(np.uint64))
@@ -98,8 +116,9 @@ class Template:
 
     def slots(self, at: int, length: int) -> list[str]:
         """The values behind the placeholders of a template's window."""
-        bounds = [*self.starts[at : at + length + 1].tolist(), len(self.values)]
-        return [" ".join(self.values[bounds[i] : bounds[i + 1]]).lower() for i in range(length) if self.kinds[at + i] != LITERAL]
+        bounds = [*self.starts[at : at + length + 1].tolist(), len(self.numbers)]
+        named = [self.numbers[bounds[i] : bounds[i + 1]].tolist() for i in range(length) if self.kinds[at + i] != LITERAL]
+        return [" ".join(self.values[number] for number in numbers).lower() for numbers in named]
 
 
 def item_windows(text: str, window: int, least_words: int) -> Iterator[tuple[bool, int, int, int, int, int, list[str]]]:
