@@ -30,7 +30,7 @@ IDS, ID_BITS = 1 << 18, 21
 TILE, CROWDED = 256, 0.25
 
 #: Words that a task holds before it counts their phrases; distinct words or texts counted at once.
-BUFFER, DISTINCT = 1 << 22, 200_000
+BUFFER, DISTINCT = 1 << 21, 200_000
 
 #: Places in a filter of wanted phrases, a prime number. A phrase that passes by chance is counted in vain.
 PLACES = 134_217_689
