@@ -9,6 +9,7 @@ import os
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -82,6 +83,28 @@ def test_redaction_leaves_no_part_of_a_private_key(spark):
     assert clean == ["Before\n<private_key>\n\nThen we go on - as before."] * (len(texts) - 1) + ["Only <private_key> is here.\nNote: no key"]
 
 
+def test_redaction_keeps_prose_about_private_keys(spark):
+    text = 'It starts with "-----BEGIN PRIVATE KEY-----" and holds base64.\n\nMore follows later.\n\nIt ends with "-----END PRIVATE KEY-----" as well.'
+    found = secrets.find_secrets(documents(spark, [(1, text)])).select(secrets.redact(F.col("text"), F.col("spans")).alias("t")).first()
+    assert found.t == text.replace("-----BEGIN PRIVATE KEY-----", "<private_key>")
+
+
+def test_long_lists_of_secrets(spark):
+    rng = random.Random(8)
+    hashes = [f"{rng.getrandbits(128):032x}" for _ in range(3000)]  # random digits, no secrets
+    gaps = [rng.choice([" ", " é😀 ", "\n", " word " * rng.randrange(1, 60)]) for _ in hashes]
+    text = "".join(h + gap for h, gap in zip(hashes, gaps))
+    row = secrets.find_secrets(documents(spark, [(1, text)])).select("spans", secrets.redact(F.col("text"), F.col("spans")).alias("t")).first()
+    assert [(s.start, s.end) for s in row.spans] == [m.span() for m in re.finditer("[0-9a-f]{32,}", text)]
+    assert row.t == re.sub("[0-9a-f]{32,}", "<hex>", text)
+
+
+def test_overlapping_secrets_become_one(spark):
+    spans = "array<struct<start:int,end:int,kind:string>>"
+    rows = spark.createDataFrame([("0123456789", [(0, 2, "a"), (1, 6, "b"), (3, 4, "c"), (5, 8, "d"), (8, 9, "e")]), ("ab", [(0, 2, "f")]), ("ab", [])], f"text string, spans {spans}")
+    assert [r[0] for r in rows.select(secrets.redact(F.col("text"), F.col("spans"))).collect()] == ["<a><e>9", "<f>", "ab"]
+
+
 def test_trigram_queries_hold_for_every_match():
     matches = ["password: hunter2hunter2", "API_KEY='abcdefgh1'", f"AKIA{'B' * 12}", "sk_live_" + "a" * 20, "-----BEGIN RSA PRIVATE KEY-----"]
     for text in matches:
@@ -180,6 +203,20 @@ def test_packing_is_a_round_trip(spark):
     assert len(encoder().encode("a  b")) % 2 == 0
 
 
+def test_small_sources_are_packed_in_useful_pieces_and_shares_hold():
+    totals = {"web": 600_000_000, "books": 399_000_000, "rare": 500, "small": 999_500}
+    mixture = packing.Mixture(totals, None, 1 << 20, 1024)
+    assert len(list(mixture.runs("rare", 0, 500))) == 1
+    for windows in (10, 100, 900):
+        share = np.array(list(totals.values())) / sum(totals.values()) * windows * (1 << 20)
+        assert (abs(mixture.given(windows) - share) <= 1024).all()
+    assert mixture.given(954).tolist() == list(totals.values())
+    # All runs together fill every place once.
+    mixture = packing.Mixture({"a": 5000, "b": 70, "c": 1}, {"a": 0.5, "b": 0.4, "c": 0.1}, 300, 64)
+    places = [place + i for queue, n in (("a", 5000), ("b", 70), ("c", 1)) for _, start, end, place in mixture.runs(queue, 0, n) for i in range(end - start)]
+    assert sorted(places) == list(range(5071))
+
+
 def test_shards_are_even_and_gapless(spark):
     rows = sharding.assign_shards(documents(spark, [(i, "x" * (i % 90)) for i in range(2000)]), 7).collect()
     size, slots = collections.Counter(), collections.defaultdict(list)
@@ -190,6 +227,15 @@ def test_shards_are_even_and_gapless(spark):
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
 
 
+def test_equal_texts_share_a_shard(spark):
+    texts = [(i, f"text {i // 4} " * 9) for i in range(4000)]
+    rows = sharding.assign_shards(documents(spark, texts).withColumn("source", F.lit("s")), 8).collect()
+    shards = collections.defaultdict(set)
+    for r in rows:
+        shards[r.doc_id // 4].add(r.shard)
+    assert sum(len(s) > 1 for s in shards.values()) <= 7  # one group at most for each cut
+
+
 def test_archives_are_a_round_trip(spark, tmp_path):
     tricky = "é\x01\r\n\r\nWARC/1.1\r\n" * 5000
     pages = [(1, "u", None), (2, None, ""), (3, "a\nb", tricky), (4, "x", tricky), (5, "x", "hi"), (None, "n", "hi")]
@@ -202,8 +248,6 @@ def test_archives_are_a_round_trip(spark, tmp_path):
 
 
 def test_counterfactual_penalty_frees_neutral_mentions():
-    import numpy as np
-
     insults = [({"muslims", "idiots"}, 1)] * 20 + [({"idiots"}, 1)] * 5 + [({"christians", "meet"}, 0)] * 20 + [({"meet"}, 0)] * 5
     rows = [[dict(toxicity.feature_counts(f(w))) for w, _ in insults] for f in (set, toxicity.counterfactual)]
     labels = np.array([y for _, y in insults], float)

@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.llm.common import MARK, match_spans
+from tillsight.llm.common import MARK, let, match_spans, running
 from tillsight.llm.trigrams import trigram_query
 
 
@@ -39,10 +39,13 @@ BASE_RULES = (
 NEXT_LINE = r"""[\x20\t"'+,>|#*]*+(?:\\r\\n|\\n|\r?\n)[\x20\t"'>|#*]*+"""
 LINE_END = r"""(?=[\x20\t"'+,;]*+(?:[\r\n\\]|$))"""
 
-#: A private key lasts to its END line. Without one it lasts as long as its base64: headers, then long runs or whole lines, then a short rest.
+KEY_END = r"-----END [A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?-----"
+
+#: A private key lasts to its END line if only key material lies before that: headers, then long runs of base64 close to each other.
+#: Without an END line it lasts as long as its base64: headers, then long runs or whole lines, then a short rest.
 PRIVATE_KEY = (
     r"-----BEGIN [A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?-----"
-    r"(?:[^-]*+(?:-{1,4}+[^-]++)*+-----END [A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?-----"
+    rf"(?:(?:{NEXT_LINE}[A-Za-z-]++:[^\r\n\\]*+)*+(?:[^-]{{0,16}}?[A-Za-z0-9+/]{{24,}}+=*+)++[^-]{{0,80}}?{KEY_END}"
     rf"|(?:(?:(?:{NEXT_LINE}[A-Za-z-]++:[^\r\n\\]*+)++(?:{NEXT_LINE})?+)?+"
     rf"(?:(?:{NEXT_LINE}|\s)*+[A-Za-z0-9+/]{{24,}}+=*+|{NEXT_LINE}[A-Za-z0-9+/]++=*+{LINE_END})++"
     rf"(?:(?:\x20++|\s++(?=\S++{LINE_END}))(?=[A-Za-z]*+[0-9+/=])[A-Za-z0-9+/]++=*+)?+)?+)"
@@ -60,6 +63,9 @@ RULES = (
     SecretRule("bearer", r"(?i)bearer\x20+[A-Za-z0-9._~+/-]{20,}"),
 )
 
+#: Code points of a text that are looked through for a place in it.
+CHUNK = 8192
+
 SPAN = "array<struct<start:int,rank:int,end:int,kind:string>>"
 
 
@@ -128,14 +134,24 @@ def secret_report(docs: DataFrame) -> DataFrame:
 
 
 def redact(text: Column, spans: Column) -> Column:
-    """``text`` with every secret replaced by its kind in angle brackets; overlapping spans become one."""
-    start = F.struct(F.lit("").alias("done"), F.lit(0).alias("at"))
+    """``text`` with every secret replaced by its kind in angle brackets; overlapping spans become one.
 
-    def step(state: Column, span: Column) -> Column:
-        gap = F.substring(text, state["at"] + 1, span["start"] - state["at"])
-        new = F.struct(F.concat(state["done"], gap, F.lit("<"), span["kind"], F.lit(">")).alias("done"), span["end"].alias("at"))
-        longer = F.struct(state["done"].alias("done"), F.greatest(state["at"], span["end"]).alias("at"))
-        return F.when((state["at"] == 0) | (span["start"] >= state["at"]), new).otherwise(longer)
-
-    tail = lambda state: F.concat(state["done"], F.substring(text, state["at"] + 1, F.length(text)))
-    return F.when(F.size(spans) == 0, text).otherwise(F.aggregate(spans, start, step, tail))
+    ``spans`` are in order of their starts. The text is held in chunks, as a
+    place in a long text is found by counting from its beginning.
+    """
+    chunks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{CHUNK}}}"), F.lit(0))
+
+    def between(chunks: Column, start: Column, end: Column | None) -> Column:
+        first = F.floor(start / CHUNK).cast("int")
+        count = F.floor(end / CHUNK).cast("int") - first + 1 if end is not None else F.size(chunks) + 1
+        near = F.array_join(F.slice(chunks, first + 1, count), "")
+        return F.substring(near, start % CHUNK + 1, end - start if end is not None else F.length(near))
+
+    def pieces(chunks: Column) -> Column:
+        ends = F.transform(spans, lambda span: span["end"])
+        placed = F.zip_with(spans, running(ends, F.greatest), lambda span, done: F.struct(span["start"], span["kind"], done.alias("done")))
+        apart = F.filter(placed, lambda p, i: (i == 0) | (p["start"] >= p["done"]))
+        kept = F.transform(apart, lambda p: F.concat(between(chunks, p["done"], p["start"]), F.lit("<"), p["kind"], F.lit(">")))
+        return F.concat(F.array_join(kept, ""), between(chunks, F.array_max(ends), None))
+
+    return F.when(F.size(spans) == 0, text).otherwise(let(chunks, pieces))
