@@ -1,10 +1,10 @@
 """Packing documents into fixed-length training sequences with a controlled mixture of sources.
 
-Each source is a queue of tokens. Windows are filled by deficit round-robin: in
-every window a queue may take its share of the window's tokens, and what it
-could not take as whole tokens is carried to the next. After ``w`` windows a
-queue has therefore given ``floor(w * quota)`` tokens or all it has, wherever
-its documents lie. Every token's place follows from its position in its queue,
+Each source is a queue of tokens. Windows are filled by deficit round-robin:
+every window adds a queue's share of its tokens to the queue's deficit, and once
+that pays for a turn of a whole sequence, the queue takes it. A small source so
+stays in useful pieces, and none is ever further than a turn from its share.
+What a queue has given after ``w`` windows depends on ``w`` alone, wherever its documents lie. Every token's place follows from its position in its queue,
 so tasks pack their documents independently and deficits carry across
 partitions as well as windows. Sequences are cut from the windows end to end:
 only the very last one needs padding.
@@ -13,6 +13,7 @@ only the very last one needs padding.
 from __future__ import annotations
 
 import functools
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -50,32 +51,41 @@ def tokenize(docs: DataFrame, tokenizer: str | None, end_id: int) -> DataFrame:
 class Mixture:
     """Where the tokens of each queue go, given how many it has and its share of a window."""
 
-    def __init__(self, totals: dict[str, int], shares: dict[str, float] | None, window_tokens: int):
+    def __init__(self, totals: dict[str, int], shares: dict[str, float] | None, window_tokens: int, turn: int):
         weights = {queue: (shares or {}).get(queue, n / sum(totals.values())) for queue, n in totals.items()}
         if min(weights.values(), default=1) <= 0:
             raise ValueError("every source needs a share above 0, or its documents would never be packed")
         self.index = {queue: i for i, queue in enumerate(totals)}
         self.totals = np.array(list(totals.values()), np.int64)
         self.quota = np.array([window_tokens * w / sum(weights.values()) for w in weights.values()])
+        # Deficits start anywhere within a turn, so that small sources don't all take theirs at the same time.
+        self.turn, self.deficit = turn, np.array([zlib.crc32(queue.encode()) % turn for queue in totals], np.int64)
         self.window = functools.lru_cache(4096)(self._window)
 
+    def given(self, windows: int) -> np.ndarray:
+        """Tokens that each queue has given after so many windows: whole turns, and all once its share covers them."""
+        share = np.floor(self.quota * windows).astype(np.int64)
+        return np.where(share >= self.totals, self.totals, np.minimum(self.totals, (share + self.deficit) // self.turn * self.turn))
+
     def _window(self, w: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For each queue: tokens given before window ``w`` and after it, and where its part starts overall."""
-        before, after = (np.minimum(self.totals, np.floor(self.quota * x).astype(np.int64)) for x in (w, w + 1))
+        before, after = self.given(w), self.given(w + 1)
         taken = after - before
         return before, after, before.sum() + np.cumsum(taken) - taken
 
     def runs(self, queue: str, start: int, end: int) -> Iterator[tuple[int, int, int, int]]:
         """Cut a queue's tokens from ``start`` to ``end`` at windows: (window, start, end, place overall)."""
         i = self.index[queue]
-        w = max(0, int(start / self.quota[i]) - 1)
         while start < end:
+            # The deficit pays for the turn of ``start`` in this window, or in the next one if rounding hides that.
+            needed = min((start // self.turn + 1) * self.turn - int(self.deficit[i]), int(self.totals[i]))
+            w = max(0, int(needed / self.quota[i]) - 1)
+            while self.window(w)[1][i] <= start:
+                w += 1
             before, after, place = self.window(w)
-            if after[i] > start:
-                stop = min(end, int(after[i]))
-                yield w, start, stop, int(place[i]) + start - int(before[i])
-                start = stop
-            w += 1
+            stop = min(end, int(after[i]))
+            yield w, start, stop, int(place[i]) + start - int(before[i])
+            start = stop
 
 
 def pack_documents(
@@ -106,7 +116,7 @@ def pack_documents(
     totals = {r["queue"]: r["n"] for r in parts.groupBy("queue").agg(F.sum("n").alias("n")).orderBy("queue").collect()}
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        mixture, dtype = Mixture(totals, shares, window_tokens), encoder(tokenizer).dtype
+        mixture, dtype = Mixture(totals, shares, window_tokens, sequence_tokens), encoder(tokenizer).dtype
         for batch in batches:
             pieces = []
             for doc_id, queue, n, ids, at in zip(*(batch[c] for c in ("doc_id", "queue", "n", "ids", "at"))):
