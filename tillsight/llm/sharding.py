@@ -18,8 +18,9 @@ from tillsight.llm.common import materialize
 
 DIMENSIONS = ("by_length", "by_source", "by_lang")
 BINS = 256
-#: A key is a position in its dimension (upper bits) and a hash that orders documents of equal position.
-POSITION_BITS, TIE_BITS = 20, 32
+#: A key is a position in its dimension (upper bits) and then a hash of the text and one of doc_id, half of the rest each:
+#: equal texts follow each other, and even so a cut can fall among them.
+POSITION_BITS, TIE_BITS = 20, 40
 KEYS = 1 << (POSITION_BITS + TIE_BITS)
 #: A cut may miss its median by this part of a shard.
 TOLERANCE = 0.002
@@ -48,7 +49,9 @@ def describe(docs: DataFrame) -> DataFrame:
     """What is needed of each document: its size, a checksum and a key in every dimension."""
     text = F.coalesce("text", F.lit("")).cast("binary")
     size = F.octet_length(text).cast("long")
-    tie = F.xxhash64("doc_id", "text_crc32").bitwiseAND((1 << TIE_BITS) - 1)
+    half = 1 << TIE_BITS // 2
+    by_text, by_id = (F.pmod(F.xxhash64(*columns), F.lit(half)) for columns in (["size", "text_crc32"], ["doc_id", "text_crc32"]))
+    tie = by_text * half + by_id
     levels = 1 << POSITION_BITS
     place = {
         "by_length": F.least(F.lit(levels - 1), F.floor(F.log2(F.col("size")) / 31 * levels)),
