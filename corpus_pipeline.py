@@ -1,5 +1,9 @@
 """From raw documents to packed training sequences.
 
+Every stage keeps all columns, and rows that it has nothing to say about: null
+and empty texts are clean, rows without doc_id stay, and repeated rows share
+their fate.
+
 ``run`` takes the table ``documents`` of a landing folder through all stages.
 Each stage is written as Parquet into the shared folder and read again, so a
 lost executor repeats tasks of one stage only.
@@ -23,29 +27,30 @@ def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that a classifier trained on the labelled ones does not find toxic."""
+    """Documents that a classifier trained on the labelled ones does not find toxic; without any toxic label, all."""
     scores = toxicity.score(docs, toxicity.train(docs, read_table(spark, data_dir, "labels")))
     return without(docs, scores.where("score >= 0.5"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group that shares 80 % of its five-word shingles."""
+    """One document of each group that shares 80 % of its five-word shingles; texts without words are in no group."""
     return without(docs, near_duplicates.near_duplicates(docs).where("not kept"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents without questions of the benchmark."""
+    """Documents without questions of the benchmark; with an empty benchmark, all."""
     return without(docs, decontamination.find_leaks(docs, read_table(spark, data_dir, "benchmark")))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """All documents, with each secret in their texts replaced by its kind."""
-    clean = secrets.find_secrets(docs).withColumn("text", secrets.redact(F.col("text"), F.col("spans")))
-    return clean.withColumn("n_chars", F.when(F.size("spans") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))).select(*docs.columns)
+    """All documents, with each secret in their texts replaced by its kind and n_chars corrected."""
+    clean = secrets.find_secrets(docs.withColumnRenamed("spans", "own_spans")).withColumn("text", secrets.redact(F.col("text"), F.col("spans")))
+    clean = clean.withColumn("n_chars", F.when(F.size("spans") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars")))
+    return clean.drop("spans").withColumnRenamed("own_spans", "spans").select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Training sequences of 1,024 tokens, as pieces of documents with their token ids."""
+    """Training sequences of 1,024 tokens, as pieces of documents with their token ids; an empty text is its end token."""
     return packing.pack_documents(docs)
 
 
