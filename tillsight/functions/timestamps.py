@@ -31,6 +31,11 @@ def parse_event_time(text: Column, allow_t: bool = False) -> Column:
     return F.when(text.rlike(pattern), text.try_cast("timestamp_ntz"))
 
 
+def real_date(text: Column) -> Column:
+    """The date written as yyyy-MM-dd, null if there is no such day."""
+    return F.when(text.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), text.try_cast("date"))
+
+
 def epoch_millis(ts_ntz: Column) -> Column:
     """Milliseconds since 1970-01-01 00:00, reading the zone-free time as UTC."""
     day = F.unix_date(F.to_date(ts_ntz)).cast("long")

@@ -8,14 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.functions.rounding import half_up, half_up_ratio
+from tillsight.functions.timestamps import real_date
 
 PROMOTION_PERIOD = ["promotion_id", "product_id", "start_date", "end_date"]
 
 
-def _real_date(text: Column) -> Column:
-    return F.when(text.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), text.try_cast("date"))
-
-
 def promotion_uplift(typed: DataFrame, promotions: DataFrame) -> DataFrame:
     """Per listed promotion period, sales of its product against as many days just before it.
 
@@ -23,7 +20,7 @@ def promotion_uplift(typed: DataFrame, promotions: DataFrame) -> DataFrame:
     counts in every period it falls into. Without lines the measures are 0;
     without two real dates in order they are null.
     """
-    start, end = _real_date(F.col("start_date")), _real_date(F.col("end_date"))
+    start, end = real_date(F.col("start_date")), real_date(F.col("end_date"))
     periods = promotions.select(*PROMOTION_PERIOD).distinct().withColumns({"first_day": start, "last_day": end})
     usable = F.coalesce(F.col("last_day") >= F.col("first_day"), F.lit(False))
     before = F.date_sub("first_day", F.datediff("last_day", "first_day") + 1)

@@ -21,6 +21,7 @@ from tillsight.operators import (
     category_reports,
     changes,
     demand,
+    discount_audit,
     enrich,
     findings,
     high_value,
@@ -34,6 +35,7 @@ from tillsight.operators import (
     quality,
     rankings,
     reconciliation,
+    replenishment,
     revenue_drivers,
     stats,
     transaction_reports,
@@ -41,7 +43,7 @@ from tillsight.operators import (
     views,
 )
 from tillsight.operators.cleaning import clean_events as _clean, transform_events as _transform
-from tillsight.plans import etl, reporting
+from tillsight.plans import etl, nightly, reporting
 from tillsight.sources.workspace import new_run_dir, store_once
 from tillsight.sources import lines as line_sources
 from tillsight.sources.delimited import write_delimited, write_header_csv
@@ -309,6 +311,11 @@ def period_counts(spark: SparkSession, data_dir: str, store_path: str | None = N
     return period_summaries.counts_by_period(spark, summaries)
 
 
+def keyed_families(spark: SparkSession, data_dir: str, store_path: str | None = None) -> DataFrame:
+    """The keyed table with its cells grouped by column family, as wide-column systems take it; stored in a fresh folder."""
+    return store_once(keyed.to_families(keyed_store.stored_events(spark, _keyed_store(spark, data_dir, store_path))), "keyed-families")
+
+
 def report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the keyed table, register the views and run every report; one row per report."""
     stores, products, _ = _lists(spark, data_dir)
@@ -316,6 +323,16 @@ def report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts
 
 
+def nightly_run(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Take in new files of both feeds, apply corrections and refresh all reports; one row per file.
+
+    ``root`` is the folder of earlier nights, by default a fresh one.
+    """
+    stores, products, _ = _lists(spark, data_dir)
+    feeds = (read_feed(spark, data_dir, name) for name in ("event_lines", "event_changes"))
+    return nightly.nightly_run(_raw(spark, data_dir), *feeds, stores, products, root or new_run_dir(spark, "nightly"))
+
+
 def typed_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed view of the keyed events, registered for SQL users."""
     typed = _typed(spark, data_dir)
@@ -679,6 +696,18 @@ def promotion_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
     return promotion_effect.promotion_uplift(_typed(spark, data_dir, columns), _lists(spark, data_dir)[2])
 
 
+def promotion_discount_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per promotion, the lines it covers by whether the till gave the promised discount."""
+    columns = ["product_id", "event_timestamp", "quantity", "unit_price", "discount_amount"]
+    return discount_audit.promotion_discount_audit(_typed(spark, data_dir, columns), _lists(spark, data_dir)[2])
+
+
+def reorder_levels(spark: SparkSession, data_dir: str, service_level: float = 0.95) -> DataFrame:
+    """Units of each product that a store needs at the start of a week."""
+    typed = store_once(_typed(spark, data_dir, ["store_id", "product_id", "event_timestamp", "quantity"]), "sold-units")
+    return replenishment.reorder_levels(typed, service_level)
+
+
 def store_demand_forecast(spark: SparkSession, data_dir: str, horizon: int = 28) -> DataFrame:
     """Daily baskets per store in the last ``horizon`` days as forecast from earlier ones; writes the days ahead too."""
     daily = store_once(demand.daily_baskets(_txn(spark, data_dir)), "daily-baskets")

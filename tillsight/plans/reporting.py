@@ -84,25 +84,30 @@ def report_tables(keyed_table: DataFrame, transactions: DataFrame) -> dict[str,
     return out
 
 
+def run_reports(table: DataFrame, run_dir: str, concurrent_reports: int = 4) -> tuple[dict[str, DataFrame], list[tuple[str, int]]]:
+    """Register the views over a keyed table and run every report; return the reports and their row counts.
+
+    The reports are small independent jobs over the table and its transaction
+    roll-up, which is stored once, so up to ``concurrent_reports`` of them are
+    submitted at once and the scheduler overlaps their stages.
+    """
+    _, txn = views.register_views(table)
+    txn.write.mode("errorifexists").parquet(f"{run_dir}/transactions")
+    transactions = table.sparkSession.read.parquet(f"{run_dir}/transactions")
+    transactions.createOrReplaceTempView(views.TRANSACTION_VIEW)
+    reports = report_tables(table, transactions)
+    with ThreadPoolExecutor(max_workers=max(1, concurrent_reports)) as pool:
+        return reports, list(pool.map(lambda item: (item[0], item[1].count()), reports.items()))
+
+
 def report_refresh(
     events: DataFrame, stores: DataFrame, products: DataFrame, run_dir: str, concurrent_reports: int = 4
 ) -> tuple[dict[str, DataFrame], DataFrame]:
-    """Load, register the views and run every report.
+    """Load the keyed table and run every report over it.
 
-    The reports are small independent jobs over the two materialised tables,
-    so up to ``concurrent_reports`` of them are submitted at once and the
-    scheduler overlaps their stages. Returns (reports by name, a
-    (report, row_count) table of the run).
+    Returns (reports by name, a (report, row_count) table of the run).
     """
-    spark = events.sparkSession
     table, summary = keyed.load_keyed_events(events, stores, products, f"{run_dir}/keyed", f"{run_dir}/rejects")
-    typed, txn = views.register_views(table)
-    txn.write.mode("errorifexists").parquet(f"{run_dir}/transactions")
-    transactions = spark.read.parquet(f"{run_dir}/transactions")
-    transactions.createOrReplaceTempView(views.TRANSACTION_VIEW)
-    reports = report_tables(table, transactions)
+    reports, counts = run_reports(table, run_dir, concurrent_reports)
     reports["load_summary"] = summary
-    with ThreadPoolExecutor(max_workers=max(1, concurrent_reports)) as pool:
-        sizes = pool.map(lambda item: (item[0], item[1].count()), reports.items())
-        counts = list(sizes)
-    return reports, spark.createDataFrame(counts, "report string, row_count bigint")
+    return reports, events.sparkSession.createDataFrame([*counts, ("load_summary", summary.count())], "report string, row_count bigint")
