@@ -18,6 +18,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -48,7 +49,8 @@ def tokens(text: bytes) -> list[bytes]:
 
 def texts_by_language(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
     for batch in batches:
-        yield from zip(batch.column("lang").to_pylist(), batch.column("text").to_pylist())
+        for lang, text in zip(batch.column("lang"), batch.column("text")):
+            yield lang.as_py(), text.as_py()  # one text at a time, as a batch of them is large
 
 
 def counted(found: dict[str, Counter]) -> pa.RecordBatch:
@@ -124,11 +126,20 @@ def tile_counts(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.nda
     )
 
 
+def packed_words(words: list[tuple[str, bytes]]) -> dict[str, tuple[bytes, np.ndarray]]:
+    """For each language its words, which hold no line break, as lines and their ids: small while no task needs them."""
+    by_lang = defaultdict(list)
+    for i, (lang, word) in enumerate(words):
+        by_lang[lang].append((word, i))
+    return {lang: (b"\n".join(word for word, _ in own), np.array([i for _, i in own])) for lang, own in by_lang.items()}
+
+
 class Ids(dict):
     """Ids of the words of one language; other words are ``LISTED`` if they pass a filter of wanted ones and else ``RARE``."""
 
-    def __init__(self, words: dict[bytes, int], packed: np.ndarray):
-        super().__init__(words)
+    def __init__(self, lines: bytes, ids: np.ndarray, packed: np.ndarray):
+        super().__init__(zip(lines.split(b"\n"), ids.tolist()) if len(ids) else ())
+        self[END] = RARE
         self.packed = packed
 
     def __missing__(self, word: bytes) -> int:
@@ -136,14 +147,13 @@ class Ids(dict):
         return LISTED if self.packed[at >> 3] >> (at & 7) & 1 else RARE
 
 
-def count_phrases(docs: DataFrame, size: int, words: list[tuple[str, bytes]], wanted_words: np.ndarray, pairs: np.ndarray, wanted_pairs: np.ndarray | None) -> DataFrame:
-    """(lang, phrase, n): phrases of ``size`` words, two or three, and how often each occurs.
+def count_phrases(docs: DataFrame, size: int, shared: Broadcast) -> DataFrame:
+    """(lang, phrase, key, n): phrases of ``size`` words, two or three, and how often each occurs.
 
-    ``words`` are (lang, word) in the order of their ids. Of longer phrases,
-    only those are counted whose pairs are in ``wanted_pairs``; ``pairs`` holds
-    those with ids, as word ids in one number.
+    ``shared`` has the words with ids, a filter of others that may matter, the
+    pairs with ids, as word ids in one number, and a filter of all frequent
+    pairs: longer phrases count only if their pairs are in it.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((words, wanted_words, pairs, wanted_pairs))
 
     def keyed(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Phrases of words that have ids: the ids in one number each, and how often they occur."""
@@ -175,10 +185,7 @@ def count_phrases(docs: DataFrame, size: int, words: list[tuple[str, bytes]], wa
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, wanted_words = shared.value[:2]
-        by_lang = defaultdict(lambda: {END: RARE})
-        for i, (lang, word) in enumerate(words):
-            by_lang[lang][word] = i
-        by_lang = {lang: Ids(own, wanted_words) for lang, own in by_lang.items()}
+        by_lang = {lang: Ids(*own, wanted_words) for lang, own in words.items()}
         found, held, n = defaultdict(Counter), [], 0
 
         def by_key() -> pa.RecordBatch:
@@ -190,7 +197,7 @@ def count_phrases(docs: DataFrame, size: int, words: list[tuple[str, bytes]], wa
             return rows.add_column(2, "key", pa.nulls(len(rows), pa.int64()))
 
         for lang, text in texts_by_language(batches):
-            own = by_lang.setdefault(lang, Ids({END: RARE}, wanted_words)).__getitem__
+            own = (by_lang.get(lang) or by_lang.setdefault(lang, Ids(b"", np.empty(0, int), wanted_words))).__getitem__
             texts = tokens(text)
             ids = np.fromiter(map(own, texts), "int64", len(texts))
             found[lang].update(spelled(texts, ids))
@@ -226,25 +233,26 @@ def frequent_phrases(docs: DataFrame, least: int) -> DataFrame:
     listed = [(r["lang"], bytes(r["phrase"])) for r in head.orderBy(F.desc("n"), "lang", "phrase").select("lang", "phrase").collect()]
     wanted_words = places(frequent.join(head.select("lang", "phrase"), ["lang", "phrase"], "left_anti"), F.crc32("phrase"))
     found = totals.unionByName(frequent.select("lang", F.lit(1).alias("size"), "phrase", "n"))
-    pairs, wanted_pairs = np.empty(0, "int64"), None
+    pairs, wanted_pairs, packed = np.empty(0, "int64"), None, packed_words(listed)
     for size in (2, 3):
-        phrases = count_phrases(docs, size, listed, wanted_words, pairs, wanted_pairs).where(F.col("n") >= least)
-        phrases = materialize(phrases, f"phrases-of-{size}")
+        shared = docs.sparkSession.sparkContext.broadcast((packed, wanted_words, pairs, wanted_pairs))
+        phrases = materialize(count_phrases(docs, size, shared).where(F.col("n") >= least), f"phrases-of-{size}")
+        shared.destroy()  # Python workers live on and would keep it
         if size == 2:
             keyed = phrases.where("key is not null").select("key", "n")
             ranked = most_frequent(keyed, IDS).orderBy(F.desc("n"), "key").select("key").toPandas()
             pairs = ranked["key"].to_numpy("int64")
             wanted_pairs = places(phrases, F.coalesce("key", F.crc32("phrase")))
-        found = found.unionByName(with_texts(phrases, size, listed))
+        found = found.unionByName(with_texts(phrases, size, packed))
     return found
 
 
-def with_texts(phrases: DataFrame, size: int, words: list[tuple[str, bytes]]) -> DataFrame:
+def with_texts(phrases: DataFrame, size: int, packed: dict[str, tuple[bytes, np.ndarray]]) -> DataFrame:
     """``phrases`` with the language and text of those that are known by the ids of their words."""
-    shared = phrases.sparkSession.sparkContext.broadcast(words)
+    shared = phrases.sparkSession.sparkContext.broadcast(packed)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = shared.value
+        words = {i: (lang, word) for lang, (lines, ids) in shared.value.items() for word, i in zip(lines.split(b"\n"), ids.tolist())}
         for batch in batches:
             langs, texts, n = batch.column("lang").to_pylist(), batch.column("phrase").to_pylist(), batch.column("n")
             for row, key in enumerate(batch.column("key").to_pylist()):
