@@ -35,6 +35,7 @@ from tillsight.operators import (
     quality,
     rankings,
     reconciliation,
+    repair,
     replenishment,
     revenue_drivers,
     stats,
@@ -445,6 +446,16 @@ def rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return rejected
 
 
+def repair_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected lines with a store, product or time that could be told from elsewhere; writes them and the others to a fresh folder."""
+    stores, products, _ = _lists(spark, data_dir)
+    repaired, beyond = repair.repair_rejected_lines(_raw(spark, data_dir), stores, products)
+    run = new_run_dir(spark, "repaired_lines")
+    repaired.write.parquet(f"{run}/repaired")
+    beyond.write.parquet(f"{run}/beyond_repair")
+    return repaired.select("source_file", "line_number", "row_key", "event_timestamp", "store_id", "product_id", "repaired_fields")
+
+
 def unknown_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and product IDs unknown to the reference lists, with their line counts."""
     stores, products, _ = _lists(spark, data_dir)
