@@ -2,9 +2,9 @@
 enriched and exported datasets.
 
 Each stage is a DataFrame function; this runner materialises the transformed
-lines once (a reliable checkpoint in the shared folder) because every later
-stage reads them, writes each stage output as headerless delimited text, and
-reports the row count of every output.
+lines once (as Parquet in the shared folder) because every later stage reads
+them, writes each stage output as headerless delimited text, and reports the
+row count of every output.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillsight.operators import enrich, pipeline_aggregates as agg, rankings
 from tillsight.operators.cleaning import clean_events, transform_events
 from tillsight.sources.delimited import count_written_lines, write_delimited
-from tillsight.sources.workspace import shared_dir, store_once
+from tillsight.sources.workspace import store_once
 
 EXPORTED_DATASETS = ["clean", "transformed", "store", "product", "promotion", "joined"]
 
@@ -26,8 +26,7 @@ def pipeline_outputs(
     clean = clean_events(raw)
     transformed = transform_events(clean)
     if materialise:
-        shared_dir(raw.sparkSession)
-        transformed = transformed.checkpoint(eager=True)
+        transformed = store_once(transformed, "transformed")
     store_totals = agg.store_sales(transformed)
     product_totals = agg.product_sales(transformed)
     category_totals = agg.category_sales(transformed)

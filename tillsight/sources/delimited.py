@@ -3,7 +3,9 @@
 Stage outputs are headerless, unquoted, comma-separated text with null
 written as an empty field, exactly as the downstream loaders expect. The
 line is built with ``concat_ws`` so that no CSV writer option can quote,
-escape or trim a value. Writers refuse to replace an existing folder.
+escape or trim a value. The files are gzipped, which loaders of text undo by
+the name, as plain text takes many times the room. Writers refuse to replace an
+existing folder.
 """
 
 from __future__ import annotations
@@ -25,7 +27,8 @@ def write_delimited(df: DataFrame, path: str, sep: str = ",") -> int:
     written (an observed metric), so counting costs no second pass.
     """
     observed = Observation(f"rows written to {path}")
-    delimited_line(df.observe(observed, F.count(F.lit(1)).alias("rows")), sep).write.mode("errorifexists").text(path)
+    lines = delimited_line(df.observe(observed, F.count(F.lit(1)).alias("rows")), sep)
+    lines.write.mode("errorifexists").option("zlib.compress.level", "BEST_SPEED").text(path, compression="gzip")
     return int(observed.get["rows"])
 
 
