@@ -5,9 +5,14 @@ from __future__ import annotations
 import glob
 import os
 
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from tests.rows import event, events_df, lists
+from tillsight.operators import keyed, keyed_store, quality
+from tillsight.plans import catalog
 from tillsight.sources.delimited import write_delimited
+from tillsight.sources.parted import last_write
 
 
 def test_delimited_text_is_stored_compressed(spark, scratch_dir):
@@ -15,3 +20,40 @@ def test_delimited_text_is_stored_compressed(spark, scratch_dir):
     assert write_delimited(rows, f"{scratch_dir}/text") == 5000
     assert sum(map(os.path.getsize, glob.glob(f"{scratch_dir}/text/part-*"))) < 5000 * 32 / 3
     assert spark.read.text(f"{scratch_dir}/text").where("value = '7,the same words in every row'").count() == 1
+
+
+def test_keyed_rows_are_exchanged_once(spark, scratch_dir, monkeypatch):
+    stores, products, _ = lists(spark)
+    exchanges = {}
+    write = DataFrameWriter.parquet
+
+    def parquet(self, path, *args, **options):
+        exchanges[path.removeprefix(scratch_dir).split("/")[1]] = self._df._jdf.queryExecution().executedPlan().toString().count("Exchange ")
+        write(self, path, *args, **options)
+
+    events = events_df(spark, [event(2), event(2), event(3)])
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, path, *a, **o: (parquet if "/rows/" in path or path.endswith("/table") else write)(self, path, *a, **o))
+    table, _ = keyed.load_keyed_events(events, stores, products, f"{scratch_dir}/table")
+    keyed_store.add_delivery(events, stores, products, f"{scratch_dir}/store")
+    assert table.count() == keyed_store.stored_events(spark, f"{scratch_dir}/store").count() == 2
+    assert exchanges == {"table": 1, "store": 1}
+
+
+def test_small_files_are_taken_in_together(spark, scratch_dir, monkeypatch):
+    stores, products, promotions = lists(spark)
+    for name, table in (("stores", stores), ("products", products), ("promotions", promotions)):
+        table.write.parquet(f"{scratch_dir}/{name}.parquet")
+    events_df(spark, [event(n) for n in range(2, 8)]).repartition(3).write.parquet(f"{scratch_dir}/retail_events.parquet")
+    monkeypatch.setattr(catalog, "new_run_dir", lambda spark, name: f"{scratch_dir}/{name}")
+    assert catalog.keyed_load_stream(spark, scratch_dir).count() == 6
+    assert catalog.revenue_by_store_stream(spark, scratch_dir).first().sales_events == 6
+    assert last_write(spark, f"{scratch_dir}/keyed_stream/keyed")[0] == last_write(spark, f"{scratch_dir}/store_report_stream/report/events")[0] == 1
+
+
+def test_repeated_ids_are_counted_after_lines_are_dealt_out(spark):
+    found = quality.duplicate_event_ids(events_df(spark, [event(2), event(2), event(2, "incoming/2026-07-24/a.csv"), event(3)]))
+    assert [tuple(r) for r in found.collect()] == [("EVT-0000000000002", 3, 2)]
+    plan = found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1]
+    assert "Aggregate" not in plan[plan.index("Exchange "):]
+    tasks = lambda **more: quality.duplicate_event_ids(events_df(spark, [event(n) for n in range(2, 42)]), **more)._jdf.queryExecution().executedPlan().toString()
+    assert ", 8), REPARTITION_BY_NUM" in tasks() and ", 20), REPARTITION_BY_NUM" in tasks(lines_per_task=2)

@@ -128,10 +128,18 @@ def unknown_references(events: DataFrame, stores: DataFrame, products: DataFrame
     return out
 
 
-def duplicate_event_ids(events: DataFrame) -> DataFrame:
-    """Event IDs on two or more lines, with line and distinct file counts."""
+def duplicate_event_ids(events: DataFrame, lines_per_task: int = 1_000_000) -> DataFrame:
+    """Event IDs on two or more lines, with line and distinct file counts.
+
+    Nearly all IDs are unique, so counting them where they are read would only
+    fill the memory of those tasks. The lines are first dealt out by ID, to as
+    many tasks as leave each about ``lines_per_task``.
+    """
+    tasks = max(int(events.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-events.count() // lines_per_task))
     return (
         events.where(F.col("event_id").isNotNull())
+        .select("event_id", "source_file")
+        .repartition(tasks, "event_id")
         .groupBy("event_id")
         .agg(F.count(F.lit(1)).alias("line_count"), F.count_distinct("source_file").alias("file_count"))
         .where(F.col("line_count") >= 2)
