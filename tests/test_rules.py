@@ -154,3 +154,12 @@ def test_typed_view_keeps_wall_clock_times_in_any_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
     assert got == ["2026-03-08 02:30:00", "2026-11-01 01:30:00"]
+
+
+def test_accepted_lines_are_those_without_a_reason(spark):
+    amounts = ["-0", "-0.0e5", "-.0", "+.5", "5.", "0", "00.10", "1e-400", "-1", "-0.01", "0e9", ".", "", "e5", "-", "+-1", "NaN", "1,5", " 1　", " 2\t", "1 2", None]
+    rows = [event(2 + i, **{name: amount}) for i, amount in enumerate(amounts) for name in ("quantity", "unit_price", "discount_amount", "final_price")]
+    stores, products, _ = lists(spark)
+    judged = with_ingest_reasons(validate_for_ingest(events_df(spark, rows), stores, products))
+    assert judged.where("accepted <> (reasons = '')").count() == 0
+    assert judged.where("accepted").count() == 6 + 3 * 11

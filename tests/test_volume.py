@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import glob
 import os
+import re
 
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from tillsight.operators import keyed, keyed_store, quality
 from tillsight.plans import catalog
 from tillsight.sources.delimited import write_delimited
 from tillsight.sources.parted import last_write
+from tillsight.sources.tables import read_reference_lists, read_retail_events
 
 
 def test_delimited_text_is_stored_compressed(spark, scratch_dir):
@@ -57,3 +59,15 @@ def test_repeated_ids_are_counted_after_lines_are_dealt_out(spark):
     assert "Aggregate" not in plan[plan.index("Exchange "):]
     tasks = lambda **more: quality.duplicate_event_ids(events_df(spark, [event(n) for n in range(2, 42)]), **more)._jdf.queryExecution().executedPlan().toString()
     assert ", 8), REPARTITION_BY_NUM" in tasks() and ", 20), REPARTITION_BY_NUM" in tasks(lines_per_task=2)
+
+
+def test_validation_stays_small_enough_to_be_compiled(spark, sf0001, monkeypatch, capsys):
+    monkeypatch.setattr(keyed, "store_once", lambda df, name: df)
+    stores, products, _ = read_reference_lists(spark, sf0001)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        keyed.line_verdicts(read_retail_events(spark, sf0001), stores, products).explain("codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    # The JVM interprets methods of more than 8,000 bytes, which takes several times as long.
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
