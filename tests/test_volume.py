@@ -61,6 +61,19 @@ def test_repeated_ids_are_counted_after_lines_are_dealt_out(spark):
     assert ", 8), REPARTITION_BY_NUM" in tasks() and ", 20), REPARTITION_BY_NUM" in tasks(lines_per_task=2)
 
 
+def test_merging_sends_only_rows_with_another_version(spark, scratch_dir, monkeypatch):
+    stores, products, _ = lists(spark)
+    monkeypatch.setattr(keyed_store, "ROWS_PER_FILE", 0)
+    sent = []
+    met_rows = keyed_store._met_rows
+    monkeypatch.setattr(keyed_store, "_met_rows", lambda *given: sent.append(met_rows(*given)) or sent[-1])
+    for delivery in ([event(2), event(3), event(4)], [event(3, quantity="5"), event(5)], [event(6)]):
+        keyed_store.add_delivery(events_df(spark, delivery), stores, products, f"{scratch_dir}/store")
+    assert [(met.count(), unchanged.count()) for met, unchanged in sent[1:]] == [(1, 2), (0, 4)]
+    rows = keyed_store.stored_events(spark, f"{scratch_dir}/store").collect()
+    assert sorted((r.row_key[-1], r.quantity) for r in rows) == [("2", "2"), ("3", "5"), ("4", "2"), ("5", "2"), ("6", "2")]
+
+
 def test_validation_stays_small_enough_to_be_compiled(spark, sf0001, monkeypatch, capsys):
     monkeypatch.setattr(keyed, "store_once", lambda df, name: df)
     stores, products, _ = read_reference_lists(spark, sf0001)
