@@ -10,7 +10,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.rows import event, events_df, lists
-from tillsight.operators import keyed, keyed_store, quality
+from tillsight.operators import basket_totals, keyed, keyed_store, quality
 from tillsight.plans import catalog
 from tillsight.sources.delimited import write_delimited
 from tillsight.sources.parted import last_write
@@ -84,3 +84,14 @@ def test_validation_stays_small_enough_to_be_compiled(spark, sf0001, monkeypatch
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     # The JVM interprets methods of more than 8,000 bytes, which takes several times as long.
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
+
+
+def test_changed_baskets_are_found_without_sending_every_line(spark, scratch_dir):
+    stores, products, _ = lists(spark)
+    store = f"{scratch_dir}/store"
+    for delivery in ([event(2, transaction_id="A"), event(3, transaction_id="B")], [event(2, transaction_id="A"), event(3, transaction_id="B", quantity="5")]):
+        keyed_store.add_delivery(events_df(spark, delivery), stores, products, store)
+    changed = basket_totals.changed_baskets(spark, store, 1)
+    assert [r.transaction_id for r in changed.collect()] == ["B"]
+    plan = changed._jdf.queryExecution().executedPlan().toString()
+    assert set(re.findall(r"hashpartitioning\((.*?)#", plan)) == {"transaction_id"} and "hashpartitioning(row_key" not in plan

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DecimalType, IntegerType, LongType, StringType, StructField, StructType
 
 from tillsight.functions.rounding import half_up
-from tillsight.operators.keyed_store import stored_events
+from tillsight.operators.keyed_store import MOST_BROADCAST_KEYS, stored_events
 from tillsight.operators.views import transaction_summary, typed_events
 from tillsight.schemas import TRANSACTION_KEYS
 from tillsight.sources.parted import changed_parts, last_write, read_parts, replace_parts
@@ -43,12 +43,25 @@ def basket_totals(events: DataFrame) -> DataFrame:
 
 
 def changed_baskets(spark: SparkSession, store: str, since: int) -> DataFrame:
-    """transaction_id of every basket with a line that was added, changed or removed after write ``since``."""
+    """transaction_id of every basket with a line that was added, changed or removed after write ``since``.
+
+    A line that is the same in both states cancels itself out of its basket's
+    check sums (two of 64 bits), so that only a row per basket is sent, not every line.
+    """
     days = changed_parts(spark, store, since)
-    now, before = (stored_events(spark, store, days, as_of).select("row_key", *LINE_COLUMNS) for as_of in (None, since))
-    lines = now.withColumn("state", F.lit(1)).unionByName(before.withColumn("state", F.lit(-1)))
-    differing = lines.groupBy("row_key", *LINE_COLUMNS).agg(F.sum("state").alias("state")).where("state <> 0")
-    return differing.select("transaction_id").distinct()
+    now, before = (stored_events(spark, store, days, as_of) for as_of in (None, since))
+    hashes = [F.xxhash64(F.lit(seed), "row_key", *LINE_COLUMNS).alias(f"hash_{seed}") for seed in (1, 2)]
+    lines = now.select("transaction_id", *hashes).unionByName(before.select("transaction_id", *hashes))
+    sums = lines.groupBy("transaction_id").agg(F.bit_xor("hash_1").alias("first"), F.bit_xor("hash_2").alias("second"))
+    return sums.where("first <> 0 or second <> 0").select("transaction_id")
+
+
+def lines_of(events: DataFrame, baskets: DataFrame, few: bool) -> DataFrame:
+    """The lines of ``baskets``; if these are ``few``, all other lines are dropped by a hash of the ID before any is sent."""
+    if few:
+        hashes = baskets.select(F.xxhash64("transaction_id").alias("id_hash")).distinct()
+        events = events.withColumn("id_hash", F.xxhash64("transaction_id")).join(F.broadcast(hashes), "id_hash", "left_semi").drop("id_hash")
+    return events.join(baskets, "transaction_id", "left_semi")
 
 
 def refresh_basket_totals(spark: SparkSession, store: str, path: str) -> None:
@@ -58,7 +71,8 @@ def refresh_basket_totals(spark: SparkSession, store: str, path: str) -> None:
         return
     if done:
         changed = store_once(changed_baskets(spark, store, done), "changed-baskets")
-        after, before = (basket_totals(stored_events(spark, store, None, as_of).join(changed, "transaction_id", "left_semi")) for as_of in (now, done))
+        few = changed.count() <= MOST_BROADCAST_KEYS
+        after, before = (basket_totals(lines_of(stored_events(spark, store, None, as_of), changed, few)) for as_of in (now, done))
         taken_out = before.select(*KEYS, *[(-F.col(name)).cast(TOTALS_SCHEMA[name].dataType).alias(name) for name in SUMS])
         difference = store_once(after.unionByName(taken_out), "totals-difference")
     else:
