@@ -122,3 +122,13 @@ def test_coerce_marks_unreadable_text_missing(spark):
     rows = [(r[0], r[1], r[2]) for r in stats.coerce_numeric(df).collect()]
     assert rows == [("transaction_value", 1, 1), ("total_quantity", 1, 1), ("distinct_products", 1, 1)]
     assert not math.isnan(stats.value_summary(df).first()["mean"])
+
+
+def test_numbers_are_coerced_without_becoming_text(spark):
+    values = [0.1, -0.0, 1e300, 5e-324, 12345678.91, float("nan"), float("inf"), -float("inf"), None]
+    extract = _extract(spark, values)
+    coerced = stats.coerce_measures(extract)
+    assert "RLIKE" not in coerced._jdf.queryExecution().optimizedPlan().toString()
+    as_text = stats.coerce_measures(extract.withColumns({c: extract[c].cast("string") for c in stats.MEASURES}))
+    assert [repr(r) for r in coerced.collect()] == [repr(r) for r in as_text.collect()]
+    assert [r.transaction_value for r in coerced.collect()] == values[:5] + [None] * 4
