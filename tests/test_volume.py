@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tests.rows import event, events_df, lists
 from tillsight.operators import basket_totals, keyed, keyed_store, quality
 from tillsight.plans import catalog
+from tillsight.sources import parted
 from tillsight.sources.delimited import write_delimited
 from tillsight.sources.parted import last_write
 from tillsight.sources.tables import read_reference_lists, read_retail_events
@@ -74,6 +75,23 @@ def test_merging_sends_only_rows_with_another_version(spark, scratch_dir, monkey
     assert sorted((r.row_key[-1], r.quantity) for r in rows) == [("2", "2"), ("3", "5"), ("4", "2"), ("5", "2"), ("6", "2")]
 
 
+def test_more_rows_make_more_tasks_not_larger_ones(spark, scratch_dir, monkeypatch):
+    stores, products, _ = lists(spark)
+    monkeypatch.setattr(keyed_store, "ROWS_PER_FILE", 0)
+    days = range(1, 25)
+    on = lambda day, line: event(line, event_timestamp=f"2026-07-{day:02d} 10:00:00")
+    tasks = []
+    # The second delivery reaches all days, which are written again, but has another version of one stored row only.
+    for rows_per_task, lines in ((500_000, [on(n, n) for n in days]), (2, [on(n, n if n == 1 else 100 + n) for n in days])):
+        monkeypatch.setattr(parted, "ROWS_PER_TASK", rows_per_task)
+        keyed_store.add_delivery(events_df(spark, lines), stores, products, f"{scratch_dir}/store")
+        written = glob.glob(f"{scratch_dir}/store/rows/write={len(tasks) + 1:08d}-*/*/*.parquet")
+        tasks.append(len({re.search(r"part-(\d+)", name)[1] for name in written}))
+    assert tasks[0] <= 8 and tasks[1] >= 23 + 12
+    assert keyed_store.stored_events(spark, f"{scratch_dir}/store").count() == 47
+    assert spark.conf.get("spark.sql.files.minPartitionNum", None) is None
+
+
 def test_validation_stays_small_enough_to_be_compiled(spark, sf0001, monkeypatch, capsys):
     monkeypatch.setattr(keyed, "store_once", lambda df, name: df)
     stores, products, _ = read_reference_lists(spark, sf0001)
